@@ -11,7 +11,8 @@ _OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x2
 WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
 
 _DIGITS = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-# Longer exponents never reach the decimal cast, which would expand them digit by digit.
+# The decimal cast expands an exponent digit by digit, and refuses a zero with a large one. So long
+# exponents never reach it, and numbers that come to zero whatever their exponent are known apart.
 _NUMBER = rf"{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 _ROUNDS_TO_ZERO = rf"[+-]?(?:0++\.?+0*+|\.0++)(?:[eE][+-]?[0-9]+)?|{_DIGITS}[eE]-0*+[0-9]{{5,}}"
 _YEAR = "(?:19|20)[0-9]{2}"
@@ -34,46 +35,56 @@ class CellFormat:
 
 
 def _padded(pattern: str) -> str:
-    return literal(rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z")
+    return literal(rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z")
 
 
 def without_tokens(cell: str, tokens: tuple[str, ...]) -> str:
     """The cell, or null where it holds nothing but one of ``tokens``."""
-    return f"IF({text(cell)} IN ({literals(tokens)}), NULL, {cell})" if tokens else cell
+    return f"IF({_trimmed(cell)} IN ({literals(tokens)}), NULL, {cell})" if tokens else cell
+
+
+def _trimmed(value: str) -> str:
+    return f"nullif(btrim({value}, {literal(WHITE_SPACE)}), '')"
 
 
 def text(cell: str) -> str:
-    """The cell without surrounding white space; null if nothing else is left."""
-    return f"nullif(btrim({cell}, {literal(WHITE_SPACE)}), '')"
+    """The cell without surrounding white space; null if nothing else is left.
+
+    Most cells begin and end in visible ASCII, which is ten times cheaper to see than to trim.
+    """
+    last_byte = f"substr(binary({cell}), -1)"
+    bare = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"IF({bare}, {cell}, {_trimmed(cell)})"
 
 
 def code(cell: str) -> str:
     """Text without the ``.0`` that spreadsheets append to all-digit codes."""
-    return rf"regexp_replace({text(cell)}, r'\A([0-9]++)\.0\z', '$1')"
+    shortened = rf"regexp_replace({_trimmed(cell)}, r'\A([0-9]++)\.0\z', '$1')"
+    return f"IF(contains({cell}, '.0'), {shortened}, {text(cell)})"
 
 
 def number(cell: str, scale: int = 2, strip_thousands: bool = False) -> str:
     """The exact value, rounded half away from zero; null if blank, malformed or too large."""
     if strip_thousands:
         cell = f"regexp_replace({cell}, '(?<=[0-9]),(?=[0-9])', '')"
-    spelt = f"nullif(regexp_extract({cell}, {_padded(_NUMBER)}, 1), '')"
-    return f"try_cast({spelt} AS decimal(18, {scale}))"
-
-
-def rounds_to_zero(cell: str) -> str:
-    """Whether the cell is a valid zero that only its extreme exponent keeps from ``number``."""
-    return f"{cell} RLIKE {_padded(_ROUNDS_TO_ZERO)}"
+    # Only text that looks like a number reaches the cast, whose failures are costly.
+    spelt = (
+        rf"CASE WHEN {cell} RLIKE r'\A-?[0-9.]++\z' THEN {cell} "
+        f"WHEN {cell} RLIKE {_padded(_ROUNDS_TO_ZERO)} THEN '0' "
+        f"WHEN {cell} RLIKE {_padded(_NUMBER)} THEN btrim({cell}, {literal(WHITE_SPACE)}) END"
+    )
+    return f"IF({cell} = '0.00', 0, try_cast({spelt} AS decimal(18, {scale})))"
 
 
 def date(cell: str, day_first: bool = True) -> str:
     """The day of 1900 to 2099 in ``yyyy-MM-dd`` or slashed form, time optional; otherwise null."""
     iso = _padded(f"({_YEAR}-[0-9]{{2}}-[0-9]{{2}}){_TIME}")
     slashed = _padded(f"([0-9]{{2}})/([0-9]{{2}})/({_YEAR}){_TIME}")
-    reordered = "$4-$3-$2" if day_first else "$4-$2-$3"
+    reordered = "$3-$2-$1" if day_first else "$3-$1-$2"
     return (
-        f"try_cast(IF(contains({cell}, '/') AND {cell} RLIKE {slashed}, "
-        f"regexp_replace({cell}, {slashed}, '{reordered}'), "
-        f"regexp_extract({cell}, {iso}, 2)) AS date)"
+        f"try_cast(CASE WHEN {cell} RLIKE {iso} THEN substr({cell}, instr({cell}, '-') - 4, 10) "
+        f"WHEN {cell} RLIKE {slashed} THEN regexp_replace({cell}, {slashed}, '{reordered}') "
+        "END AS date)"
     )
 
 
@@ -84,7 +95,7 @@ def month(day: str) -> str:
 
 def state_code(place: str) -> str:
     """The code before the first hyphen of a place such as ``44-Name``."""
-    return text(f"substring_index({place}, '-', 1)")
+    return _trimmed(f"substring_index({place}, '-', 1)")
 
 
 def ascii_lower(value: str) -> str:

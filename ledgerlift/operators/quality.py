@@ -86,23 +86,19 @@ def unreadable_cells(raw: Tables, kinds: Iterable[Kind], rules: Rules = DEFAULT_
 
     def of_table(entity: Entity) -> DataFrame:
         unread = [
-            (literal(name), "company_id", if_unread(name, kind), str(kind is Kind.DATE))
+            (literal(name), "company_id", if_unread(name, kind))
             for name, kind in entity.columns.items()
             if kind in kinds
         ]
         return raw(entity).selectExpr(
             f"{literal(entity.name)} AS source_table",
             "row_id",
-            stacked("column_name, company_id, cell, is_date", unread),
+            stacked("column_name, company_id, cell", unread),
         )
 
     unread = union_all(of_table(entity) for entity in CLEAN_LAYER if entity.columns_of(*kinds))
     content = cells.text(cells.without_tokens("cell", rules.cells.null_tokens))
-    return (
-        extend(unread, cell_text=content)
-        .where(f"cell_text IS NOT NULL AND (is_date OR NOT {cells.rounds_to_zero('cell')})")
-        .drop("cell", "is_date")
-    )
+    return extend(unread, cell_text=content).where("cell_text IS NOT NULL").drop("cell")
 
 
 def control_figures(clean: Tables) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw backups to import files.
 
 Each stage reads only what the one before it wrote under ``output``, so each can be rerun alone:
-``ingest_backups`` writes ``raw``, ``clean_backups`` writes ``clean``, and the profiles write
+``ingest_backups`` writes ``raw``, ``build_clean_layer`` writes ``clean``, and the profiles write
 ``itemized`` or ``summary``.
 """
 
@@ -16,9 +16,8 @@ from ledgerlift.entities import CREDIT_NOTES, ENTITIES, JOURNALS, PAYMENTS, RECE
 from ledgerlift.functions import money
 from ledgerlift.functions.sql import literal, mapped, named, stacked
 from ledgerlift.operators import backup_files
-from ledgerlift.operators.cleaning import typed_tables
 from ledgerlift.operators.frames import count_by
-from ledgerlift.plans.clean_layer import RowCounts, build_clean_layer
+from ledgerlift.plans.clean_layer import build_clean_layer
 from ledgerlift.plans.import_folder import RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
 from ledgerlift.plans.summary_import import SUMMARY_SETS, generate_summary, summary_figures
@@ -78,7 +77,7 @@ def read_file_report(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, f"{output}/reports/backup_files")
 
 
-def read_ingested(spark: SparkSession, output: str, stand_ins: StandIns) -> Tables:
+def _read_ingested(spark: SparkSession, output: str, stand_ins: StandIns) -> Tables:
     """The raw tables under ``output``, from the files that are fit to migrate."""
 
     @cache
@@ -92,11 +91,14 @@ def read_ingested(spark: SparkSession, output: str, stand_ins: StandIns) -> Tabl
     return table
 
 
-def clean_backups(
-    spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES
-) -> dict[str, RowCounts]:
-    """Build the clean layer from the ingested backups."""
-    return build_clean_layer(spark, read_ingested(spark, output, ITEMIZED_STAND_INS), output, rules)
+def itemized_input(spark: SparkSession, output: str) -> Tables:
+    """The ingested tables as the itemized profile reads them."""
+    return _read_ingested(spark, output, ITEMIZED_STAND_INS)
+
+
+def summary_input(spark: SparkSession, output: str) -> Tables:
+    """The ingested tables as the summary profile reads them."""
+    return _read_ingested(spark, output, SUMMARY_STAND_INS)
 
 
 def migrate_itemized(
@@ -105,7 +107,7 @@ def migrate_itemized(
     """Run all stages of the itemized migration; return each company's eight sets with a status."""
     spark = backups.listing.sparkSession
     ingest_backups(backups, output)
-    clean_backups(spark, output, options.rules)
+    build_clean_layer(spark, itemized_input(spark, output), output, options.rules)
     figures = itemized_figures(generate_itemized(spark, output, options))
 
     sets = [
@@ -130,8 +132,7 @@ def migrate_summary(backups: Backups, output: str, options: RunOptions = RunOpti
     """
     spark = backups.listing.sparkSession
     ingest_backups(backups, output)
-    typed = typed_tables(read_ingested(spark, output, SUMMARY_STAND_INS), options.rules)
-    figures = summary_figures(generate_summary(spark, typed, output, options))
+    folder = generate_summary(spark, summary_input(spark, output), output, options)
 
     by_file = {entity.file_name: file_set for entity, file_set in SUMMARY_SETS.items()}
     names = {file_name: file_set.name for file_name, file_set in by_file.items()}
@@ -143,7 +144,7 @@ def migrate_summary(backups: Backups, output: str, options: RunOptions = RunOpti
         "IF(status = 'ok', 'empty', status) AS excuse",
     )
     keys = ["company_id", "file_set", "report_name"]
-    return expected.join(figures, keys, "left").selectExpr(
+    return expected.join(summary_figures(folder), keys, "left").selectExpr(
         *keys,
         *(f"coalesce({count}, 0) AS {count}" for count in ("masters", "vouchers", "legs")),
         f"{money.as_total('credit_total')} AS credit_total",

@@ -141,7 +141,12 @@ class Books:
 
         This takes a backup, restores one, or, with the books themselves as source, compacts them.
         Imports that only these books had seen are forgotten and can be run again.
+
+        Raises:
+            FileNotFoundError: if ``source`` has no commit, as with a mistyped or unfinished backup.
         """
+        if not source.tables():
+            raise FileNotFoundError(f"no books at {source.folder}")
         tables = {table.name: table for table in (*self.tables(), *source.tables())}
         copies = [Change(table, source.read(table), rewrite=True) for table in tables.values()]
         self._publish(copies, source._state()["labels"])
