@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ledgerlift.entities import CREDIT_NOTES, INVOICES, Tables
 from ledgerlift.functions import money
 from ledgerlift.operators import vouchers
-from ledgerlift.operators.frames import aggregate, extend, findings, union_all
+from ledgerlift.operators.frames import aggregate, extend, findings, subtotals, union_all, union_of
 from ledgerlift.operators.masters import LEDGER_KEY
 from ledgerlift.operators.skew import lookup
 from ledgerlift.operators.vouchers import VOUCHER_KEY
@@ -113,26 +113,22 @@ def credit_note_links(clean: Tables) -> DataFrame:
 
 def duplicate_numbers(headers: DataFrame) -> DataFrame:
     """The numbers that different vouchers of one type share, and what keeping the first loses."""
-    per_guid = aggregate(
+    guids_and_parties = subtotals(
         headers.where("voucher_number IS NOT NULL"),
-        [*NUMBER_KEY, "guid", "party_name"],
+        [[*NUMBER_KEY, "guid"], [*NUMBER_KEY, "party_name"]],
         first_row="min(header_row)",
         amount="sum(amount)",
     )
-    parties = aggregate(per_guid, NUMBER_KEY, party_count="count(DISTINCT party_name)")
-    guids = aggregate(
-        per_guid, [*NUMBER_KEY, "guid"], first_row="min(first_row)", amount="sum(amount)"
-    )
-    shared = aggregate(
-        guids,
+    guid_order = "IF(guid IS NULL, NULL, first_row)"
+    all_guids = money.total("amount", where="guid IS NOT NULL")
+    return aggregate(
+        guids_and_parties,
         NUMBER_KEY,
-        guid_count="count(*)",
-        first_guid="min_by(guid, first_row)",
-        lost_amount=money.as_total("sum(amount) - min_by(amount, first_row)"),
+        guid_count="count(guid)",
+        party_count="count(party_name)",
+        first_guid=f"min_by(guid, {guid_order})",
+        lost_amount=money.as_total(f"{all_guids} - min_by(amount, {guid_order})"),
     ).where("guid_count > 1")
-    return shared.join(parties, list(NUMBER_KEY)).selectExpr(
-        *NUMBER_KEY, "guid_count", "party_count", "first_guid", "lost_amount"
-    )
 
 
 def header_conflicts(clean: Tables) -> DataFrame:
@@ -149,7 +145,7 @@ def header_conflicts(clean: Tables) -> DataFrame:
         )
 
     return aggregate(
-        union_all(map(of_type, (*TRADE, JOURNAL))),
+        union_of(of_type, (*TRADE, JOURNAL)),
         ["voucher_type", "header_row", "column_name", "company_id"],
         differing_lines="count(*)",
         first_differing_row="min(row_id)",

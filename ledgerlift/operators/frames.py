@@ -1,7 +1,9 @@
 """Shorthands for the DataFrame steps that recur throughout the operators."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from ledgerlift.functions.sql import exprs, literal, named, stacked
 
+Part = TypeVar("Part")
+
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins it takes part in."""
@@ -22,6 +26,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_of(build: Callable[[Part], DataFrame], parts: Iterable[Part]) -> DataFrame:
+    """``union_all`` of one frame per part. They are built side by side, as analysis takes time."""
+    with ThreadPoolExecutor() as pool:
+        return union_all(pool.map(build, parts))
+
+
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     """``rows`` with further columns."""
     return rows.selectExpr("*", *named(columns))
@@ -33,8 +43,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **figures: str) -> DataFr
 
 
 def subtotals(rows: DataFrame, levels: Sequence[Sequence[str]], /, **figures: str) -> DataFrame:
-    """``aggregate`` at several ``levels``, the finest first. Keys outside a row's level are null."""
-    grouped = rows.groupingSets([exprs(*level) for level in levels], *exprs(*levels[0]))
+    """``aggregate`` at several ``levels`` of keys at once. Keys outside a row's level are null."""
+    keys = dict.fromkeys(key for level in levels for key in level)
+    grouped = rows.groupingSets([exprs(*level) for level in levels], *exprs(*keys))
     return grouped.agg(*exprs(*named(figures)))
 
 

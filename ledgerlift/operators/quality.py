@@ -25,7 +25,7 @@ from ledgerlift.functions import cells, money
 from ledgerlift.functions.sql import literal, stacked
 from ledgerlift.operators import vouchers
 from ledgerlift.operators.cleaning import read_cell
-from ledgerlift.operators.frames import aggregate, extend, findings, union_all
+from ledgerlift.operators.frames import aggregate, extend, findings, union_all, union_of
 from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.voucher_types import ITEMIZED
 
@@ -74,7 +74,7 @@ def quarantine(clean: Tables, source: Tables) -> DataFrame:
         values = source(entity).selectExpr(*key, f"map({pairs}) AS cells")
         return rejects.join(values, key).selectExpr(*rejects.columns, "cells")
 
-    return union_all(map(of_table, CLEAN_LAYER))
+    return union_of(of_table, CLEAN_LAYER)
 
 
 def unreadable_cells(raw: Tables, kinds: Iterable[Kind], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -96,7 +96,7 @@ def unreadable_cells(raw: Tables, kinds: Iterable[Kind], rules: Rules = DEFAULT_
             stacked("column_name, company_id, cell", unread),
         )
 
-    unread = union_all(of_table(entity) for entity in CLEAN_LAYER if entity.columns_of(*kinds))
+    unread = union_of(of_table, (entity for entity in CLEAN_LAYER if entity.columns_of(*kinds)))
     content = cells.text(cells.without_tokens("cell", rules.cells.null_tokens))
     return extend(unread, cell_text=content).where("cell_text IS NOT NULL").drop("cell")
 

@@ -14,7 +14,7 @@ from ledgerlift.functions.sql import literal, literals, mapped
 from ledgerlift.groups import CREDITORS, DEBTORS, PARTY_GROUPS, PRIMARY, SUSPENSE
 from ledgerlift.operators import vouchers
 from ledgerlift.operators.cleaning import parent_group
-from ledgerlift.operators.frames import aggregate, extend, union_all
+from ledgerlift.operators.frames import aggregate, extend, union_all, union_of
 from ledgerlift.operators.masters import LEDGER_KEY, PARTY_GROUP, PARTY_OPENING, contacts
 from ledgerlift.operators.skew import lookup
 from ledgerlift.rules import DEFAULT_RULES, Rules
@@ -128,16 +128,16 @@ def named_vouchers(kind: VoucherType, typed: Tables) -> DataFrame:
 def resolved_parties(typed: Tables) -> DataFrame:
     """How the customer of each sale, credit note and receipt was named."""
     columns = (*vouchers.VOUCHER_KEY, "customer_id", "own_name", "party_name", "resolved")
-    return union_all(
-        named_vouchers(kind, typed).selectExpr(*columns) for kind in filter(has_customer, SUMMARY)
+    return union_of(
+        lambda kind: named_vouchers(kind, typed).selectExpr(*columns), filter(has_customer, SUMMARY)
     )
 
 
 def post(typed: Tables, kinds: Iterable[VoucherType]) -> DataFrame:
     """The two legs of each voucher of the given types, with the bill on the party leg."""
-    legs = union_all(
-        vouchers.expand_legs(kind, named_vouchers(kind, typed), keep=("bill_type", "bill_name"))
-        for kind in kinds
+    bill = ("bill_type", "bill_name")
+    legs = union_of(
+        lambda kind: vouchers.expand_legs(kind, named_vouchers(kind, typed), keep=bill), kinds
     )
     return legs.selectExpr(
         "voucher_type",
@@ -184,7 +184,7 @@ def ledger_registry(typed: Tables) -> DataFrame:
         ledgers.selectExpr("company_id", "ledger_name AS ledger", "true AS provided")
         for ledgers in (account_ledgers(typed(ACCOUNTS)), party_ledgers(typed))
     ).distinct()
-    created = union_all(created_ledgers(kind, typed) for kind in SUMMARY)
+    created = union_of(lambda kind: created_ledgers(kind, typed), SUMMARY)
     return created.join(masters, list(LEDGER_KEY), "left").selectExpr(
         "company_id",
         "voucher_type",

@@ -6,7 +6,7 @@ from ledgerlift.entities import Tables
 from ledgerlift.functions import cells, money
 from ledgerlift.functions.sql import literal, literals, named, stacked
 from ledgerlift.operators import vouchers
-from ledgerlift.operators.frames import aggregate, extend, findings, subtotals, union_all
+from ledgerlift.operators.frames import aggregate, extend, findings, subtotals, union_all, union_of
 from ledgerlift.operators.masters import REGISTRATION_TYPES, contacts
 from ledgerlift.voucher_types import (
     CREDIT_NOTE,
@@ -71,7 +71,7 @@ def document_issues(clean: Tables) -> DataFrame:
             "voucher_type", "header_row", "issue", "company_id", *codes
         )
 
-    return union_all(map(of_type, TRADE))
+    return union_of(of_type, TRADE)
 
 
 def party_issues(typed: Tables) -> DataFrame:
@@ -98,7 +98,7 @@ def summary(clean: Tables) -> DataFrame:
         place = f"coalesce({cells.state_code(_destination(kind))}, 'unknown')"
         return vouchers.post(kind, clean(kind.entity), {"place_code": place})
 
-    legs = union_all(map(of_type, TRADE)).where(f"role IN ({literals(POSTED_TAX)})")
+    legs = union_of(of_type, TRADE).where(f"role IN ({literals(POSTED_TAX)})")
     finest = aggregate(
         extend(legs, tax_month=cells.month("voucher_date")),
         ["company_id", "ledger", "tax_month", "place_code"],
@@ -129,7 +129,7 @@ def return_lines(clean: Tables) -> DataFrame:
         return lines.where(ITEM_LINE).selectExpr(*vouchers.VOUCHER_KEY, "gstin", *named(figures))
 
     return aggregate(
-        union_all(map(of_type, TRADE)),
+        union_of(of_type, TRADE),
         ["company_id", "direction", "tax_month", "gstin", "tax_rate"],
         document_count="count(DISTINCT voucher_type, header_row)",
         **{name: money.total(name) for name in ("taxable_value", *POSTED_TAX)},

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerlift.entities import Tables
 from ledgerlift.functions import cells, money
 from ledgerlift.functions.sql import literal, named, stacked
-from ledgerlift.operators.frames import aggregate, extend, union_all
+from ledgerlift.operators.frames import aggregate, extend, union_of
 from ledgerlift.operators.skew import BLOCK, lookup, over, position_block
 from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.voucher_types import (
@@ -29,7 +29,8 @@ from ledgerlift.voucher_types import (
 
 Fields = Mapping[str, str]
 
-DOCUMENT_KEY = ("company_id", "document_id")
+# The id comes first because sorts are fastest when their first column tells most rows apart.
+DOCUMENT_KEY = ("document_id", "company_id")
 VOUCHER_KEY = ("voucher_type", "header_row", "company_id")
 HEADER_FIELDS = ("guid", "voucher_number", "voucher_date", "party_name", "narration")
 LEG_FIELDS = ("role", "ledger", "is_debit", "amount")
@@ -152,7 +153,8 @@ def lines_with_header(
         f"sum(_legs) {so_far} - _legs AS _legs_before_block",
         f"sum(_legs) {over(keys, [BLOCK], until='UNBOUNDED FOLLOWING')} AS legs_of_lines",
     )
-    joined = lines.drop(*firsts).join(documents, [*keys, BLOCK])
+    # Both sides grow with the export, however small their compressed files make them look.
+    joined = lines.drop(*firsts).join(documents.hint("merge"), [*keys, BLOCK])
     within_block = f"sum(_legs) {over([*keys, BLOCK], ['row_id'])} - _legs"
     return extend(joined, legs_before=f"_legs_before_block + {within_block}", **_identity(kind))
 
@@ -203,27 +205,28 @@ def post(
 
 def all_headers(clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED) -> DataFrame:
     """One row per voucher of the given types: identity, number, date, party and value."""
-    return union_all(
-        headers(kind, clean(kind.entity)).selectExpr(*_HEADER_COLUMNS) for kind in kinds
+    return union_of(
+        lambda kind: headers(kind, clean(kind.entity)).selectExpr(*_HEADER_COLUMNS), kinds
     )
 
 
 def all_vouchers(clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED) -> DataFrame:
     """``all_headers`` with each voucher's document id and the totals of ``with_totals``."""
     columns = (*_HEADER_COLUMNS, "CAST(document_id AS string) AS document_id", *TOTAL_FIELDS)
-    return union_all(with_totals(kind, clean(kind.entity)).selectExpr(*columns) for kind in kinds)
+    return union_of(lambda kind: with_totals(kind, clean(kind.entity)).selectExpr(*columns), kinds)
 
 
 def all_postings(clean: Tables) -> DataFrame:
     """The long table of all itemized legs, on which the checks and reports run."""
-    return union_all(post(kind, clean(kind.entity)) for kind in ITEMIZED)
+    return union_of(lambda kind: post(kind, clean(kind.entity)), ITEMIZED)
 
 
-def bill_allocations(clean: Tables, kinds: Iterable[VoucherType] = WITH_PARTY) -> DataFrame:
+def bill_allocations(clean: Tables) -> DataFrame:
     """The bill that each voucher raises (``New Ref``) or settles (``Agst Ref``), if any."""
-    columns = ("voucher_date", "party_name", "bill_type", "bill_name", "bill_amount AS amount")
-    return union_all(
-        headers(kind, clean(kind.entity)).selectExpr(*VOUCHER_KEY, *columns) for kind in kinds
+    bill = ("bill_type", "bill_name", "bill_amount AS amount")
+    columns = (*VOUCHER_KEY, "voucher_date", "party_name", *bill)
+    return union_of(
+        lambda kind: headers(kind, clean(kind.entity)).selectExpr(*columns), WITH_PARTY
     ).where("bill_type IS NOT NULL")
 
 
@@ -242,7 +245,7 @@ def tax_legs(clean: Tables) -> DataFrame:
             stacked("role, company_id, ledger, is_debit, amount", taxes),
         )
 
-    return union_all(map(of_type, TRADE)).where("amount IS NOT NULL")
+    return union_of(of_type, TRADE).where("amount IS NOT NULL")
 
 
 def post_settlements(kind: VoucherType, rows: DataFrame) -> DataFrame:
@@ -292,4 +295,4 @@ def party_details(clean: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         heads = headers(kind, clean(kind.entity), fields)
         return heads.selectExpr(*VOUCHER_KEY, "party_name", *fields)
 
-    return union_all(map(of_type, TRADE))
+    return union_of(of_type, TRADE)
