@@ -1,6 +1,7 @@
 """Read exported cells, which are all text, as text, codes, exact numbers and dates."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from ledgerlift.functions.sql import literal, literals
@@ -25,20 +26,22 @@ class CellFormat:
 
     Attributes:
         day_first: read ``05/01/2024`` as 5 January rather than 1 May.
+        date_formats: further Spark date patterns, such as ``dd MMM yyyy``, tried in this order.
         strip_thousands: read ``1,234.50`` as a number instead of treating it as unreadable.
         null_tokens: words such as ``NA`` that stand for a blank cell.
     """
 
     day_first: bool = True
+    date_formats: Sequence[str] = ()
     strip_thousands: bool = False
-    null_tokens: tuple[str, ...] = ()
+    null_tokens: Sequence[str] = ()
 
 
 def _padded(pattern: str) -> str:
     return literal(rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z")
 
 
-def without_tokens(cell: str, tokens: tuple[str, ...]) -> str:
+def without_tokens(cell: str, tokens: Sequence[str]) -> str:
     """The cell, or null where it holds nothing but one of ``tokens``."""
     return f"IF({_trimmed(cell)} IN ({literals(tokens)}), NULL, {cell})" if tokens else cell
 
@@ -76,16 +79,22 @@ def number(cell: str, scale: int = 2, strip_thousands: bool = False) -> str:
     return f"IF({cell} = '0.00', 0, try_cast({spelt} AS decimal(18, {scale})))"
 
 
-def date(cell: str, day_first: bool = True) -> str:
-    """The day of 1900 to 2099 in ``yyyy-MM-dd`` or slashed form, time optional; otherwise null."""
+def date(cell: str, day_first: bool = True, formats: Sequence[str] = ()) -> str:
+    """The day that the cell names, or null.
+
+    Days of 1900 to 2099 are read in ``yyyy-MM-dd`` or slashed form, with or without a time. Other
+    text is tried against ``formats``.
+    """
     iso = _padded(f"({_YEAR}-[0-9]{{2}}-[0-9]{{2}}){_TIME}")
     slashed = _padded(f"([0-9]{{2}})/([0-9]{{2}})/({_YEAR}){_TIME}")
     reordered = "$3-$2-$1" if day_first else "$3-$1-$2"
-    return (
+    usual = (
         f"try_cast(CASE WHEN {cell} RLIKE {iso} THEN substr({cell}, instr({cell}, '-') - 4, 10) "
         f"WHEN {cell} RLIKE {slashed} THEN regexp_replace({cell}, {slashed}, '{reordered}') "
         "END AS date)"
     )
+    others = [f"try_to_date({_trimmed(cell)}, {literal(pattern)})" for pattern in formats]
+    return f"coalesce({', '.join([usual, *others])})"
 
 
 def month(day: str) -> str:

@@ -108,7 +108,8 @@ def _expected_columns() -> str:
 def check_files(picked: DataFrame, fields: DataFrame) -> DataFrame:
     """One row per company and entity file: its status, column problems and record counts.
 
-    ``places`` tells, for each of the entity's columns, which header names it, or 0 if none does.
+    ``layout`` is for ``raw_table``: the file's ``width``, the ``places`` of the entity's columns in
+    it (-1 where absent), and the ``unbound`` headers with theirs.
     """
     counts = aggregate(
         records(fields),
@@ -121,6 +122,7 @@ def check_files(picked: DataFrame, fields: DataFrame) -> DataFrame:
         picked.join(_headers(fields), list(FILE_KEY), "left").join(counts, list(FILE_KEY), "left"),
         expected=f"try_element_at({_expected_columns()}, file_name)",
         given=f"transform(headers, header -> {bare})",
+        places="transform(expected, c -> int(array_position(given, c.header)) - 1)",
     ).where(f"file_name IN ({literals(entity.file_name for entity in ENTITIES)})")
 
     def if_readable(value: str) -> str:
@@ -130,6 +132,8 @@ def check_files(picked: DataFrame, fields: DataFrame) -> DataFrame:
         lacking = f"c -> c.required = {required} AND NOT array_contains(given, c.header)"
         return if_readable(f"sort_array(filter(expected, {lacking}).name)")
 
+    placed_headers = "transform(headers, (header, place) -> struct(header, place))"
+    unbound = f"filter({placed_headers}, other -> NOT array_contains(places, other.place))"
     return files.selectExpr(
         *FILE_KEY,
         f"""CASE WHEN NOT present THEN 'missing'
@@ -142,28 +146,35 @@ def check_files(picked: DataFrame, fields: DataFrame) -> DataFrame:
            AS unknown_headers""",
         f"{if_readable('coalesce(usable, 0)')} AS usable_records",
         f"{if_readable('coalesce(too_long, 0)')} AS too_long_records",
-        "transform(expected, c -> int(array_position(given, c.header))) AS places",
+        f"struct(size(headers) AS width, places, {unbound} AS unbound) AS layout",
     )
 
 
 def raw_table(fields: DataFrame, checked: DataFrame, entity: Entity) -> DataFrame:
     """The usable records of one entity's files as a table of text, with columns bound by header.
 
-    ``row_id`` is the record's number in its file. Each row also tells its file's ``file_status``
-    and the optional columns that the file lacks.
+    ``row_id`` is the record's number in its file, and ``other_cells`` keeps what stands under
+    headers that name no column. Each row also tells its file's ``file_status`` and the optional
+    columns that the file lacks.
     """
     of_entity = f"file_name = {literal(entity.file_name)}"
     layouts = checked.where(of_entity).selectExpr(
-        "company_id", "places", "status AS file_status", "missing_optional AS absent_columns"
+        "company_id",
+        "layout.*",
+        "status AS file_status",
+        "missing_optional AS absent_columns",
     )
-    usable = records(fields.where(of_entity)).where("status <> 'too_long'")
-    return lookup(usable, layouts, ["company_id"]).selectExpr(
+    rows = lookup(fields.where(f"{of_entity} AND record_no > 0"), layouts, ["company_id"])
+    filled = "filter(unbound, other -> get(fields, other.place) <> '')"
+    return rows.where("size(fields) <= width").selectExpr(
         "record_no AS row_id",
         "company_id",
         *(
-            f"nullif(get(fields, places[{place}] - 1), '') AS {name}"
-            for place, name in enumerate(entity.columns)
+            f"nullif(get(fields, places[{column}]), '') AS {name}"
+            for column, name in enumerate(entity.columns)
         ),
+        f"""transform({filled}, other -> struct(other.header, fields[other.place] AS value))
+            AS other_cells""",
         "file_status",
         "absent_columns",
     )

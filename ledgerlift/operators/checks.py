@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame
 
 from ledgerlift.entities import CREDIT_NOTES, INVOICES, Tables
 from ledgerlift.functions import money
+from ledgerlift.functions.sql import named
 from ledgerlift.operators import vouchers
 from ledgerlift.operators.frames import aggregate, extend, findings, subtotals, union_all, union_of
 from ledgerlift.operators.masters import LEDGER_KEY
 from ledgerlift.operators.skew import lookup
 from ledgerlift.operators.vouchers import VOUCHER_KEY
-from ledgerlift.voucher_types import CREDIT_NOTE, JOURNAL, SALES, SETTLEMENTS, TRADE, VoucherType
+from ledgerlift.voucher_types import (
+    CREDIT_NOTE,
+    JOURNAL,
+    POSTED_TAX,
+    SALES,
+    SETTLEMENTS,
+    TRADE,
+    VoucherType,
+)
 
 NUMBER_KEY = ("company_id", "voucher_type", "voucher_number")
 
@@ -41,6 +50,42 @@ def voucher_imbalance(voucher_totals: DataFrame) -> DataFrame:
     )
 
 
+def imbalance_causes(clean: Tables) -> DataFrame:
+    """Why each unbalanced trade voucher's total exceeds its other legs by ``shortfall``.
+
+    The causes add up to it: charges that get no leg (``shipping``, ``cess``, a credit note's
+    ``round_off``), ``unnamed_lines`` without an item, ``unposted_tax`` that the rates rule out, and
+    an ``unexplained`` rest by which the document contradicts itself.
+    """
+    posted_tax = " + ".join(f"coalesce({role}_leg, 0)" for role in POSTED_TAX)
+    causes = ("shipping", "cess", "round_off", "unnamed_lines", "unposted_tax")
+
+    def of_type(kind: VoucherType) -> DataFrame:
+        charges = {
+            "shipping": "shipping_charge" if kind is SALES else "0",
+            "round_off": "round_off" if kind is CREDIT_NOTE else "0",
+            "posted_round_off": kind.header.get("round_off", "0"),
+        }
+        heads = vouchers.headers(
+            kind,
+            clean(kind.entity),
+            charges,
+            posted=money.total(f"coalesce(item_leg, 0) + {posted_tax}"),
+            cess=money.total("cess"),
+            unnamed_lines=money.total("item_total", where="item_leg IS NULL"),
+            unposted_tax=money.total(f"igst + cgst + sgst - ({posted_tax})"),
+        )
+        return heads.selectExpr(
+            *VOUCHER_KEY,
+            "guid",
+            f"{money.as_total('amount - posted - posted_round_off')} AS shortfall",
+            *named({cause: money.as_total(cause) for cause in causes}),
+        )
+
+    unbalanced = union_of(of_type, TRADE).where(money.beyond_tolerance("shortfall"))
+    return extend(unbalanced, unexplained=money.as_total(" - ".join(["shortfall", *causes])))
+
+
 def missing_ledgers(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
     """The ledgers that legs post to but no master creates. Legs without a ledger form one row."""
     used = aggregate(

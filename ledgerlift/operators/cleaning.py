@@ -50,7 +50,7 @@ def read_cell(cell: str, kind: Kind, spelling: CellFormat) -> str:
         case Kind.QUANTITY:
             return cells.number(cell, 4, spelling.strip_thousands)
         case Kind.DATE:
-            return cells.date(cell, spelling.day_first)
+            return cells.date(cell, spelling.day_first, spelling.date_formats)
         case Kind.CODE:
             return cells.code(cell)
         case _:

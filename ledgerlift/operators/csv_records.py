@@ -39,8 +39,9 @@ def _records(text: str) -> str:
 
 def _fields(record: str) -> str:
     inside, after = (f"regexp_extract(field, {_QUOTED_FIELD}, {group})" for group in (1, 2))
-    unquoted = f"""IF(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
-    with_quotes = f"transform(regexp_extract_all(concat(',', {record}), {_FIELDS}, 1), field -> {unquoted})"
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
+    spelt = f"regexp_extract_all(concat(',', {record}), {_FIELDS}, 1)"
+    with_quotes = f"""transform({spelt}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
@@ -65,7 +66,8 @@ def _settle(measured: DataFrame, file_key: Sequence[str]) -> DataFrame:
     so_far = over(file_key, ["chunk"])
     flips = extend(measured, flips=f"count_if(open_if_plain AND NOT open_if_quoted) {so_far}")
     anchor = "IF(open_if_plain = open_if_quoted, flips + int(open_if_plain), NULL)"
-    ends = extend(flips, ends_quoted=f"(coalesce(last({anchor}, true) {so_far}, 0) + flips) % 2 = 1")
+    last_anchor = f"coalesce(last({anchor}, true) {so_far}, 0)"
+    ends = extend(flips, ends_quoted=f"({last_anchor} + flips) % 2 = 1")
     states = extend(
         ends,
         starts_quoted=f"(last(ends_quoted) {over(file_key, ['chunk'], '1 PRECEDING')}) IS TRUE",

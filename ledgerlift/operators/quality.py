@@ -103,11 +103,15 @@ def unreadable_cells(raw: Tables, kinds: Iterable[Kind], rules: Rules = DEFAULT_
 
 def control_figures(clean: Tables) -> DataFrame:
     """Per company and clean table: its rows, those without a date, and a control total."""
+
+    def undated(entity: Entity) -> str:
+        return f"{entity.date_column} IS NULL" if entity.date_column else "false"
+
     rows = union_all(
         clean(entity).selectExpr(
             "company_id",
             f"{literal(entity.name)} AS source_table",
-            f"{entity.date_column} IS NULL AS undated" if entity.date_column else "false AS undated",
+            f"{undated(entity)} AS undated",
             f"{entity.control_column} AS amount",
         )
         for entity in CLEAN_LAYER

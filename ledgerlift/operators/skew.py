@@ -15,7 +15,7 @@ from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.storage import stage
 
 BLOCK = "_block"
-BLOCK_SPAN = 65536
+BLOCK_SPAN = 16384
 
 
 def position_block(position: str) -> str:

@@ -23,7 +23,7 @@ from ledgerlift.voucher_types import ITEM_LINE, PURCHASE
 
 def _words(value: str) -> str:
     words = rf"regexp_extract_all({ascii_lower(value)}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
-    return f"coalesce({words}, array())"
+    return f"coalesce(array_distinct({words}), array())"
 
 
 def _whole(*values: str) -> str:
@@ -37,7 +37,7 @@ def _clues(sources: Mapping[str, str]) -> str:
         f"transform({texts}, clue -> xxhash64({literal(source)}, clue))"
         for source, texts in sources.items()
     )
-    return f"array_distinct(concat({', '.join(hashed)}))"
+    return f"concat({', '.join(hashed)})"
 
 
 def _best_labels(training: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,6 +95,7 @@ def account_examples(accounts: DataFrame, test_every: int = 5) -> DataFrame:
         "name word": _words("ledger_name"),
         "parent": _whole("parent_account"),
         "parent word": _words("parent_account"),
+        "description word": _words("description"),
     }
     return numbered.selectExpr(
         "row_id",

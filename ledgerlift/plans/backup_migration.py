@@ -21,7 +21,6 @@ from ledgerlift.plans.clean_layer import build_clean_layer
 from ledgerlift.plans.import_folder import RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
 from ledgerlift.plans.summary_import import SUMMARY_SETS, generate_summary, summary_figures
-from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.sinks.tables import read_table, write_table
 from ledgerlift.sources.backups import Backups
 from ledgerlift.storage import stage
@@ -55,19 +54,17 @@ def ingest_backups(backups: Backups, output: str) -> DataFrame:
     fields = backup_files.read_fields(picked, backups.chunks)
     checked = stage(backup_files.check_files(picked, fields))
     records = backup_files.records(fields)
-
-    def land(entity: Entity) -> None:
-        rows = backup_files.raw_table(fields, checked, entity)
-        written = write_table(rows, f"{output}/raw/{entity.name}", order=["row_id"])
-        log.info("%s: %d records", entity.file_name, written)
-
-    reports = {
+    tables = {
+        **{f"raw/{each.name}": backup_files.raw_table(fields, checked, each) for each in ENTITIES},
         "reports/backup_contents": picked,
-        "reports/backup_files": checked.drop("places"),
+        "reports/backup_files": checked.drop("layout"),
         "quarantine/malformed_records": records.where("status = 'too_long'").drop("cells"),
     }
-    side_by_side(spark, land, ENTITIES)
-    side_by_side(spark, lambda name: write_table(reports[name], f"{output}/{name}"), reports)
+
+    def write(name: str) -> None:
+        log.info("%s: %d rows", name, write_table(tables[name], f"{output}/{name}"))
+
+    side_by_side(spark, write, tables)
     log.info("files by status: %s", count_by(checked, "status"))
     return records.drop("fields")
 

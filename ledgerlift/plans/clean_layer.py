@@ -13,6 +13,7 @@ from ledgerlift.operators import quality
 from ledgerlift.operators.cleaning import clean_tables, cleaned
 from ledgerlift.operators.frames import empty
 from ledgerlift.rules import DEFAULT_RULES, Rules
+from ledgerlift.session import COMPILABLE_METHODS, settings
 from ledgerlift.sinks.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,8 @@ def build_clean_layer(
         log.info("%s: %d rows read, %d written", entity.name, counts.read, counts.written)
         return entity.name, counts
 
-    return dict(side_by_side(spark, build, CLEAN_LAYER))
+    with settings(spark, COMPILABLE_METHODS):
+        return dict(side_by_side(spark, build, CLEAN_LAYER))
 
 
 def read_clean_layer(spark: SparkSession, output: str, company_id: int | None = None) -> Tables:

@@ -28,7 +28,7 @@ def check_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     backups = _backups(spark, data_dir)
     picked = backup_files.pick_files(backups.listing)
     fields = backup_files.read_fields(picked, backups.chunks)
-    return backup_files.check_files(picked, fields).drop("places")
+    return backup_files.check_files(picked, fields).drop("layout")
 
 
 def migrate_backups_itemized(spark: SparkSession, data_dir: str) -> DataFrame:

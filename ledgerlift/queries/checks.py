@@ -19,6 +19,11 @@ def voucher_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.voucher_imbalance(documents)
 
 
+def imbalance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbalanced trade voucher's difference, split into the amounts that got no leg."""
+    return checks.imbalance_causes(read_clean(spark, data_dir))
+
+
 def missing_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledgers that vouchers post to but no master creates."""
     clean = read_clean(spark, data_dir)

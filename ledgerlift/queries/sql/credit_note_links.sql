@@ -1,6 +1,7 @@
 -- Each credit note's link to its original invoice.
 SELECT note.company_id, note.credit_notes_id, note.associated_invoice_number AS original_number,
-    count(sale.row_id) AS match_count, if(match_count = 1, min(sale.invoice_id), NULL) AS invoice_id,
+    count(sale.row_id) AS match_count,
+    if(match_count = 1, min(sale.invoice_id), NULL) AS invoice_id,
     CASE WHEN original_number IS NULL THEN 'unlinked'
         WHEN match_count = 0 THEN 'not_found'
         WHEN match_count > 1 THEN 'ambiguous'

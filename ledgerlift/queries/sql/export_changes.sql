@@ -13,6 +13,6 @@ WITH compared AS (
 SELECT company_id, invoice_id, exported_at,
     CASE WHEN is_new THEN 'new' WHEN header_differs OR legs_differ THEN 'changed'
         ELSE 'unchanged' END AS change_kind,
-    if(is_new, NULL, header_differs) AS header_changed, if(is_new, NULL, legs_differ) AS legs_changed,
-    total_change
+    if(is_new, NULL, header_differs) AS header_changed,
+    if(is_new, NULL, legs_differ) AS legs_changed, total_change
 FROM compared

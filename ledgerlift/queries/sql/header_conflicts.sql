@@ -3,7 +3,8 @@ WITH compared AS (
     SELECT voucher_type, header_row, company_id, line.row_id,
         replace(line.source_table, '_lines', '') AS document,
         unnest([
-            if(line.voucher_number IS DISTINCT FROM head.voucher_number, document || '_number', NULL),
+            if(line.voucher_number IS DISTINCT FROM head.voucher_number,
+                document || '_number', NULL),
             if(line.voucher_date IS DISTINCT FROM head.voucher_date, document || '_date', NULL),
             if(line.customer_name IS DISTINCT FROM head.customer_name, 'customer_name', NULL),
             if(line.vendor_name IS DISTINCT FROM head.vendor_name, 'vendor_name', NULL),

@@ -4,7 +4,8 @@ WITH movements AS (
         if(voucher_type = 'Sales', total, -total) AS movement,
         row_id = min(row_id) OVER (PARTITION BY company_id, guid) AS is_first
     FROM header_rows LEFT JOIN (
-        SELECT company_id, contact_id AS customer_id, last(party_name ORDER BY row_id) AS listed_name
+        SELECT company_id, contact_id AS customer_id,
+            last(party_name ORDER BY row_id) AS listed_name
         FROM clean_customers WHERE party_name IS NOT NULL GROUP BY ALL
     ) USING (company_id, customer_id)
     WHERE voucher_type IN ('Sales', 'Credit Note', 'Receipt')

@@ -12,6 +12,7 @@ WITH target AS (
 )
 SELECT company_id, ledger, closing_balance AS source_balance, target_balance,
     coalesce(source_balance, 0) - coalesce(target_balance, 0) AS difference,
-    CASE WHEN target_balance IS NULL THEN 'only_source' WHEN source_balance IS NULL THEN 'only_target'
+    CASE WHEN target_balance IS NULL THEN 'only_source'
+        WHEN source_balance IS NULL THEN 'only_target'
         WHEN abs(difference) > 0.01 THEN 'differs' ELSE 'match' END AS status
 FROM trial_balance FULL JOIN target USING (company_id, ledger)

@@ -1,6 +1,7 @@
 -- The trial balance at the end of 2024.
 SELECT company_id, ledger, coalesce(masters.parent_group, 'Suspense A/c') AS parent_group,
-    masters.row_id IS NOT NULL AS has_master, coalesce(masters.opening_balance, 0) AS opening_balance,
+    masters.row_id IS NOT NULL AS has_master,
+    coalesce(masters.opening_balance, 0) AS opening_balance,
     coalesce(debits, 0) AS debit, coalesce(credits, 0) AS credit,
     coalesce(masters.opening_balance, 0) + debit - credit AS closing_balance
 FROM merge_masters_combine AS masters FULL JOIN (

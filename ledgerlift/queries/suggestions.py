@@ -32,6 +32,12 @@ def suggest_ledger_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.suggest_names(vouchers.all_postings(clean), masters.ledger_masters(clean))
 
 
+def suggest_missing_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ledger that is not found, the master to create, grouped by how vouchers use it."""
+    clean = read_clean(spark, data_dir)
+    return masters.masters_to_create(vouchers.all_postings(clean), masters.ledger_masters(clean))
+
+
 def suggest_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which ledger group fits an account's name, and propose groups for those in suspense."""
     examples = suggestions.account_examples(read_clean(spark, data_dir)(ACCOUNTS))

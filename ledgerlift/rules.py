@@ -44,9 +44,8 @@ class Rules:
         """Read rules from a JSON object; whatever it leaves out keeps its default."""
         settings = json.loads(document)
         ledgers = LedgerNames(**settings.pop("ledgers", {}))
-        cells = settings.pop("cells", {})
-        null_tokens = tuple(cells.pop("null_tokens", ()))
-        return cls(ledgers=ledgers, cells=CellFormat(null_tokens=null_tokens, **cells), **settings)
+        cells = CellFormat(**settings.pop("cells", {}))
+        return cls(ledgers=ledgers, cells=cells, **settings)
 
 
 DEFAULT_RULES = Rules()

@@ -1,24 +1,43 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""The Spark settings that the jobs run best with. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets longer methods, which is what cleaning a whole wide table would generate.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, which the wide cleaning projections would give.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Exports compress about tenfold, so few bytes are already worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    **COMPILABLE_METHODS,
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` add to and override the defaults."""
+def build_session(extra_settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session; ``extra_settings`` add to and override the defaults."""
     builder = SparkSession.builder.appName("ledgerlift")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SETTINGS, **(extra_settings or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    changed = [name for name, value in values.items() if value != before[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, values[name])
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])

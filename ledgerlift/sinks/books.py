@@ -7,7 +7,7 @@ that was read earlier keeps its content. One writer at a time is assumed.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift import storage
 from ledgerlift.concurrency import side_by_side
-from ledgerlift.operators.frames import aggregate, empty
+from ledgerlift.operators.frames import aggregate, empty, union_all
 from ledgerlift.operators.skew import lookup
 
 
@@ -58,7 +58,7 @@ class Books:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._latest: dict[str, Any] = {"number": 0, "labels": [], "tables": {}}
+        self._latest: dict[str, Any] = {"number": 0, "labels": {}, "tables": {}}
 
     def _marker(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:08d}.json"
@@ -71,13 +71,9 @@ class Books:
             self._latest = storage.read_marker(self.spark, self._marker(number))
         return self._latest
 
-    def _scan(self, table: BookTable, names: Iterable[str], parts: list[str]) -> DataFrame:
-        schema = f"{table.schema(names)}, _commit int"
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-
-    def has(self, label: str) -> bool:
-        """Whether the commit with this label has been made."""
-        return label in self._state()["labels"]
+    def has(self, label: str, step: int = 0) -> bool:
+        """Whether the work named ``label`` has been committed, up to and including ``step``."""
+        return self._state()["labels"].get(label, -1) >= step
 
     def tables(self) -> list[BookTable]:
         """The tables that have been written to."""
@@ -86,27 +82,55 @@ class Books:
             for name, entry in self._state()["tables"].items()
         ]
 
-    def read(self, table: BookTable, keys: DataFrame | None = None) -> DataFrame:
-        """The table's present rows: all of them, or those whose key occurs in ``keys``."""
+    def read(
+        self,
+        table: BookTable,
+        keys: DataFrame | None = None,
+        companies: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table's present rows.
+
+        Args:
+            table: the table; it is empty until something is committed to it.
+            keys: read only the rows whose key occurs here.
+            companies: read only the rows of these companies. Files are sorted by company, so the
+                scan skips the others' pages.
+        """
         entry = self._state()["tables"].get(table.name)
         if entry is None:
             return empty(self.spark, table.schema(table.columns))
-        rows = self._scan(table, table.columns, entry["rows"])
-        if keys is not None:
-            rows = lookup(rows, keys.select(*table.key).distinct(), table.key, how="left_semi")
-        if entry["withdrawn"]:
-            withdrawn = self._scan(table, table.key, entry["withdrawn"])
-            last = aggregate(withdrawn, table.key, _withdrawn_by="max(_commit)")
-            rows = lookup(rows, last, table.key).where("(_commit < _withdrawn_by) IS NOT TRUE")
-        return rows.drop("_commit", "_withdrawn_by")
 
-    def commit(self, changes: Iterable[Change], label: str | None = None) -> None:
-        """Apply all changes at once. A ``label`` that was committed before makes this a no-op."""
+        def scan(names: Iterable[str], parts: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.schema(names)}, _commit int")
+            found = reader.parquet(*(f"{self.folder}/{part}" for part in parts))
+            if companies is None:
+                return found
+            return found.where(f"company_id IN ({', '.join(map(str, companies)) or 'NULL'})")
+
+        rows = scan(table.columns, entry["rows"])
+        if keys is None and not entry["withdrawn"]:
+            return rows.drop("_commit")
+        withdrawn = scan(table.key, entry["withdrawn"])
+        if keys is None:
+            last = aggregate(withdrawn, table.key, _withdrawn_by="max(_commit)")
+            rows = lookup(rows, last, table.key)
+        else:
+            mentions = union_all([withdrawn, keys.selectExpr(*table.key, "true AS _wanted")])
+            last = aggregate(
+                mentions, table.key, _withdrawn_by="max(_commit)", _wanted="bool_or(_wanted)"
+            )
+            rows = lookup(rows, last.where("_wanted"), table.key, how="inner")
+        return rows.where("(_commit < _withdrawn_by) IS NOT TRUE").selectExpr(*table.columns)
+
+    def commit(self, changes: Iterable[Change], label: str | None = None, step: int = 0) -> None:
+        """Apply all changes at once, unless this ``step`` of ``label`` was committed before."""
         labels = self._state()["labels"]
-        if label not in labels:
-            self._publish(changes, [*labels, label] if label else labels)
+        if label is None:
+            self._publish(changes, labels)
+        elif not self.has(label, step):
+            self._publish(changes, {**labels, label: step})
 
-    def _publish(self, changes: Iterable[Change], labels: list[str]) -> None:
+    def _publish(self, changes: Iterable[Change], labels: dict[str, int]) -> None:
         state = self._state()
         number = state["number"] + 1
         attempt = f"{number:08d}-{uuid.uuid4().hex}"

@@ -51,7 +51,7 @@ def _counting_lines(known: DataFrame, arrived: DataFrame, winner: str) -> DataFr
 
 def _absorb_new(batch: Batch, rules: Rules) -> list[Change]:
     arrived = batch.rows.where("invoice_id IS NOT NULL")
-    known = batch.books.read(EARLIEST_LINES, keys=arrived)
+    known = batch.known(EARLIEST_LINES, arrived)
     counting = batch.stage(_counting_lines(known, arrived, "min"))
     lines = cleaned(counting, INVOICES, rules)
     touched = vouchers.headers(SALES, lines)
@@ -76,7 +76,7 @@ def import_new_invoices(
 
 def _absorb_edits(batch: Batch, rules: Rules) -> list[Change]:
     arrived = batch.rows.where("invoice_id IS NOT NULL")
-    known = batch.books.read(LATEST_LINES, keys=arrived)
+    known = batch.known(LATEST_LINES, arrived)
     signed = batch.stage(
         union_all(
             [extend(known, sign="-1"), extend(_counting_lines(known, arrived, "max"), sign="1")]

@@ -58,7 +58,7 @@ SETTLEMENT = BookTable(
 def keep_day_book(
     payments: DataFrame, books: Books, rules: Rules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAY_BOOK`` current. The totals live in the stream's state; changed ones are written."""
+    """Keep ``DAY_BOOK`` current. The stream's state holds the totals; changes are written."""
     receipts = vouchers.headers(RECEIPT, cleaned(payments, RECEIPTS, rules))
     days = aggregate(
         extend(receipts, ledger="bank_ledger"),
@@ -77,7 +77,7 @@ def keep_day_book(
 def _absorb_settlements(batch: Batch) -> list[Change]:
     """An earlier line changes an invoice's header, so its old bill is taken back first."""
     lines = batch.rows.where("invoice_id IS NOT NULL")
-    known = batch.books.read(INVOICE_HEADERS, keys=lines)
+    known = batch.known(INVOICE_HEADERS, lines)
     fields = ("row_id", "party_name", "bill_name", "billed")
     current = aggregate(
         union_all([known, lines]),

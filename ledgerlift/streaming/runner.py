@@ -4,8 +4,6 @@ No job here has a watermark. Books take back-dated entries at any time, so nothi
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +15,27 @@ from ledgerlift.sinks.books import Books, BookTable, Change
 # After this many batches the books are compacted, which bounds the folders that a read visits.
 COMPACT_EVERY = 100
 
+# A batch of up to this many companies names them in its scans of the books.
+FEW_COMPANIES = 500
+
 
-@dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its ``rows``, the ``books`` before it, and a way to ``stage`` work."""
+    """One micro-batch, with its view of the books and a folder for its working tables."""
+
+    def __init__(self, rows: DataFrame, books: Books, folder: str) -> None:
+        self.rows = rows
+        self._books = books
+        self._folder = folder
+        found = rows.select("company_id").distinct().take(FEW_COMPANIES + 1)
+        self._companies = [row.company_id for row in found] if len(found) <= FEW_COMPANIES else None
+
+    def known(self, table: BookTable, keys: DataFrame) -> DataFrame:
+        """What ``table`` held before this batch for ``keys``, all of the batch's companies."""
+        return self._books.read(table, keys, self._companies)
 
-    rows: DataFrame
-    books: Books
-    stage: Callable[[DataFrame], DataFrame]
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``storage.stage`` for as long as the batch lasts."""
+        return storage.stage(rows, self._folder)
 
 
 def arriving_files(
@@ -60,15 +71,13 @@ def keep_current(
     """
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        label = f"{name}: batch {batch_id}"
         with storage.scratch_folder(books.spark, "batch") as folder:
             # Always written, since a stateful stream saves its state only if the batch is consumed.
             rows.write.parquet(f"{folder}/arrived")
-            if books.has(label):
+            if books.has(name, batch_id):
                 return
             arrived = books.spark.read.schema(rows.schema).parquet(f"{folder}/arrived")
-            batch = Batch(arrived, books, partial(storage.stage, folder=folder))
-            books.commit(absorb(batch), label)
+            books.commit(absorb(Batch(arrived, books, folder)), name, batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             books.copy_from(books)
 
@@ -87,6 +96,6 @@ def accumulate(
 ) -> Change:
     """Fold ``deltas`` into a table of totals. Rows that no longer meet ``keep`` leave it."""
     deltas = batch.stage(aggregate(deltas, table.key, **figures))
-    before = batch.books.read(table, keys=deltas)
+    before = batch.known(table, deltas)
     after = aggregate(union_all([before, deltas]), table.key, **figures)
     return Change(table, after.where(keep), replacing=deltas)

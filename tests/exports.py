@@ -132,7 +132,7 @@ def _backup_files(rng: random.Random) -> list[dict]:
                 }
             )
     rng.shuffle(files)
-    return [*files, {"company_id": 5, "member_path": "stray", "received_at": files[0]["received_at"]}]
+    return [*files, {**files[0], "company_id": 5, "member_path": "stray"}]
 
 
 def write_unruly_export(folder: Path, seed: int) -> str:

@@ -119,7 +119,7 @@ def test_absent_columns_have_stand_ins_but_blank_cells_do_not(spark, tmp_path):
     record = "9999999999999999999,P-1,2024-01-05,7,Ash,Till,10"
     texts = {
         1: f"{header}\n{record},surplus\n{record}\n",
-        2: f"{header},Description,Invoice Number\n{record},,\n",
+        2: f"{header},Description,Invoice Number,Branch,Fax\n{record},,,North\n",
     }
     files = [
         {"company_id": company_id, "member_path": "Customer_Payment.csv", "file_text": text}
@@ -137,5 +137,7 @@ def test_absent_columns_have_stand_ins_but_blank_cells_do_not(spark, tmp_path):
     assert found("itemized", ".//GUID") == ["RCP-9999999999999999999"] * 2
     assert found("itemized", ".//NARRATION") == ["Customer Payment", ""]
     assert found("summary", ".//BILLALLOCATIONS.LIST/NAME") == ["P-1", ""]
+    raw = read_table(spark, f"{output}/raw/customer_payments").orderBy("company_id").collect()
+    assert [(row.row_id, row.other_cells) for row in raw] == [(2, []), (1, [("Branch", "North")])]
     (malformed,) = read_table(spark, f"{output}/quarantine/malformed_records").collect()
     assert (malformed.company_id, malformed.record_no, malformed.fields[-1]) == (1, 1, "surplus")

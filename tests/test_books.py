@@ -25,7 +25,8 @@ def books(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.createDataFrame([(1, *pair) for pair in pairs], LEFT.schema(COLUMNS))
+    schema = LEFT.schema(COLUMNS)
+    return lambda *pairs: spark.createDataFrame([(1, *pair) for pair in pairs], schema)
 
 
 def content(books, table):
@@ -78,7 +79,7 @@ def test_a_restore_undoes_later_tables_and_labels(spark, books, rows, tmp_path):
         (MasterMode.IGNORE, "kept", ("account", 10)),
     ],
 )
-def test_master_imports_are_counted_and_safe_to_retry(spark, books, tmp_path, mode, outcome, master):
+def test_master_imports_are_counted_and_retryable(spark, books, tmp_path, mode, outcome, master):
     export = write_export(
         tmp_path / "export",
         account_chart=[{"account_name": "Ash", "opening_balance": "10"}],
@@ -87,7 +88,8 @@ def test_master_imports_are_counted_and_safe_to_retry(spark, books, tmp_path, mo
     clean = read_clean(spark, export)
     accounts, parties = masters.account_offers(clean), masters.party_offers(clean)
     assert book_imports.import_masters(books, accounts, mode, "accounts") == {"created": 1}
-    assert book_imports.import_masters(books, parties, mode, "parties") == {"created": 1, outcome: 1}
+    counts = book_imports.import_masters(books, parties, mode, "parties")
+    assert counts == {"created": 1, outcome: 1}
     assert book_imports.import_masters(books, parties, mode, "parties") == {}
     ash = books.read(LEDGERS).where("ledger = 'Ash'").select("source_kind", "opening_balance")
     assert bag(ash) == {master: 1}
@@ -124,7 +126,8 @@ def test_guarded_import_can_be_tried_out_and_repeated(spark, books, sample_dir,
 
     outcomes = {row[:2]: row[-1] for row in bag(expected)}
     imported = {voucher for voucher, outcome in outcomes.items() if outcome == "imported"}
-    legs = Counter(leg[:3] for leg in bag(stated("postings_all", sample_dir)) if leg[:2] in imported)
+    postings = bag(stated("postings_all", sample_dir))
+    legs = Counter(leg[:3] for leg in postings if leg[:2] in imported)
     ledgers = stated("merge_masters_combine", sample_dir)
     for _ in range(2):
         result = book_imports.guarded_import(books, clean)

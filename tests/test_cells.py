@@ -1,9 +1,9 @@
 """Reading single cells."""
 
 import datetime as dt
-import itertools
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 
@@ -56,7 +56,7 @@ def test_numbers_agree_with_decimal_arithmetic_on_all_short_texts(evaluate):
             return None
         return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
-    texts = ["".join(text) for size in range(5) for text in itertools.product("05.e-+ ", repeat=size)]
+    texts = ["".join(text) for size in range(5) for text in product("05.e-+ ", repeat=size)]
     texts += ["1.005", "-1.005", "-0.001", "0.00499999999999999999999999999999999999999999", "1E3"]
     texts += ["9999999999999999.994", "9999999999999999.995", "0" * 60 + "7", "\N{EM SPACE}12\n"]
     texts += ["1,234.50", "nan", "Infinity", "1.0d", "1_000", "0x10", "1٢.00", "\x011"]
@@ -79,6 +79,13 @@ def test_dates_must_be_exact_and_real(evaluate):
     assert evaluate(cells.date("cell"), expected) == expected
 
 
+def test_further_date_formats_are_tried_in_order(evaluate):
+    expected = dict.fromkeys(["2024-01-05", " 05 Jan 2024", "05.01.2024"], dt.date(2024, 1, 5))
+    expected |= {"01.13.2024": dt.date(2024, 1, 13), "30 Feb 2024": None}
+    formats = ["dd MMM yyyy", "dd.MM.yyyy", "MM.dd.yyyy"]
+    assert evaluate(cells.date("cell", formats=formats), expected) == expected
+
+
 def test_state_code_is_what_precedes_the_hyphen(evaluate):
     expected = {"07-North-West": "07", "07 - North": "07", "07": "07", "-North": None, None: None}
     assert evaluate(cells.state_code("cell"), expected) == expected
@@ -95,7 +102,7 @@ def test_any_text_survives_as_a_literal(evaluate):
 
 
 def test_columns_that_a_table_lacks_are_blank(spark):
-    raw = spark.createDataFrame([(1, 1, " 007 ")], "row_id long, company_id long, invoice_id string")
+    raw = spark.createDataFrame([(1, 1, " 007 ")], ["row_id", "company_id", "invoice_id"])
     row = cleaned(raw, INVOICES).first()
     assert (row.invoice_id, row.notes, row.due_date, row.total) == ("007", None, None, 0)
     assert row.sales_ledger == "Sales Account"

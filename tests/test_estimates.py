@@ -1,6 +1,5 @@
 """Estimates stay within their bounds of the exact figures."""
 
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
@@ -51,6 +50,6 @@ def test_quantiles(spark, data_dir):
         assert (row.vouchers, row.largest) == (len(amounts), amounts[-1])
         assert row.p50 <= row.p90 <= row.p99
         for name, share in QUANTILES.items():
-            places = range(bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name]) + 1)
+            places = [place for place, amount in enumerate(amounts, start=1) if amount == row[name]]
             slack = 0.005 * len(amounts) + 1
             assert any(abs(place - share * len(amounts)) <= slack for place in places)

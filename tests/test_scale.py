@@ -9,7 +9,8 @@ import pytest
 from ledgerlift.operators.frames import aggregate
 from ledgerlift.operators.skew import lookup, position_block, running_totals
 from ledgerlift.queries import catalog
-from tests.compare import bag, settings
+from ledgerlift.session import settings
+from tests.compare import bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {

@@ -1,9 +1,9 @@
 """Name matching finds exactly what comparing all pairs finds."""
 
-import itertools
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -24,7 +24,7 @@ def misspell(rng, name):
 def test_no_close_pair_is_missed_however_deep_buckets_are_cut(spark, monkeypatch, small_side):
     monkeypatch.setattr(spelling, "SMALL_SIDE", small_side)
     rng = random.Random(3)
-    masters = ["".join(name) for size in range(1, 6) for name in itertools.product("ab", repeat=size)]
+    masters = ["".join(name) for size in range(1, 6) for name in product("ab", repeat=size)]
     masters += [f"customer {number} pvt ltd" for number in rng.sample(range(2000), 100)]
     sought = {misspell(rng, name) for name in masters}
     names = [(1, name, True) for name in masters] + [(1, name, False) for name in sought]
@@ -33,7 +33,7 @@ def test_no_close_pair_is_missed_however_deep_buckets_are_cut(spark, monkeypatch
     pairs = spelling.close_names(
         spark.createDataFrame(names, "company_id long, name string, is_master boolean")
     )
-    every = ((1, name, master, edit_distance(name, master)) for name in sought for master in masters)
+    every = ((1, *pair, edit_distance(*pair)) for pair in product(sought, masters))
     assert bag(pairs) == Counter(pair for pair in every if pair[-1] <= 2)
 
 

@@ -33,13 +33,13 @@ JOBS = {
 
 
 class StopsBeforeCommit(Books):
-    def commit(self, changes, label=None):
+    def commit(self, *arguments):
         raise OSError("made-up stop")
 
 
 class StopsAfterCommit(Books):
-    def commit(self, changes, label=None):
-        super().commit(changes, label)
+    def commit(self, *arguments):
+        super().commit(*arguments)
         raise OSError("made-up stop")
 
 

@@ -54,9 +54,10 @@ def test_posting_tables_can_be_read_by_company_and_month(spark, unruly_dir, tmp_
 
 
 def test_quarantine_keeps_the_raw_cells(spark, tmp_path):
-    export = write_export(tmp_path / "export", journal_lines=[{"debit": " -5 ", "notes": " as is "}])
+    export = write_export(tmp_path, journal_lines=[{"debit": " -5 ", "notes": " as is "}])
     rejects = clean_layer.write_quarantine(spark, read_raw(spark, export), str(tmp_path)).collect()
-    assert {row.reason: row.skipped for row in rejects} == {"blank_key": True, "negative_side": False}
+    skipped = {row.reason: row.skipped for row in rejects}
+    assert skipped == {"blank_key": True, "negative_side": False}
     assert {(row.cells["debit"], row.cells["notes"]) for row in rejects} == {(" -5 ", " as is ")}
 
 
