@@ -1,6 +1,7 @@
 """Migrate, check and report on the bookkeeping exports of many companies."""
 
 import argparse
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -14,6 +15,7 @@ from ledgerlift.plans import backup_migration, book_imports, clean_layer, file_a
 from ledgerlift.plans.import_folder import ImportFolder, RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
 from ledgerlift.plans.posting_tables import write_posting_tables
+from ledgerlift.plans.report_pack import write_reports
 from ledgerlift.plans.summary_import import SUMMARY_PROFILE, generate_summary, summary_figures
 from ledgerlift.queries import catalog
 from ledgerlift.rules import DEFAULT_RULES, Rules
@@ -100,6 +102,12 @@ def generate(spark: SparkSession, given: Arguments) -> DataFrame:
     return summary_figures(generate_summary(spark, raw, given.output, options))
 
 
+def files(spark: SparkSession, given: Arguments) -> DataFrame:
+    """List the finished import files in the order in which each company must import them."""
+    index = ImportFolder(spark, given.output, PROFILES[given.profile]).index()
+    return index.orderBy("company_id", "load_order", "file_no")
+
+
 def audit(spark: SparkSession, given: Arguments) -> DataFrame:
     """Check written import files for wrong tags, nesting and values."""
     return file_audit.check_structure(ImportFolder(spark, given.output, PROFILES[given.profile]))
@@ -110,6 +118,11 @@ def post(spark: SparkSession, given: Arguments) -> None:
     write_posting_tables(spark, clean_layer.read_clean_layer(spark, given.output), given.output)
 
 
+def report(spark: SparkSession, given: Arguments) -> None:
+    """Write all checks and reports from the clean layer and the posting tables."""
+    write_reports(spark, given.output, given.cutoff, given.report_date or given.cutoff)
+
+
 def import_masters(spark: SparkSession, given: Arguments) -> None:
     """Merge the clean layer's accounts, customers and vendors into the books."""
     layer = clean_layer.read_clean_layer(spark, given.output)
@@ -149,8 +162,8 @@ def stream(spark: SparkSession, given: Arguments) -> None:
 
 def watch_backups(spark: SparkSession, given: Arguments) -> None:
     """Keep each backup's completeness current while its files arrive."""
-    files = arriving_files(spark, given.inbox, tables.BACKUP_LISTING_SCHEMA, given.files_per_batch)
-    keep_backup_status(files, Books(spark, given.books), given.interval).awaitTermination()
+    names = arriving_files(spark, given.inbox, tables.BACKUP_LISTING_SCHEMA, given.files_per_batch)
+    keep_backup_status(names, Books(spark, given.books), given.interval).awaitTermination()
 
 
 def query(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -165,6 +178,7 @@ def _read_rules(path: str) -> Rules:
 ARGUMENTS = {
     "backups": {"help": "where the backups are"},
     "output": {"help": "the folder that holds all stages of the migration"},
+    "cutoff": {"type": dt.date.fromisoformat, "help": "the last day that balances include"},
     "books": {"help": "the folder of the target books"},
     "source": {"help": "the books to copy from"},
     "feed": {"help": "Parquet files with the invoice lines of later exports"},
@@ -181,6 +195,7 @@ ARGUMENTS = {
     "--through": {"type": int, "help": "stop after the file set with this load order"},
     "--entries-per-file": {"type": int, "default": ENTRIES_PER_FILE},
     "--company-names": {"help": "Parquet files with company_id and company_name"},
+    "--report-date": {"type": dt.date.fromisoformat, "help": "age bills at this day instead"},
     "--existing": {"choices": [mode.value for mode in MasterMode], "default": "combine"},
     "--mode": {"choices": list(book_imports.VOUCHER_MODES), "default": "add-new"},
     "--export-id": {"default": "original", "help": "masters are imported once per id"},
@@ -199,8 +214,10 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest: ("backups", "output", "--layout", "--save"),
     clean: ("output", "--tables", "--format", "--rules", "--save"),
     generate: ("output", "--tables", *_WRITING, "--rules", "--save"),
+    files: ("output", "--profile", "--save"),
     audit: ("output", "--profile", "--save"),
     post: ("output",),
+    report: ("output", "cutoff", "--report-date"),
     import_masters: ("output", "books", "--existing", "--export-id"),
     import_export: ("output", "books", "--test-run", "--export-id", "--save"),
     import_feed: ("feed", "books", "--mode", "--rules", "--save"),

@@ -57,7 +57,7 @@ def imbalance_causes(clean: Tables) -> DataFrame:
     ``round_off``), ``unnamed_lines`` without an item, ``unposted_tax`` that the rates rule out, and
     an ``unexplained`` rest by which the document contradicts itself.
     """
-    posted_tax = " + ".join(f"coalesce({role}_leg, 0)" for role in POSTED_TAX)
+    posted_tax = " + ".join(f"coalesce({tax}, 0)" for tax in POSTED_TAX.values())
     causes = ("shipping", "cess", "round_off", "unnamed_lines", "unposted_tax")
 
     def of_type(kind: VoucherType) -> DataFrame:

@@ -1,15 +1,27 @@
-"""The source's account tree: each account's way to its root, and balances rolled up along it."""
+"""The source's account tree: each account's way to its root, and balances rolled up along it.
+
+Both work by doubling. Each account knows the account ``above`` the part of its chain that it has
+covered, and in each step takes over what that account knows, so the number of steps is logarithmic
+in the depth. Chains have no gaps: once a step brings none of them to its end, all that are left go
+round in circles.
+"""
 
 from pyspark.sql import DataFrame
 
 from ledgerlift.functions import money
-from ledgerlift.operators.frames import aggregate, union_all
+from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.operators.skew import lookup
 from ledgerlift.storage import stage
 
 ACCOUNT_KEY = ("company_id", "account_name")
 
 
+def _parents(accounts: DataFrame) -> DataFrame:
+    """Each distinct account with the parent that its first row names, as ``above``."""
+    named = extend(accounts, account_name="ledger_name").where("account_name IS NOT NULL")
+    return aggregate(named, ACCOUNT_KEY, above="min_by(parent_account, row_id)")
+
+
 def _climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
     """Put in front of each unfinished path the path of the account ``above`` it."""
     uppers = everyone.selectExpr(
@@ -29,17 +41,10 @@ def account_paths(accounts: DataFrame) -> DataFrame:
     """Follow each account's parents to any depth.
 
     ``status`` is ``rooted``, ``dangling`` where the chain ends at a parent that does not exist, or
-    ``cycle`` where it never ends. Each step doubles the known part of every path, so the number of
-    steps is logarithmic in the depth. Chains have no gaps: once a step brings no path to its end,
-    all that are left go round in circles.
+    ``cycle`` where it never ends.
     """
-    parents = aggregate(
-        accounts.where("ledger_name IS NOT NULL").withColumnRenamed("ledger_name", "account_name"),
-        ACCOUNT_KEY,
-        above="min_by(parent_account, row_id)",
-    )
     paths = stage(
-        parents.selectExpr(
+        _parents(accounts).selectExpr(
             *ACCOUNT_KEY,
             "array(account_name) AS name_path",
             "above",
@@ -62,19 +67,44 @@ def account_paths(accounts: DataFrame) -> DataFrame:
     )
 
 
-def tree_balances(paths: DataFrame, balances: DataFrame) -> DataFrame:
-    """Each account's own closing balance, and the size and balance of its whole subtree."""
-    own = balances.selectExpr("company_id", "ledger AS account_name", "closing_balance")
-    shares = paths.join(own, list(ACCOUNT_KEY), "left").selectExpr(
-        "company_id",
-        "account_name AS member",
-        "closing_balance",
-        "explode(coalesce(name_path, array(account_name))) AS ancestor",
+def _hand_up(trees: DataFrame) -> DataFrame:
+    """Add what each account has gathered to the account ``above`` it, and look twice as far."""
+    uppers = trees.selectExpr("company_id", "account_name AS above", "above AS beyond")
+    kept = lookup(trees, uppers, ["company_id", "above"])
+    handed = trees.where("above IS NOT NULL").selectExpr(
+        "company_id", "above AS account_name", "accounts", "balance"
     )
     return aggregate(
-        shares.withColumnRenamed("ancestor", "account_name"),
+        union_all([kept, handed]),
         ACCOUNT_KEY,
-        own_balance=money.total("closing_balance", where="member = account_name"),
-        subtree_accounts="count(*)",
-        subtree_balance=money.total("closing_balance"),
+        above="max(beyond)",
+        own_balance="max(own_balance)",
+        accounts="sum(accounts)",
+        balance="sum(balance)",
+    ).where("own_balance IS NOT NULL")
+
+
+def tree_balances(accounts: DataFrame, balances: DataFrame) -> DataFrame:
+    """Each account's own closing balance, and the size and balance of its whole subtree.
+
+    An account on or below a loop has only itself. No account is ever paired with all its ancestors.
+    """
+    own = balances.selectExpr("company_id", "ledger AS account_name", "closing_balance")
+    closing = money.as_total("closing_balance")
+    trees = stage(
+        extend(
+            _parents(accounts).join(own, list(ACCOUNT_KEY), "left"),
+            own_balance=closing,
+            accounts="1L",
+            balance=closing,
+        )
+    )
+    climbing_before = None
+    while (climbing := trees.where("above IS NOT NULL").count()) not in (0, climbing_before):
+        trees, climbing_before = stage(_hand_up(trees)), climbing
+    return trees.selectExpr(
+        *ACCOUNT_KEY,
+        "own_balance",
+        "IF(above IS NULL, accounts, 1) AS subtree_accounts",
+        f"{money.as_total('IF(above IS NULL, balance, own_balance)')} AS subtree_balance",
     )

@@ -4,6 +4,8 @@ A *version* is an invoice as one later export states it. In the books, a voucher
 export has a null ``exported_at``, which counts as older than any version.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerlift.entities import INVOICES
@@ -13,7 +15,7 @@ from ledgerlift.operators.checks import NUMBER_KEY
 from ledgerlift.operators.cleaning import cleaned
 from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.operators.masters import LEDGER_KEY
-from ledgerlift.operators.skew import lookup, running_totals
+from ledgerlift.operators.skew import BLOCK, lookup, position_block, running_totals
 from ledgerlift.operators.vouchers import VOUCHER_KEY
 from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.storage import stage
@@ -45,6 +47,13 @@ def version_legs(lines: DataFrame) -> DataFrame:
     return vouchers.post(SALES, lines, version=VERSION)
 
 
+def legs_of(chosen: DataFrame, legs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``legs`` that belong to the ``chosen`` vouchers, a long voucher's block by block."""
+    blocks = chosen.selectExpr(*key, f"explode(sequence(0, {position_block('legs')})) AS {BLOCK}")
+    blocked = extend(legs, **{BLOCK: position_block("leg_no")})
+    return lookup(blocked, blocks, [*key, BLOCK], how="left_semi")
+
+
 def add_new(offered: DataFrame, booked: DataFrame) -> DataFrame:
     """The earliest version of each invoice that the books lack is ``added``; others ``skipped``."""
     earliest = aggregate(offered, GUID_KEY, winner="min(exported_at)")
@@ -126,20 +135,17 @@ def admit(validated: DataFrame, booked: DataFrame) -> DataFrame:
 def export_changes(originals: DataFrame, feed: DataFrame) -> DataFrame:
     """Compare each version in ``feed`` with the invoice's state before it, header and legs."""
     concerned = lookup(originals, feed.select(*INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi")
-    lines = stage(union_all([as_original(concerned), feed]))
-    header = "struct(voucher_number, voucher_date, party_name, amount) AS header"
-    states = stage(
-        running_totals(
-            versions(lines).selectExpr(*VERSION_KEY, "document_id", "legs", header),
-            GUID_KEY,
-            order=VERSION,
-            state_no="1L",
-        )
-    )
+    lines = union_all([as_original(concerned), feed])
+    legs = stage(vouchers.post(SALES, lines, {"invoice_id": "invoice_id"}, VERSION))
+
+    # A sale has exactly one party leg, which holds all that counts of its header.
+    header = "struct(voucher_number, voucher_date, ledger, -amount AS amount) AS header"
+    headers = legs.where("role = 'party'").selectExpr(*VERSION_KEY, "invoice_id", header)
+    states = stage(running_totals(headers, GUID_KEY, order=VERSION, state_no="1L"))
 
     # Each leg stands for its own state and, once more, as the past of the next one.
     state_key = [*GUID_KEY, "state_no"]
-    legs = lookup(version_legs(lines), states.select(*VERSION_KEY, "state_no"), VERSION_KEY)
+    legs = lookup(legs, states.select(*VERSION_KEY, "state_no"), VERSION_KEY)
     leg = ("leg_no", "ledger", "amount")
     both_states = legs.selectExpr(
         *GUID_KEY, *leg, "explode(array(state_no, state_no + 1)) AS compared"
@@ -155,7 +161,7 @@ def export_changes(originals: DataFrame, feed: DataFrame) -> DataFrame:
     )
     return compared.selectExpr(
         "company_id",
-        "document_id AS invoice_id",
+        "invoice_id",
         "exported_at",
         """CASE WHEN earlier IS NULL THEN 'new'
                 WHEN header <> earlier OR legs_differ THEN 'changed'

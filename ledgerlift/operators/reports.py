@@ -124,7 +124,7 @@ def opening_journal(balances: DataFrame, cutoff: dt.date) -> DataFrame:
     return legs.selectExpr("company_id", "role", "ledger", next_day, "amount")
 
 
-def voucher_sample(headers: DataFrame, size: int, seed: int) -> DataFrame:
+def voucher_sample(headers: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
     """``size`` vouchers per company and type, drawn by a hash that anyone can recompute.
 
     The limit on the rank is applied within each task before the shuffle, so a large company sends

@@ -18,7 +18,7 @@ from ledgerlift.functions.sql import literal, mapped, named, stacked
 from ledgerlift.operators import backup_files
 from ledgerlift.operators.frames import count_by
 from ledgerlift.plans.clean_layer import build_clean_layer
-from ledgerlift.plans.import_folder import RunOptions
+from ledgerlift.plans.import_folder import DEFAULT_OPTIONS, RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
 from ledgerlift.plans.summary_import import SUMMARY_SETS, generate_summary, summary_figures
 from ledgerlift.sinks.tables import read_table, write_table
@@ -99,7 +99,7 @@ def summary_input(spark: SparkSession, output: str) -> Tables:
 
 
 def migrate_itemized(
-    backups: Backups, output: str, options: RunOptions = RunOptions()
+    backups: Backups, output: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Run all stages of the itemized migration; return each company's eight sets with a status."""
     spark = backups.listing.sparkSession
@@ -122,7 +122,9 @@ def migrate_itemized(
     )
 
 
-def migrate_summary(backups: Backups, output: str, options: RunOptions = RunOptions()) -> DataFrame:
+def migrate_summary(
+    backups: Backups, output: str, options: RunOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Run both stages of the summary migration; return each company's ten sets with a status.
 
     A set that is not ``written`` has the status of its own file, or ``empty``.

@@ -12,7 +12,6 @@ from ledgerlift.operators import imports, masters, vouchers
 from ledgerlift.operators.frames import aggregate, count_by, extend, union_all
 from ledgerlift.operators.imports import VERSION_KEY
 from ledgerlift.operators.masters import MasterMode
-from ledgerlift.operators.skew import lookup
 from ledgerlift.operators.vouchers import VOUCHER_KEY
 from ledgerlift.sinks.books import LEDGERS, LEGS, VOUCHERS, Books, BookTable, Change
 from ledgerlift.storage import stage
@@ -78,9 +77,7 @@ def import_versions(books: Books, lines: DataFrame, mode: VoucherMode) -> DataFr
     offered = stage(VOUCHERS.conform(imports.versions(lines)))
     decided = stage(mode(offered, books.read(VOUCHERS)))
     accepted = decided.where("outcome IN ('added', 'replaced')")
-    legs = lookup(
-        imports.version_legs(lines), accepted.select(*VERSION_KEY), VERSION_KEY, how="left_semi"
-    )
+    legs = imports.legs_of(accepted, imports.version_legs(lines), VERSION_KEY)
     counts = count_by(decided, "outcome")
     replaced = decided.where("outcome = 'replaced'") if "replaced" in counts else None
     if counts.keys() & {"added", "replaced"}:
@@ -138,7 +135,7 @@ def guarded_import(
         books.commit(
             [
                 Change(VOUCHERS, new),
-                Change(LEGS, lookup(legs, new.select(*VOUCHER_KEY), VOUCHER_KEY, how="left_semi")),
+                Change(LEGS, imports.legs_of(new, legs, VOUCHER_KEY)),
                 Change(REFUSED, outcomes.where("outcome <> 'imported'"), rewrite=True),
                 Change(IMPORT_COUNTS, counts, rewrite=True),
             ]

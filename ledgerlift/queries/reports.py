@@ -49,8 +49,8 @@ def account_tree_balances(
     spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
     """Closing balances rolled up the source's account tree."""
-    paths = account_hierarchy(spark, data_dir)
-    return hierarchy.tree_balances(paths, trial_balance(spark, data_dir, cutoff))
+    accounts = read_clean(spark, data_dir)(ACCOUNTS)
+    return hierarchy.tree_balances(accounts, trial_balance(spark, data_dir, cutoff))
 
 
 def outstanding_bills(spark: SparkSession, data_dir: str) -> DataFrame:

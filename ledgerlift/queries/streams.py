@@ -1,49 +1,55 @@
 """Queries that backfill a streaming job from landed tables and return the table that it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.entities import INVOICES, RECEIPTS
 from ledgerlift.queries.book_imports import SALES_VOUCHER_COLUMNS
 from ledgerlift.sinks.books import VOUCHERS, Books
-from ledgerlift.sources.tables import read_backup_files, read_feed, read_raw
+from ledgerlift.sources.tables import BACKUP_LISTING_SCHEMA, BACKUPS, FEED, FEED_SCHEMA, table_path
 from ledgerlift.storage import new_folder
 from ledgerlift.streaming import backups, invoices, receipts
 from ledgerlift.streaming.runner import backfill
 
 
+def _caught_up(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], schemas: dict[str, str]
+) -> Books:
+    """New books, after ``job`` has read the tables named in ``schemas`` as streams."""
+    streams = [backfill(spark, table_path(data_dir, table), schemas[table]) for table in schemas]
+    books = Books(spark, new_folder(spark, "books"))
+    job(*streams, books).awaitTermination()
+    return books
+
+
 def stream_import_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import arriving invoice exports as sales vouchers, never twice."""
-    books = Books(spark, new_folder(spark, "books"))
-    invoices.import_new_invoices(backfill(read_feed(spark, data_dir)), books).awaitTermination()
+    books = _caught_up(spark, data_dir, invoices.import_new_invoices, {FEED: FEED_SCHEMA})
     return books.read(VOUCHERS).selectExpr(*SALES_VOUCHER_COLUMNS)
 
 
 def stream_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep ledger balances current while edited invoices arrive."""
-    books = Books(spark, new_folder(spark, "books"))
-    invoices.keep_ledger_balances(backfill(read_feed(spark, data_dir)), books).awaitTermination()
+    books = _caught_up(spark, data_dir, invoices.keep_ledger_balances, {FEED: FEED_SCHEMA})
     return books.read(invoices.BALANCES)
 
 
 def stream_receipt_day_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a daily book of receipts per bank and cash ledger while payments arrive."""
-    books = Books(spark, new_folder(spark, "books"))
-    receipts.keep_day_book(backfill(read_raw(spark, data_dir)(RECEIPTS)), books).awaitTermination()
-    return books.read(receipts.DAY_BOOK)
+    schemas = {RECEIPTS.name: RECEIPTS.landed_schema}
+    return _caught_up(spark, data_dir, receipts.keep_day_book, schemas).read(receipts.DAY_BOOK)
 
 
 def stream_bill_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving receipts to arriving invoices, whichever comes first."""
-    raw = read_raw(spark, data_dir)
-    books = Books(spark, new_folder(spark, "books"))
-    query = receipts.keep_settlement(backfill(raw(INVOICES)), backfill(raw(RECEIPTS)), books)
-    query.awaitTermination()
-    return books.read(receipts.SETTLEMENT)
+    schemas = {entity.name: entity.landed_schema for entity in (INVOICES, RECEIPTS)}
+    return _caught_up(spark, data_dir, receipts.keep_settlement, schemas).read(receipts.SETTLEMENT)
 
 
 def stream_backup_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch backup files arrive, and tell when each company's backup is complete."""
-    books = Books(spark, new_folder(spark, "books"))
-    listing = read_backup_files(spark, data_dir).drop("file_text")
-    backups.keep_backup_status(backfill(listing), books).awaitTermination()
+    schemas = {BACKUPS: BACKUP_LISTING_SCHEMA}
+    books = _caught_up(spark, data_dir, backups.keep_backup_status, schemas)
     return books.read(backups.BACKUP_STATUS)

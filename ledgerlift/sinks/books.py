@@ -9,14 +9,13 @@ that was read earlier keeps its content. One writer at a time is assumed.
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift import storage
 from ledgerlift.concurrency import side_by_side
 from ledgerlift.operators.frames import aggregate, empty, union_all
 from ledgerlift.operators.skew import lookup
+from ledgerlift.storage import Marker, Versions
 
 
 @dataclass(frozen=True)
@@ -58,18 +57,11 @@ class Books:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._latest: dict[str, Any] = {"number": 0, "labels": {}, "tables": {}}
+        self._versions = Versions(spark, folder)
 
-    def _marker(self, number: int) -> str:
-        return f"{self.folder}/_commits/{number:08d}.json"
-
-    def _state(self) -> dict[str, Any]:
-        number = self._latest["number"]
-        while storage.exists(self.spark, self._marker(number + 1)):
-            number += 1
-        if number != self._latest["number"]:
-            self._latest = storage.read_marker(self.spark, self._marker(number))
-        return self._latest
+    def _state(self) -> Marker:
+        number, marker = self._versions.latest()
+        return {"number": number, "labels": {}, "tables": {}, **marker}
 
     def has(self, label: str, step: int = 0) -> bool:
         """Whether the work named ``label`` has been committed, up to and including ``step``."""
@@ -157,8 +149,7 @@ class Books:
             stamped.sortWithinPartitions("company_id").write.parquet(f"{self.folder}/{part}")
 
         side_by_side(self.spark, write, writes)
-        marker = {"number": number, "labels": labels, "tables": tables}
-        storage.write_marker(self.spark, self._marker(number), marker)
+        self._versions.publish(number, {"labels": labels, "tables": tables})
 
     def copy_from(self, source: "Books") -> None:
         """Make these books a complete, independent copy of ``source``, in one commit.

@@ -3,19 +3,21 @@
 Companies are hashed into a fixed number of bucket folders and sorted within each file. Reading one
 company thus opens one bucket and skips to its row groups, while millions of companies cause no
 flood of small files. A bucket with a very large company is split over many tasks and files.
+
+Each write is a new version in a folder of its own, which replaces the last once it is complete.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlift import storage
 from ledgerlift.operators.frames import extend
+from ledgerlift.storage import Versions
 
 _BUCKET = "company_bucket"
-_LAYOUT = "_layout.json"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -57,31 +59,39 @@ def write_table(
         buckets = max(spark.sparkContext.defaultParallelism // (8 if partition_by else 2), 1)
     folders = [*partition_by, _BUCKET]
     bucketed = extend(rows, **{_BUCKET: _bucket_of("company_id", buckets)})
+    versions = Versions(spark, path)
+    number = versions.latest()[0] + 1
+    layout = {
+        "folder": f"{number:08d}-{uuid.uuid4().hex}",
+        "format": file_format,
+        "buckets": buckets,
+        "schema": bucketed.schema.jsonValue(),
+    }
     written = Observation()
     (
         bucketed.hint("rebalance", *folders)
         .sortWithinPartitions(*folders, "company_id", *order)
         .observe(written, F.expr("count(*) AS rows"))
-        .write.option("partitionOverwriteMode", "static")
-        .save(path, file_format, "overwrite", folders, **_FORMAT_OPTIONS[file_format])
+        .write.options(**_FORMAT_OPTIONS[file_format])
+        .save(f"{path}/{layout['folder']}", file_format, partitionBy=folders)
     )
-    layout = {"format": file_format, "buckets": buckets, "schema": bucketed.schema.jsonValue()}
-    storage.write_marker(spark, f"{path}/{_LAYOUT}", layout)
+    versions.publish(number, layout)
     return written.get["rows"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``write_table`` has finished a table at ``path``."""
-    return storage.exists(spark, f"{path}/{_LAYOUT}")
+    return Versions(spark, path).latest()[0] > 0
 
 
 def read_table(spark: SparkSession, path: str, company_id: int | None = None) -> DataFrame:
-    """Read back what ``write_table`` wrote: everything, or the rows of one company."""
-    layout = storage.read_marker(spark, f"{path}/{_LAYOUT}")
-    if layout is None:
+    """Read back what ``write_table`` last wrote: everything, or the rows of one company."""
+    _, layout = Versions(spark, path).latest()
+    if not layout:
         raise FileNotFoundError(f"no finished table at {path}")
     schema = StructType.fromJson(layout["schema"])
-    rows = spark.read.load(path, layout["format"], schema, **_FORMAT_OPTIONS[layout["format"]])
+    reader = spark.read.options(**_FORMAT_OPTIONS[layout["format"]])
+    rows = reader.load(f"{path}/{layout['folder']}", layout["format"], schema)
     if company_id is not None:
         bucket = _bucket_of(f"{company_id:d}", layout["buckets"])
         rows = rows.where(f"{_BUCKET} = {bucket} AND company_id = {company_id:d}")

@@ -15,8 +15,9 @@ from ledgerlift.functions.sql import literal
 from ledgerlift.operators.frames import aggregate, extend
 from ledgerlift.operators.skew import lookup, running_totals
 
-CHUNK_CHARACTERS = 1 << 20
-CHUNK_LINES = 4096
+# Small enough that a reader's batch of some thousand chunks fits in memory.
+CHUNK_CHARACTERS = 1 << 16
+CHUNK_LINES = 256
 
 
 @dataclass(frozen=True)

@@ -13,12 +13,20 @@ from ledgerlift.rules import DEFAULT_RULES, Rules
 
 log = logging.getLogger(__name__)
 
+FEED = "invoice_feed"
 FEED_SCHEMA = f"{INVOICES.landed_schema}, exported_at timestamp_ntz"
+
+BACKUPS = "export_files"
 BACKUP_LISTING_SCHEMA = (
     "file_id bigint, company_id bigint, member_path string, received_at timestamp_ntz"
 )
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where the landed table of that name lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> Tables:
     """The raw tables in ``data_dir``. A missing table is empty and a missing column is blank."""
     if not storage.exists(spark, data_dir):
@@ -26,7 +34,7 @@ def read_raw(spark: SparkSession, data_dir: str) -> Tables:
 
     @cache
     def table(entity: Entity) -> DataFrame:
-        path = f"{data_dir}/{entity.name}.parquet"
+        path = table_path(data_dir, entity.name)
         if storage.exists(spark, path):
             return spark.read.schema(entity.landed_schema).parquet(path)
         log.warning("%s is missing and counts as empty", path)
@@ -47,10 +55,10 @@ def read_clean(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice lines of later exports, each with the time of its export."""
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/invoice_feed.parquet")
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, FEED))
 
 
 def read_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of unpacked backups, one row each, with the whole file in ``file_text``."""
     schema = f"{BACKUP_LISTING_SCHEMA}, file_text string"
-    return spark.read.schema(schema).parquet(f"{data_dir}/export_files.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, BACKUPS))

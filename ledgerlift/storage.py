@@ -1,4 +1,8 @@
-"""Shared storage: marker files, and working tables that survive the loss of an executor."""
+"""Shared storage: marker files, and working tables that survive the loss of an executor.
+
+Output is never overwritten. A job writes into a folder of its own and then publishes a marker that
+points there, so a failed rerun leaves the last good output in force.
+"""
 
 import json
 import tempfile
@@ -11,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Marker = dict[str, Any]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,11 +35,9 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """The content of a small JSON file, or None if there is no such file."""
+def read_marker(spark: SparkSession, path: str) -> Marker:
+    """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -41,7 +45,7 @@ def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+def write_marker(spark: SparkSession, path: str, content: Marker) -> None:
     """Create a small JSON file that readers see whole or not at all.
 
     Raises:
@@ -58,35 +62,72 @@ def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> Non
         raise FileExistsError(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master == "local" or context.master.startswith("local["):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+class Versions:
+    """The numbered markers of a folder, of which the highest says what the folder now holds."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._latest: tuple[int, Marker] = (0, {})
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_folder(spark)}/ledgerlift-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/_versions/{number:08d}.json"
+
+    def latest(self) -> tuple[int, Marker]:
+        """The latest version's number and marker; 0 and an empty marker before the first."""
+        number, marker = self._latest
+        known, stride = number, 1
+        while stride:
+            if exists(self._spark, self._path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > known:
+            marker = read_marker(self._spark, self._path(number))
+            self._latest = number, marker
+        return number, marker
+
+    def publish(self, number: int, marker: Marker) -> None:
+        """Make version ``number`` the latest; fails if another writer has published it first."""
+        write_marker(self._spark, self._path(number), marker)
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A ``new_folder`` that goes with the ``with`` block, for jobs that never end."""
-    path = new_folder(spark, purpose)
+def own_folder(spark: SparkSession, path: str, keep: bool) -> Iterator[str]:
+    """Make a folder that must not exist yet, for the work of a ``with`` block.
+
+    It is removed again if the block fails, and also if it succeeds unless ``keep`` is set.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
     try:
         yield path
+    except Exception:
+        keep = False
+        raise
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+        if not keep:
+            file_system.delete(location, True)
+
+
+def working_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"{shared or tempfile.gettempdir()}/ledgerlift-{purpose}-{uuid.uuid4().hex}"
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty folder at a ``working_path`` that lasts until the application ends."""
+    path = working_path(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:

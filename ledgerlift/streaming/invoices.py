@@ -24,8 +24,14 @@ from ledgerlift.voucher_types import SALES
 
 _FEED_COLUMNS = {**INVOICES.landed_columns, "exported_at": "timestamp_ntz"}
 
-EARLIEST_LINES = BookTable("earliest_invoice_lines", _FEED_COLUMNS, INVOICE_KEY)
-LATEST_LINES = BookTable("latest_invoice_lines", _FEED_COLUMNS, INVOICE_KEY)
+# The columns that a sales voucher and its legs are made from. Only these are kept.
+_POSTED = """row_id company_id invoice_id exported_at invoice_number invoice_date customer_name
+    notes round_off total item_name account item_total cgst_rate sgst_rate igst_rate
+    cgst sgst igst""".split()
+_LINE_COLUMNS = {name: _FEED_COLUMNS[name] for name in _POSTED}
+
+EARLIEST_LINES = BookTable("earliest_invoice_lines", _LINE_COLUMNS, INVOICE_KEY)
+LATEST_LINES = BookTable("latest_invoice_lines", _LINE_COLUMNS, INVOICE_KEY)
 LINES_WITHOUT_ID = BookTable("invoice_lines_without_id", _FEED_COLUMNS, ("company_id", "row_id"))
 BALANCES = BookTable(
     "ledger_balances",
@@ -43,7 +49,7 @@ BALANCES = BookTable(
 
 def _counting_lines(known: DataFrame, arrived: DataFrame, winner: str) -> DataFrame:
     """The lines of each invoice's version whose export time is the ``min`` or the ``max``."""
-    lines = union_all([known, arrived])
+    lines = union_all([known, arrived.selectExpr(*_POSTED)])
     winners = aggregate(lines, INVOICE_KEY, exported_at=f"{winner}(exported_at)")
     winning = lookup(lines, winners, [*INVOICE_KEY, "exported_at"], how="left_semi")
     return winning.distinct()

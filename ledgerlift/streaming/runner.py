@@ -46,13 +46,18 @@ def arriving_files(
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
-def backfill(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A table that has already landed, as a stream of about so many ``batches``."""
-    spark = table.sparkSession
-    inbox = f"{storage.new_folder(spark, 'backfill')}/inbox"
-    files_per_batch = max(table.rdd.getNumPartitions() // batches, 1)
-    table.repartition(batches * files_per_batch).write.parquet(inbox)
-    return arriving_files(spark, inbox, table.schema.toDDL(), files_per_batch)
+def backfill(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A Parquet table that has already landed, as a stream of at least so many ``batches``.
+
+    The table is streamed where it lies, unless it has too few files to be split that way.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    files = len(table.inputFiles())
+    if files < batches:
+        path = f"{storage.new_folder(spark, 'backfill')}/inbox"
+        files = max(table.rdd.getNumPartitions() // batches, 1) * batches
+        table.repartition(files).write.parquet(path)
+    return arriving_files(spark, path, schema, files // batches)
 
 
 def keep_current(
@@ -69,14 +74,15 @@ def keep_current(
 
     Without an ``interval``, such as ``"5 minutes"``, the query ends when it has caught up.
     """
+    spark = books.spark
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        with storage.scratch_folder(books.spark, "batch") as folder:
+        with storage.own_folder(spark, storage.working_path(spark, "batch"), keep=False) as folder:
             # Always written, since a stateful stream saves its state only if the batch is consumed.
             rows.write.parquet(f"{folder}/arrived")
             if books.has(name, batch_id):
                 return
-            arrived = books.spark.read.schema(rows.schema).parquet(f"{folder}/arrived")
+            arrived = spark.read.schema(rows.schema).parquet(f"{folder}/arrived")
             books.commit(absorb(Batch(arrived, books, folder)), name, batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             books.copy_from(books)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from ledgerlift.operators.clusters import connected_components
-from ledgerlift.queries.reports import account_hierarchy
+from ledgerlift.queries.reports import account_hierarchy, account_tree_balances
 from ledgerlift.queries.suggestions import duplicate_party_clusters
 from tests.compare import bag, stated
 from tests.exports import write_export
@@ -23,11 +23,15 @@ def test_deep_chains_long_loops_and_their_tails(spark, tmp_path):
         *chain("self", 2, "self0"),
         ("rooted3", "loop1"),
     ]
-    accounts = [{"account_name": name, "parent_account": parent} for name, parent in links]
+    accounts = [
+        {"account_name": name, "parent_account": parent, "opening_balance": str(balance)}
+        for balance, (name, parent) in enumerate(links, start=-100)
+    ]
     export = write_export(tmp_path, account_chart=accounts)
     paths = bag(account_hierarchy(spark, export))
     assert paths == bag(stated("account_hierarchy", export))
     assert Counter(path[2] for path in paths) == {"rooted": 70, "dangling": 129, "cycle": 1022}
+    assert bag(account_tree_balances(spark, export)) == bag(stated("account_tree_balances", export))
 
 
 def test_components_agree_with_union_find(spark):

@@ -9,6 +9,9 @@ from ledgerlift import storage
 from ledgerlift.entities import BILLS, CLEAN_LAYER, INVOICES, JOURNALS
 from ledgerlift.plans import clean_layer
 from ledgerlift.plans.posting_tables import read_posting_table, write_posting_tables
+from ledgerlift.plans.report_pack import read_report, write_reports
+from ledgerlift.queries.reports import CUTOFF, REPORT_DATE
+from ledgerlift.sinks.tables import read_table, write_table
 from ledgerlift.sources.tables import read_clean, read_raw
 from tests.compare import bag, stated
 from tests.exports import write_export, write_rows
@@ -53,6 +56,17 @@ def test_posting_tables_can_be_read_by_company_and_month(spark, unruly_dir, tmp_
     assert bag(some) == bag(every.where("company_id = 1 AND voucher_date = '2024-12-31'")) != {}
 
 
+def test_reports_from_the_written_tables_equal_their_statements(spark, unruly_dir, tmp_path):
+    output = str(tmp_path)
+    clean_layer.build_clean_layer(spark, read_raw(spark, unruly_dir), output)
+    write_posting_tables(spark, clean_layer.read_clean_layer(spark, output), output)
+    sizes = write_reports(spark, output, CUTOFF, REPORT_DATE)
+    for name, size in sizes.items():
+        expected = stated(name, unruly_dir)
+        assert bag(read_report(spark, output, name)) == bag(expected), name
+        assert size == expected.num_rows
+
+
 def test_quarantine_keeps_the_raw_cells(spark, tmp_path):
     export = write_export(tmp_path, journal_lines=[{"debit": " -5 ", "notes": " as is "}])
     rejects = clean_layer.write_quarantine(spark, read_raw(spark, export), str(tmp_path)).collect()
@@ -65,15 +79,31 @@ def test_working_tables_go_to_the_checkpoint_folder(spark):
     shared = spark.conf.get(storage.CHECKPOINT_SETTING)
     staged = storage.stage(spark.range(3))
     assert all(Path(urlparse(file).path).is_relative_to(shared) for file in staged.inputFiles())
-    with storage.scratch_folder(spark, "test") as folder:
+    with storage.own_folder(spark, storage.working_path(spark, "test"), keep=False) as folder:
         assert storage.stage(spark.range(3), folder).count() == 3
     assert not Path(folder).exists()
     assert staged.count() == 3
 
 
+def test_a_folder_that_was_there_before_is_never_taken_over(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("kept")
+    with pytest.raises(FileExistsError), storage.own_folder(spark, str(tmp_path), keep=False):
+        pass
+    write_table(spark.range(1).toDF("company_id"), str(tmp_path))
+    assert (tmp_path / "kept.txt").read_text() == "kept"
+
+
+def test_a_failed_rewrite_leaves_the_last_table_in_force(spark, tmp_path):
+    rows = spark.range(2).toDF("company_id")
+    failing = rows.selectExpr("*", "int(raise_error('made-up failure')) AS value")
+    write_table(rows, str(tmp_path))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(failing, str(tmp_path))
+    assert bag(read_table(spark, str(tmp_path))) == bag(rows)
+
+
 def test_a_marker_is_written_only_once(spark, tmp_path):
     path = str(tmp_path / "marker.json")
-    assert storage.read_marker(spark, path) is None
     storage.write_marker(spark, path, {"writer": "first"})
     with pytest.raises(FileExistsError):
         storage.write_marker(spark, path, {"writer": "second"})
