@@ -60,10 +60,10 @@ def arrival_status(listing: DataFrame) -> DataFrame:
 
 
 def read_fields(picked: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The records of the picked files, staged; record 0 holds a file's headers."""
+    """The records of the picked files, staged by file name; record 0 holds a file's headers."""
     present = picked.where("present").select(*FILE_KEY, "file_id")
     wanted = lookup(chunks, present, ["company_id", "file_id"], how="inner")
-    return stage(split_records(wanted, FILE_KEY))
+    return stage(split_records(wanted, FILE_KEY), partition_by="file_name")
 
 
 def _headers(fields: DataFrame) -> DataFrame:

@@ -138,9 +138,11 @@ def _ledger_columns(names: LedgerNames) -> dict[Entity, dict[str, str]]:
 
 def cleaned(raw: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The entity's clean table: masters in their fixed layout, transactions with their ledgers."""
-    ledgers = _ledger_columns(rules.ledgers).get(entity, {})
-    layout = _master_layouts(rules).get(entity) or ("*", *named(ledgers))
-    return typed(raw, entity, rules).selectExpr(*layout)
+    rows = typed(raw, entity, rules)
+    if layout := _master_layouts(rules).get(entity):
+        foreign = [name for name in raw.columns if name not in entity.landed_columns]
+        return rows.selectExpr(*layout, *foreign)
+    return rows.selectExpr("*", *named(_ledger_columns(rules.ledgers).get(entity, {})))
 
 
 def typed_tables(raw: Tables, rules: Rules = DEFAULT_RULES) -> Tables:

@@ -27,7 +27,7 @@ from ledgerlift.operators import vouchers
 from ledgerlift.operators.cleaning import read_cell
 from ledgerlift.operators.frames import aggregate, extend, findings, union_all, union_of
 from ledgerlift.rules import DEFAULT_RULES, Rules
-from ledgerlift.voucher_types import ITEMIZED
+from ledgerlift.voucher_types import ITEMIZED, VoucherType
 
 # The masters that the vouchers of each table refer to.
 PREREQUISITES = {
@@ -42,37 +42,46 @@ PREREQUISITES = {
 _VOUCHER_TYPES = {kind.entity: kind for kind in ITEMIZED}
 
 
-def rejected_rows_of(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The rows of a clean table that the itemized migration skips or cannot post in full."""
-    faults = {"blank_name" if entity in MASTERS else "blank_key": f"{entity.identity} IS NULL"}
-    if entity is JOURNALS:
-        faults["negative_side"] = "debit < 0 OR credit < 0"
-    found = [findings(rows, "fault", faults)]
-    if entity in _VOUCHER_TYPES:
-        undated = vouchers.headers(_VOUCHER_TYPES[entity], rows).where("voucher_date IS NULL")
-        found.append(extend(undated, row_id="header_row", fault="'no_date'"))
-    return union_all(
-        rejects.selectExpr(
-            f"{literal(entity.name)} AS source_table",
-            "row_id",
-            "fault AS reason",
-            "company_id",
-            "fault IN ('blank_name', 'blank_key') AS skipped",
-        )
-        for rejects in found
-    )
+def with_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` with a copy of their values, by column name, in the map ``cells``."""
+    names = [name for name in rows.columns if name not in ("company_id", "row_id")]
+    pairs = ", ".join(f"'{name}', CAST({name} AS string)" for name in names)
+    return extend(rows, cells=f"map({pairs})")
 
 
-def quarantine(clean: Tables, source: Tables) -> DataFrame:
-    """The rejected rows of all tables, each with its ``cells`` as they stand in ``source``."""
+def _undated_headers(kind: VoucherType, rows: DataFrame) -> DataFrame:
+    undated = vouchers.lines_of(kind, rows).where(f"{kind.entity.date_column} IS NULL")
+    if kind.per_row:
+        return undated
+    first_rows = vouchers.headers(kind, rows).selectExpr("company_id", "header_row AS row_id")
+    return undated.join(first_rows, ["company_id", "row_id"], "left_semi")
+
+
+def rejected_rows(clean: Tables) -> DataFrame:
+    """The rows that the itemized migration skips or cannot post in full, and why.
+
+    The tables carry the ``cells`` of ``with_cells``. Only those of suspect rows are ever shuffled.
+    """
 
     def of_table(entity: Entity) -> DataFrame:
-        key = ["company_id", "row_id"]
-        names = [name for name in source(entity).columns if name not in key]
-        pairs = ", ".join(f"'{name}', CAST({name} AS string)" for name in names)
-        rejects = rejected_rows_of(clean(entity), entity)
-        values = source(entity).selectExpr(*key, f"map({pairs}) AS cells")
-        return rejects.join(values, key).selectExpr(*rejects.columns, "cells")
+        rows = clean(entity)
+        faults = {"blank_name" if entity in MASTERS else "blank_key": f"{entity.identity} IS NULL"}
+        if entity is JOURNALS:
+            faults["negative_side"] = "debit < 0 OR credit < 0"
+        found = [findings(rows.where(" OR ".join(faults.values())), "fault", faults)]
+        if entity in _VOUCHER_TYPES:
+            found.append(extend(_undated_headers(_VOUCHER_TYPES[entity], rows), fault="'no_date'"))
+        return union_all(
+            rejects.selectExpr(
+                f"{literal(entity.name)} AS source_table",
+                "row_id",
+                "fault AS reason",
+                "company_id",
+                "fault IN ('blank_name', 'blank_key') AS skipped",
+                "cells",
+            )
+            for rejects in found
+        )
 
     return union_of(of_table, CLEAN_LAYER)
 

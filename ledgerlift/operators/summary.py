@@ -153,18 +153,17 @@ def post(typed: Tables, kinds: Iterable[VoucherType]) -> DataFrame:
     )
 
 
-def created_ledgers(kind: VoucherType, typed: Tables) -> DataFrame:
+def created_ledgers(kind: VoucherType, heads: DataFrame, rows: DataFrame) -> DataFrame:
     """The ledgers that the files of one voucher type create for themselves.
 
-    ``first_row`` is the first row that uses each.
+    ``heads`` are the ``named_vouchers`` of ``rows``. ``first_row`` is the first to use a ledger.
     """
     if kind.line_legs:
-        lines = vouchers.lines_of(kind, typed(kind.entity))
+        lines = vouchers.lines_of(kind, rows)
         uses = lines.selectExpr("company_id", "account AS ledger", "row_id AS used_at")
         group = literal(SUSPENSE)
     else:
-        legs = vouchers.expand_legs(kind, named_vouchers(kind, typed))
-        uses = extend(legs, used_at="header_row")
+        uses = extend(vouchers.expand_legs(kind, heads), used_at="header_row")
         contra_group = mapped("ledger", CONTRA_GROUPS, SUSPENSE)
         party_group = literal(DEBTORS if has_customer(kind) else CREDITORS)
         group = f"IF(bool_or(role = 'contra'), {contra_group}, {party_group})"
@@ -184,7 +183,9 @@ def ledger_registry(typed: Tables) -> DataFrame:
         ledgers.selectExpr("company_id", "ledger_name AS ledger", "true AS provided")
         for ledgers in (account_ledgers(typed(ACCOUNTS)), party_ledgers(typed))
     ).distinct()
-    created = union_of(lambda kind: created_ledgers(kind, typed), SUMMARY)
+    created = union_of(
+        lambda kind: created_ledgers(kind, named_vouchers(kind, typed), typed(kind.entity)), SUMMARY
+    )
     return created.join(masters, list(LEDGER_KEY), "left").selectExpr(
         "company_id",
         "voucher_type",

@@ -40,6 +40,7 @@ def import_masters(books: Books, offers: DataFrame, mode: MasterMode, label: str
     ``label`` names this import. Retrying it changes nothing, so no balance is combined twice.
     """
     if books.has(label):
+        log.info("%s: imported before, nothing to do", label)
         return {}
     existing = extend(books.read(LEDGERS, keys=offers), load_order="0")
     merged = masters.merge_masters(union_all([existing, offers]), mode)

@@ -73,6 +73,7 @@ def write_quarantine(
 ) -> DataFrame:
     """Keep the rows that the itemized migration rejects, with their raw cells, and return them."""
     path = f"{output}/quarantine/rejected_rows"
-    rejects = quality.quarantine(clean_tables(raw, rules), raw)
+    clean = clean_tables(lambda entity: quality.with_cells(raw(entity)), rules)
+    rejects = quality.rejected_rows(clean)
     log.info("%d rejections", write_table(rejects, path, order=["source_table", "row_id"]))
     return read_table(spark, path)

@@ -63,9 +63,13 @@ class Books:
         number, marker = self._versions.latest()
         return {"number": number, "labels": {}, "tables": {}, **marker}
 
-    def has(self, label: str, step: int = 0) -> bool:
-        """Whether the work named ``label`` has been committed, up to and including ``step``."""
-        return self._state()["labels"].get(label, -1) >= step
+    def steps(self, label: str) -> int:
+        """How many steps of the work named ``label`` have been committed."""
+        return self._state()["labels"].get(label, 0)
+
+    def has(self, label: str) -> bool:
+        """Whether anything has been committed under ``label``."""
+        return self.steps(label) > 0
 
     def tables(self) -> list[BookTable]:
         """The tables that have been written to."""
@@ -119,8 +123,8 @@ class Books:
         labels = self._state()["labels"]
         if label is None:
             self._publish(changes, labels)
-        elif not self.has(label, step):
-            self._publish(changes, {**labels, label: step})
+        elif step >= self.steps(label):
+            self._publish(changes, {**labels, label: step + 1})
 
     def _publish(self, changes: Iterable[Change], labels: dict[str, int]) -> None:
         state = self._state()

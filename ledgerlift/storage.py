@@ -130,7 +130,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage durably, computes the rows once however often they are used, and gives
@@ -138,5 +138,5 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or new_folder(spark, 'stage')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -77,10 +77,16 @@ def keep_current(
     spark = books.spark
 
     def apply(rows: DataFrame, batch_id: int) -> None:
+        committed = books.steps(name)
+        if committed not in (batch_id, batch_id + 1):
+            raise RuntimeError(
+                f"{name} is at batch {batch_id}, but the books hold {committed} of its batches; "
+                "they were copied or restored without the stream's progress"
+            )
         with storage.own_folder(spark, storage.working_path(spark, "batch"), keep=False) as folder:
             # Always written, since a stateful stream saves its state only if the batch is consumed.
             rows.write.parquet(f"{folder}/arrived")
-            if books.has(name, batch_id):
+            if committed > batch_id:
                 return
             arrived = spark.read.schema(rows.schema).parquet(f"{folder}/arrived")
             books.commit(absorb(Batch(arrived, books, folder)), name, batch_id)

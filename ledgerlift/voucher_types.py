@@ -253,7 +253,7 @@ def _summary(
 
     The party leg settles the bill named in column ``bill``, or without one raises its own.
     """
-    shared = ("voucher_number", "voucher_date", "party_name", "narration", "amount")
+    shared = ("voucher_number", "voucher_date", "party_name", "amount")
     header = {field: itemized.header[field] for field in shared}
     bill_type, bill_name = ("Agst Ref", bill) if bill else ("New Ref", header["voucher_number"])
     bill_amount = f"-{header['amount']}" if party_debited else header["amount"]

@@ -9,7 +9,7 @@ from ledgerlift.sinks.books import LEGS, VOUCHERS, Books
 from ledgerlift.sources.tables import BACKUP_LISTING_SCHEMA, FEED_SCHEMA, read_feed
 from ledgerlift.streaming import backups, invoices, receipts, runner
 from tests.compare import bag, stated
-from tests.exports import write_export
+from tests.exports import write_export, write_rows
 
 SCHEMAS = {
     "invoice_feed": FEED_SCHEMA,
@@ -83,3 +83,32 @@ def test_last_rows_first_with_stops_around_a_commit(spark, unruly_dir, tmp_path,
         assert bag(books.read(invoices.LINES_WITHOUT_ID)) == bag(strays)
         promised = books.read(VOUCHERS).select("company_id", "guid", "legs")
         assert bag(books.read(LEGS).groupBy("company_id", "guid").count()) == bag(promised)
+
+
+def test_a_stream_refuses_books_that_were_set_back_under_it(spark, tmp_path):
+    books, backup = (Books(spark, str(tmp_path / name)) for name in ("books", "backup"))
+
+    def deliver_and_run(file_id):
+        file = {"file_id": file_id, "member_path": "Item.csv"}
+        write_rows(tmp_path / "inbox" / f"{file_id}.parquet", "export_files", [file])
+        stream = runner.arriving_files(spark, str(tmp_path / "inbox"), BACKUP_LISTING_SCHEMA)
+        backups.keep_backup_status(stream, books).awaitTermination()
+
+    deliver_and_run(1)
+    backup.copy_from(books)
+    deliver_and_run(2)
+    books.copy_from(backup)
+    with pytest.raises(StreamingQueryException, match="restored without the stream's progress"):
+        deliver_and_run(3)
+
+
+def test_a_table_of_many_files_is_backfilled_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "FEW_COMPANIES", 1)
+    for file_id in range(6):
+        file = {"file_id": file_id, "company_id": file_id % 2, "member_path": "Item.csv"}
+        write_rows(tmp_path / "table" / f"{file_id}.parquet", "export_files", [file])
+    books = Books(spark, str(tmp_path / "books"))
+    stream = runner.backfill(spark, str(tmp_path / "table"), BACKUP_LISTING_SCHEMA)
+    backups.keep_backup_status(stream, books).awaitTermination()
+    assert books.steps("backups") == 3
+    assert bag(books.read(backups.BACKUP_STATUS).select("files_seen")) == {(3,): 2}
