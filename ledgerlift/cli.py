@@ -231,6 +231,13 @@ COMMANDS: dict[Command, Sequence[str]] = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line."""
     parser = argparse.ArgumentParser(prog="ledgerlift", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting that overrides this library's own",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in COMMANDS.items():
         name = command.__name__.replace("_", "-")
@@ -246,7 +253,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerlift").setLevel(logging.INFO)
-    result = given.command(SparkSession.getActiveSession() or build_session(), given)
+    overrides = dict(setting.split("=", 1) for setting in given.conf)
+    result = given.command(SparkSession.getActiveSession() or build_session(overrides), given)
     if result is None:
         return
     if given.save:

@@ -33,7 +33,7 @@ BACKUP_STATUS = BookTable(
 
 
 def _absorb_files(batch: Batch) -> list[Change]:
-    """A new file may move a backup's root, so its company is judged again on all its files."""
+    """A new file may move a backup's root, so its company is assessed again on all its files."""
     listing = union_all([batch.known(FILES_SEEN, batch.rows), batch.rows])
     return [
         Change(FILES_SEEN, batch.rows),
