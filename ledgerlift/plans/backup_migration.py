@@ -18,9 +18,14 @@ from ledgerlift.functions.sql import literal, mapped, named, stacked
 from ledgerlift.operators import backup_files
 from ledgerlift.operators.frames import count_by
 from ledgerlift.plans.clean_layer import build_clean_layer
-from ledgerlift.plans.import_folder import DEFAULT_OPTIONS, RunOptions
+from ledgerlift.plans.import_folder import DEFAULT_OPTIONS, ImportFolder, Profile, RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
-from ledgerlift.plans.summary_import import SUMMARY_SETS, generate_summary, summary_figures
+from ledgerlift.plans.summary_import import (
+    SUMMARY_PROFILE,
+    SUMMARY_SETS,
+    generate_summary,
+    summary_figures,
+)
 from ledgerlift.sinks.tables import read_table, write_table
 from ledgerlift.sources.backups import Backups
 from ledgerlift.storage import stage
@@ -98,13 +103,19 @@ def summary_input(spark: SparkSession, output: str) -> Tables:
     return _read_ingested(spark, output, SUMMARY_STAND_INS)
 
 
+def _is_restart(spark: SparkSession, output: str, profile: Profile, options: RunOptions) -> bool:
+    """Whether files were begun from the earlier stages, which a resumed run must then reuse."""
+    return options.resume and ImportFolder(spark, output, profile).has_begun()
+
+
 def migrate_itemized(
     backups: Backups, output: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Run all stages of the itemized migration; return each company's eight sets with a status."""
     spark = backups.listing.sparkSession
-    ingest_backups(backups, output)
-    build_clean_layer(spark, itemized_input(spark, output), output, options.rules)
+    if not _is_restart(spark, output, ITEMIZED_PROFILE, options):
+        ingest_backups(backups, output)
+        build_clean_layer(spark, itemized_input(spark, output), output, options.rules)
     figures = itemized_figures(generate_itemized(spark, output, options))
 
     sets = [
@@ -130,7 +141,8 @@ def migrate_summary(
     A set that is not ``written`` has the status of its own file, or ``empty``.
     """
     spark = backups.listing.sparkSession
-    ingest_backups(backups, output)
+    if not _is_restart(spark, output, SUMMARY_PROFILE, options):
+        ingest_backups(backups, output)
     folder = generate_summary(spark, summary_input(spark, output), output, options)
 
     by_file = {entity.file_name: file_set for entity, file_set in SUMMARY_SETS.items()}

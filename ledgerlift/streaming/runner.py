@@ -42,8 +42,11 @@ def arriving_files(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in ``inbox``, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    # By default Spark ignores a file whose timestamp is a week older than the newest one's.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)
 
 
 def backfill(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:

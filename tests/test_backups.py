@@ -10,11 +10,12 @@ import pytest
 from ledgerlift.entities import ENTITIES
 from ledgerlift.operators import backup_files
 from ledgerlift.plans import backup_migration
+from ledgerlift.plans.import_folder import RunOptions
 from ledgerlift.queries import backups as queries
 from ledgerlift.sinks.tables import read_table
 from ledgerlift.sources import backups
 from tests import by_hand
-from tests.compare import bag, stated
+from tests.compare import bag, snapshot, stated
 from tests.exports import write_export
 
 
@@ -141,3 +142,9 @@ def test_absent_columns_have_stand_ins_but_blank_cells_do_not(spark, tmp_path):
     assert [(row.row_id, row.other_cells) for row in raw] == [(2, []), (1, [("Branch", "North")])]
     (malformed,) = read_table(spark, f"{output}/quarantine/malformed_records").collect()
     assert (malformed.company_id, malformed.record_no, malformed.fields[-1]) == (1, 1, "surplus")
+
+    finished = snapshot(output)
+    for migrate in (backup_migration.migrate_itemized, backup_migration.migrate_summary):
+        sets = migrate(source, str(output), RunOptions(resume=True))
+        assert sets.where("status = 'written'").count() == 2
+    assert snapshot(output) == finished

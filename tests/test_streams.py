@@ -1,5 +1,8 @@
 """Streams reach the batch result in any order of arrival, and across stops at the worst moments."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -102,6 +105,18 @@ def test_a_stream_refuses_books_that_were_set_back_under_it(spark, tmp_path):
         deliver_and_run(3)
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    books = Books(spark, str(tmp_path / "books"))
+    for file_id, days_old in enumerate([0, 90]):
+        path = tmp_path / "inbox" / f"{file_id}.parquet"
+        write_rows(path, "export_files", [{"file_id": file_id, "member_path": "Item.csv"}])
+        written_at = time.time() - days_old * 86_400
+        os.utime(path, (written_at, written_at))
+        stream = runner.arriving_files(spark, str(path.parent), BACKUP_LISTING_SCHEMA)
+        backups.keep_backup_status(stream, books).awaitTermination()
+    assert books.read(backups.BACKUP_STATUS).first().files_seen == 2
+
+
 def test_a_table_of_many_files_is_backfilled_in_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "FEW_COMPANIES", 1)
     for file_id in range(6):
