@@ -8,7 +8,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,22 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> Marker:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -53,11 +69,7 @@ def write_marker(spark: SparkSession, path: str, content: Marker) -> None:
     """
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), json.dumps(content, indent=1).encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -130,6 +142,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A folder at a ``working_path`` for tables that are needed only within a ``with`` block."""
+    return own_folder(spark, working_path(spark, purpose), keep=False)
+
+
 def stage(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
