@@ -52,6 +52,7 @@ class Settings:
         shard_tokens: about how many tokens one task trains on.
         phases: training is one pass over all tokens in this many parts. The shards of a part
             start from the same weights, and the mean of their results starts the next.
+        rate: the size of the first steps; it falls to 0 over each shard.
     """
 
     context: int = 2
@@ -61,6 +62,7 @@ class Settings:
     longest_common_word: int = 64
     shard_tokens: int = 2_000_000
     phases: int = 2
+    rate: float = 0.01
 
 
 def _tokens(values: pa.Array) -> Words:
@@ -155,12 +157,12 @@ def _unpacked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
-def _train_phase(shards: DataFrame, model: LogBilinear) -> LogBilinear:
+def _train_phase(shards: DataFrame, model: LogBilinear, rate: float) -> LogBilinear:
     """The mean, by tokens, of what each shard of rows makes of ``model``."""
 
     def train(shard: pa.Table) -> pa.Table:
         units, offsets = _unpacked(shard.sort_by("lot")["units"].combine_chunks())
-        flat = model.trained(units, offsets, seed=shard["shard"][0].as_py()).flat()
+        flat = model.trained(units, offsets, rate, seed=shard["shard"][0].as_py()).flat()
         tokens = np.full(len(flat), float(len(units)))
         return pa.table({"index": np.arange(len(flat)), "sum": flat * tokens, "tokens": tokens})
 
@@ -202,7 +204,7 @@ def score_documents(
     shards = settings.phases * (lexicon.tokens // (settings.phases * settings.shard_tokens) + 1)
     dealt = encoded.where("NOT held_out").selectExpr("lot", "units", f"pmod(lot, {shards}) AS shard")
     for phase in range(settings.phases):
-        model = _train_phase(dealt.where(f"shard % {settings.phases} = {phase}"), model)
+        model = _train_phase(dealt.where(f"shard % {settings.phases} = {phase}"), model, settings.rate)
 
     def predict(batch: pa.RecordBatch) -> dict:
         units, offsets = _unpacked(batch["units"])

@@ -83,10 +83,10 @@ class LogBilinear:
         self,
         units: np.ndarray,
         offsets: np.ndarray,
+        rate: float,
         seed: int,
         decoys: int = 16,
         batch: int = 4096,
-        rate: float = 0.01,
     ) -> "LogBilinear":
         """A copy after one pass, in random order, over the texts between ``offsets``."""
         model = LogBilinear(self.noise, {name: w.copy() for name, w in self.weights.items()})

@@ -114,8 +114,8 @@ def _spanning_links(buckets: pa.ListArray, max_distance: int) -> dict[str, np.nd
     return {"node": distinct[linked], "low": distinct[root[linked]]}
 
 
-def _roots(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Add ``root``, the lowest fingerprint of its component, to one row per fingerprint."""
+def with_roots(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Add ``root``, the lowest fingerprint of its component, to rows with distinct ``bits``."""
     if max_distance < 0 or bucket_size < 2**max_distance:
         raise ValueError("bucket_size must be at least 2 ** max_distance, which is not negative")
     links = map_slices(
@@ -147,7 +147,7 @@ def near_duplicate_groups(
     copies = rows.groupBy("bits").agg(
         F.min("doc_id").alias("first"), F.collect_set("salt").alias("salts")
     )
-    rooted = stage(_roots(stage(copies), max_distance, bucket_size))
+    rooted = stage(with_roots(stage(copies), max_distance, bucket_size))
     names = stage(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
     named = rooted.join(names, "root").select(
         "bits", "component_id", F.explode("salts").alias("salt")
@@ -173,6 +173,6 @@ def drop_near_duplicates(
     ).alias("key")
     rows = docs.select(key, _fingerprint(docs.sparkSession, shingle))
     copies = stage(rows.groupBy("bits").agg(F.min("key").alias("key")))
-    keepers = _roots(copies, max_distance, bucket_size).groupBy("root").agg(F.min("key").alias("key"))
+    keepers = with_roots(copies, max_distance, bucket_size).groupBy("root").agg(F.min("key").alias("key"))
     keyed = docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["key"])
     return keyed.join(keepers.hint("merge"), "key", "left_semi").select("doc.*")

@@ -176,13 +176,9 @@ class Tagger:
     def _decode(self, texts: Sequence[str]) -> list[list[Finding]]:
         symbols, starts = _lined_up(texts, gap=MARGIN, multiple=STRIDE)
         scores = np.concatenate(list(self._scores(symbols)), axis=2)
-        transition = self.weights["transition"]
-        lead = (scores[:, 1:].max(axis=1, initial=-1e4) - scores[:, 0]).T.ravel()
-        places = _undecided(np.where(symbols == _VOID, -1e4, lead), transition)
-        places = places[symbols[places] != _VOID]
-        fresh = np.diff(places, prepend=-2) > 1
-        tags = _best_paths(scores[places % STRIDE, :, places // STRIDE], fresh, transition)
+        places, tags = best_tags(scores, symbols != _VOID, self.weights["transition"])
 
+        fresh = np.diff(places, prepend=-2) > 1
         kind = (tags + 1) // 2
         firsts = np.flatnonzero(fresh | (tags % 2 == 1) | (np.diff(kind, prepend=0) != 0))
         found: list[list[Finding]] = [[] for _ in texts]
@@ -227,6 +223,18 @@ def _crf_gradients(
     return loss / windows, d_scores, (expected - taken) / windows
 
 
+def best_tags(
+    scores: np.ndarray, is_text: np.ndarray, transition: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The one best path through consecutive windows, as places and their tags; 0 everywhere else."""
+    lead = (scores[:, 1:].max(axis=1, initial=-1e4) - scores[:, 0]).T.ravel()
+    places = _undecided(np.where(is_text, lead, -1e4), transition)
+    places = places[is_text[places]]
+    window, position = np.divmod(places, len(scores))
+    fresh = np.diff(places, prepend=-2) > 1
+    return places, _best_paths(scores[position, :, window], fresh, transition)
+
+
 def _undecided(lead: np.ndarray, transition: np.ndarray) -> np.ndarray:
     """The positions at which the best path may be in a span. It is outside at all others.
 
