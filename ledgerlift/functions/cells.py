@@ -110,3 +110,8 @@ def state_code(place: str) -> str:
 def ascii_lower(value: str) -> str:
     """Lower-case the ASCII letters and leave every other character alone."""
     return f"translate({value}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def folded(name: str) -> str:
+    """A name as it is compared when ASCII case and runs of spaces do not matter."""
+    return f"regexp_replace({ascii_lower(name)}, '  +', ' ')"

@@ -1,6 +1,7 @@
 """The ledger groups of the target books and the account types that belong in them."""
 
 PRIMARY = "Primary"
+DUTIES = "Duties & Taxes"
 SUSPENSE = "Suspense A/c"
 DEBTORS = "Sundry Debtors"
 CREDITORS = "Sundry Creditors"

@@ -10,7 +10,7 @@ from ledgerlift.functions.sql import literal, stacked
 from ledgerlift.operators.frames import aggregate, union_all
 from ledgerlift.operators.masters import contacts
 from ledgerlift.operators.skew import lookup
-from ledgerlift.storage import stage
+from ledgerlift.storage import Passes
 
 _MOBILE_DIGITS = "regexp_replace(mobile, '[^0-9]', '')"
 
@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         vertices = aggregate(ends, [*scope, "vertex"], points="bool_or(points)", links="count(*)")
         return vertices.where("points AND links > 1").isEmpty()
 
-    edges = stage(edges.distinct())
+    passes = Passes(edges.sparkSession)
+    edges = passes.stage(edges.distinct())
     while not only_stars(edges):
         beyond = lowest(edges).withColumnRenamed("node", "low")
         jumped = lookup(edges, beyond, [*scope, "low"]).selectExpr(
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         hubs = lowest(jumped)
         rehung = lookup(jumped, hubs, node).selectExpr(*scope, "low AS node", "lowest")
         links = union_all([rehung.where("node <> lowest"), hubs])
-        edges = stage(links.withColumnRenamed("lowest", "low").distinct())
+        edges = passes.stage(links.withColumnRenamed("lowest", "low").distinct())
     return edges
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerlift.functions import money
 from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.operators.skew import lookup
-from ledgerlift.storage import stage
+from ledgerlift.storage import Passes, stage
 
 ACCOUNT_KEY = ("company_id", "account_name")
 
@@ -91,7 +91,8 @@ def tree_balances(accounts: DataFrame, balances: DataFrame) -> DataFrame:
     """
     own = balances.selectExpr("company_id", "ledger AS account_name", "closing_balance")
     closing = money.as_total("closing_balance")
-    trees = stage(
+    passes = Passes(accounts.sparkSession)
+    trees = passes.stage(
         extend(
             _parents(accounts).join(own, list(ACCOUNT_KEY), "left"),
             own_balance=closing,
@@ -101,7 +102,7 @@ def tree_balances(accounts: DataFrame, balances: DataFrame) -> DataFrame:
     )
     climbing_before = None
     while (climbing := trees.where("above IS NOT NULL").count()) not in (0, climbing_before):
-        trees, climbing_before = stage(_hand_up(trees)), climbing
+        trees, climbing_before = passes.stage(_hand_up(trees)), climbing
     return trees.selectExpr(
         *ACCOUNT_KEY,
         "own_balance",

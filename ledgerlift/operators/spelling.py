@@ -13,7 +13,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from ledgerlift.functions.cells import ascii_lower
+from ledgerlift.functions.cells import folded
 from ledgerlift.functions.sql import stacked
 from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.operators.masters import LEDGER_KEY
@@ -111,7 +111,7 @@ def suggest_names(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
     spellings = stage(
         extend(
             aggregate(mentions, LEDGER_KEY, is_master="bool_or(is_master)"),
-            name=f"regexp_replace({ascii_lower('ledger')}, '  +', ' ')",
+            name=folded("ledger"),
         )
     )
     masters = aggregate(

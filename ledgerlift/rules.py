@@ -27,6 +27,17 @@ class LedgerNames:
     input_sgst: str = "Input SGST"
     input_igst: str = "Input IGST"
 
+    def tax_types(self) -> dict[str, str]:
+        """Each tax ledger with the account type that its master must have."""
+        return {
+            self.output_cgst: "CGST",
+            self.output_sgst: "SGST",
+            self.output_igst: "IGST",
+            self.input_cgst: "CGST",
+            self.input_sgst: "SGST",
+            self.input_igst: "IGST",
+        }
+
 
 @dataclass(frozen=True)
 class Rules:

@@ -32,7 +32,7 @@ def build_session(extra_settings: Mapping[str, str] | None = None) -> SparkSessi
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     changed = [name for name, value in values.items() if value != before[name]]
     try:
         for name in changed:
@@ -40,4 +40,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name in changed:
-            spark.conf.set(name, before[name])
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

@@ -29,10 +29,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly within a folder that is known to hold few."""
+    file_system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its public name, which must be free, in one rename."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -157,3 +165,20 @@ def stage(rows: DataFrame, folder: str | None = None, partition_by: str | None =
     path = f"{folder or new_folder(spark, 'stage')}/{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Passes:
+    """The working tables of a loop in which each pass reads only the one before it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "passes")
+        self._count = 0
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``stage`` the rows, and free the table of the previous pass."""
+        staged = stage(rows, f"{self._folder}/{self._count + 1}")
+        file_system, previous = _locate(self._spark, f"{self._folder}/{self._count}")
+        file_system.delete(previous, True)
+        self._count += 1
+        return staged

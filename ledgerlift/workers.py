@@ -1,16 +1,23 @@
-"""Make this package importable in the Python workers, wherever the application was started."""
+"""Run this package's Python in tasks, wherever the application was started."""
 
 import io
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, starmap
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerlift import storage
 
+_ROWS_PER_BATCH = 1024
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _lock = Lock()
 
@@ -32,3 +39,16 @@ def ship_package(spark: SparkSession) -> None:
         storage.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(storage.qualified(spark, path))
         _supplied.add(spark.sparkContext)
+
+
+def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows of ``schema`` that ``expand`` yields for each row's values, streamed in batches."""
+    ship_package(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        for made in batched(chain.from_iterable(starmap(expand, given)), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*made)), schema=layout)
+
+    return rows.mapInArrow(run, schema)

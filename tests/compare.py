@@ -30,3 +30,21 @@ def bag(result: DataFrame | pa.Table) -> Counter:
 def snapshot(folder: Path) -> dict[Path, int]:
     """Every file under ``folder`` with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def as_lines(table: str) -> list[tuple[str, ...]]:
+    """The lines of a table that is written with ``|`` between its cells, the header first."""
+    return [tuple(map(str.strip, line.split("|"))) for line in table.splitlines() if line]
+
+
+def spelt(result: DataFrame | pa.Table) -> Counter:
+    """The rows of a result as ``as_lines`` gives them: every value as text, and null as none."""
+    rows = bag(result).elements()
+    return Counter(tuple("" if value is None else str(value) for value in row) for row in rows)
+
+
+def assert_rows(result: DataFrame, table: str) -> None:
+    """The columns of ``result`` that the written ``table`` names hold exactly its rows."""
+    columns, *rows = as_lines(table)
+    found = spelt(result.select(*columns))
+    assert found == Counter(rows), found

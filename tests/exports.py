@@ -10,11 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerlift.entities import BACKUP_FILES, CSV_HEADERS, ENTITIES, INVOICES, Entity, Kind
+from tests.compare import as_lines
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us")}
 _LAYOUTS = {
     **{entity.name: entity.landed_columns for entity in ENTITIES},
     "invoice_feed": {**INVOICES.landed_columns, "exported_at": "timestamp"},
+    "companies": {"company_id": "bigint", "company_name": "string"},
     "export_files": {
         "file_id": "bigint",
         "company_id": "bigint",
@@ -25,6 +27,15 @@ _LAYOUTS = {
 }
 
 
+def rows_of(table: str, **common: object) -> list[dict]:
+    """The rows of a table that is written with ``|`` between its cells, with ``common`` cells."""
+    names, *lines = as_lines(table)
+    return [
+        common | {n: int(cell) if n.endswith("_id") else cell for n, cell in zip(names, line) if cell}
+        for line in lines
+    ]
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows of ``table``. Unless they say otherwise, they are company 1's, in this order."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in _LAYOUTS[table].items()})
@@ -150,6 +161,11 @@ def write_unruly_export(folder: Path, seed: int) -> str:
         for row in tables[INVOICES.name]
         if row["company_id"] == 2
     ]
+    names = [" ASH  & elm", "a", "x", "X ", None, ""]
     return write_export(
-        folder, **tables, invoice_feed=feed + unchanged + feed[:40], export_files=_backup_files(rng)
+        folder,
+        **tables,
+        invoice_feed=feed + unchanged + feed[:40],
+        export_files=_backup_files(rng),
+        companies=[{"company_id": n, "company_name": name} for n, name in enumerate(names)],
     )
