@@ -1,4 +1,4 @@
-"""Queries that backfill a streaming job from landed tables and return the table that it keeps."""
+"""Queries that replay landed tables through a streaming job and return the table that it keeps."""
 
 from collections.abc import Callable
 
@@ -11,14 +11,19 @@ from ledgerlift.sinks.books import VOUCHERS, Books
 from ledgerlift.sources.tables import BACKUP_LISTING_SCHEMA, BACKUPS, FEED, FEED_SCHEMA, table_path
 from ledgerlift.storage import new_folder
 from ledgerlift.streaming import backups, invoices, receipts
-from ledgerlift.streaming.runner import backfill
+from ledgerlift.streaming.runner import replay
+
+BATCHES = 3
 
 
 def _caught_up(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], schemas: dict[str, str]
 ) -> Books:
     """New books, after ``job`` has read the tables named in ``schemas`` as streams."""
-    streams = [backfill(spark, table_path(data_dir, table), schemas[table]) for table in schemas]
+    streams = [
+        replay(spark, table_path(data_dir, table), schema, BATCHES)
+        for table, schema in schemas.items()
+    ]
     books = Books(spark, new_folder(spark, "books"))
     job(*streams, books).awaitTermination()
     return books

@@ -4,18 +4,24 @@ A commit writes its new rows, and the keys whose earlier rows it withdraws, into
 It then publishes one small marker, and only what the latest marker lists is ever read. A stop
 halfway therefore changes nothing, a commit costs in proportion to what it changes, and a DataFrame
 that was read earlier keeps its content. One writer at a time is assumed.
+
+Rows lie in company buckets, whose number is fixed by the first commit. The marker lists the buckets
+of each folder, so work on some companies neither reads nor rewrites the buckets of the others.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.concurrency import side_by_side
-from ledgerlift.operators.frames import aggregate, empty, union_all
+from ledgerlift.operators.frames import aggregate, empty, extend, union_all
 from ledgerlift.operators.skew import lookup
-from ledgerlift.storage import Marker, Versions
+from ledgerlift.sinks.buckets import BUCKET, bucket_of, configured_buckets
+from ledgerlift.storage import Marker, Versions, names_in
 
 
 @dataclass(frozen=True)
@@ -42,13 +48,23 @@ class Change:
     """New ``rows`` for a table.
 
     They are added to what it holds, less the rows that have a key in ``replacing``. With
-    ``rewrite`` they are all that it holds from now on.
+    ``rewrite`` they are all that it holds from now on, or all that its ``buckets`` hold.
     """
 
     table: BookTable
     rows: DataFrame
     replacing: DataFrame | None = None
     rewrite: bool = False
+    buckets: Collection[int] | None = None
+
+    def surviving(self, parts: dict[str, list[int]]) -> dict[str, list[int]]:
+        """Those of a table's folders, each with its buckets, that still count after the change."""
+        if not self.rewrite:
+            return dict(parts)
+        if self.buckets is None:
+            return {}
+        left = {part: sorted(set(held) - set(self.buckets)) for part, held in parts.items()}
+        return {part: held for part, held in left.items() if held}
 
 
 class Books:
@@ -61,7 +77,13 @@ class Books:
 
     def _state(self) -> Marker:
         number, marker = self._versions.latest()
-        return {"number": number, "labels": {}, "tables": {}, **marker}
+        empty_books = {"labels": {}, "tables": {}, "buckets": configured_buckets(self.spark)}
+        return {"number": number, **empty_books, **marker}
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets in which the companies of ``rows`` lie."""
+        bucket = bucket_of("company_id", self._state()["buckets"])
+        return {row[0] for row in rows.selectExpr(bucket).distinct().collect()}
 
     def steps(self, label: str) -> int:
         """How many steps of the work named ``label`` have been committed."""
@@ -82,31 +104,36 @@ class Books:
         self,
         table: BookTable,
         keys: DataFrame | None = None,
-        companies: Collection[int] | None = None,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
         """The table's present rows.
 
         Args:
             table: the table; it is empty until something is committed to it.
             keys: read only the rows whose key occurs here.
-            companies: read only the rows of these companies. Files are sorted by company, so the
-                scan skips the others' pages.
+            buckets: read only these company buckets.
         """
         entry = self._state()["tables"].get(table.name)
         if entry is None:
             return empty(self.spark, table.schema(table.columns))
 
-        def scan(names: Iterable[str], parts: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{table.schema(names)}, _commit int")
-            found = reader.parquet(*(f"{self.folder}/{part}" for part in parts))
-            if companies is None:
-                return found
-            return found.where(f"company_id IN ({', '.join(map(str, companies)) or 'NULL'})")
-
-        rows = scan(table.columns, entry["rows"])
-        if keys is None and not entry["withdrawn"]:
+        def folders(kind: str) -> list[str]:
+            return [
+                f"{self.folder}/{part}/{BUCKET}={bucket}"
+                for part, held in entry[kind].items()
+                for bucket in held
+                if buckets is None or bucket in buckets
+            ]
+
+        def scan(names: Iterable[str], paths: list[str]) -> DataFrame:
+            schema = f"{table.schema(names)}, _commit int"
+            reader = self.spark.read.schema(schema)
+            return reader.parquet(*paths) if paths else empty(self.spark, schema)
+
+        rows = scan(table.columns, folders("rows"))
+        if keys is None and not folders("withdrawn"):
             return rows.drop("_commit")
-        withdrawn = scan(table.key, entry["withdrawn"])
+        withdrawn = scan(table.key, folders("withdrawn"))
         if keys is None:
             last = aggregate(withdrawn, table.key, _withdrawn_by="max(_commit)")
             rows = lookup(rows, last, table.key)
@@ -131,29 +158,42 @@ class Books:
         number = state["number"] + 1
         attempt = f"{number:08d}-{uuid.uuid4().hex}"
         tables = dict(state["tables"])
-        writes = {}
+        writes = []
         for change in changes:
             table = change.table
-            before = {} if change.rewrite else tables.get(table.name, {})
-            rows, withdrawn = list(before.get("rows", ())), list(before.get("withdrawn", ()))
-            if change.replacing is not None and rows:
-                withdrawn.append(f"{table.name}/{attempt}/withdrawn")
-                writes[withdrawn[-1]] = table.conform(change.replacing, table.key).distinct()
-            rows.append(f"{table.name}/{attempt}/rows")
-            writes[rows[-1]] = table.conform(change.rows)
-            tables[table.name] = {
-                "columns": table.columns,
-                "key": table.key,
-                "rows": rows,
-                "withdrawn": withdrawn,
-            }
-
-        def write(part: str) -> None:
-            stamped = writes[part].selectExpr("*", f"{number} AS _commit")
-            stamped.sortWithinPartitions("company_id").write.parquet(f"{self.folder}/{part}")
+            before = tables.get(table.name, {})
+            entry = {kind: change.surviving(before.get(kind, {})) for kind in ("rows", "withdrawn")}
+            tables[table.name] = {"columns": table.columns, "key": table.key, **entry}
+            writes.append((table.name, "rows", table.conform(change.rows)))
+            if change.replacing is not None and entry["rows"]:
+                keys = table.conform(change.replacing, table.key).distinct()
+                writes.append((table.name, "withdrawn", keys))
+
+        def write(what: tuple[str, str, DataFrame]) -> None:
+            name, kind, rows = what
+            part = f"{name}/{attempt}/{kind}"
+            bucket = bucket_of("company_id", state["buckets"])
+            stamped = extend(rows, _commit=str(number), **{BUCKET: bucket})
+            ordered = stamped.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "company_id")
+            ordered.write.parquet(f"{self.folder}/{part}", partitionBy=BUCKET)
+            written = (each.split("=") for each in names_in(self.spark, f"{self.folder}/{part}"))
+            if held := sorted(int(each[1]) for each in written if each[0] == BUCKET):
+                tables[name][kind][part] = held
 
         side_by_side(self.spark, write, writes)
-        self._versions.publish(number, {"labels": labels, "tables": tables})
+        marker = {"labels": labels, "tables": tables, "buckets": state["buckets"]}
+        self._versions.publish(number, marker)
+
+    def compact(self, folders: int) -> None:
+        """Rewrite the buckets, and only those, that are spread over so many ``folders`` or more."""
+        changes = []
+        for table, entry in zip(self.tables(), self._state()["tables"].values()):
+            spread = Counter(chain(*entry["rows"].values(), *entry["withdrawn"].values()))
+            if due := {bucket for bucket, count in spread.items() if count >= folders}:
+                rows = self.read(table, buckets=due)
+                changes.append(Change(table, rows, rewrite=True, buckets=due))
+        if changes:
+            self.commit(changes)
 
     def copy_from(self, source: "Books") -> None:
         """Make these books a complete, independent copy of ``source``, in one commit.
@@ -187,6 +227,8 @@ LEDGERS = BookTable(
     key=("company_id", "ledger"),
 )
 
+BOOKED_KEY = ("company_id", "guid", "voucher_type")
+
 _VOUCHER_IDENTITY = {
     "company_id": "bigint",
     "guid": "string",
@@ -207,7 +249,7 @@ VOUCHERS = BookTable(
         "amount": "decimal(28,2)",
         "legs": "bigint",
     },
-    key=("company_id", "guid"),
+    key=BOOKED_KEY,
 )
 
 LEGS = BookTable(
@@ -221,5 +263,13 @@ LEGS = BookTable(
         "amount": "decimal(18,2)",
         "book_amount": "decimal(18,2)",
     },
-    key=("company_id", "guid"),
+    key=BOOKED_KEY,
+)
+
+BILL_COLUMNS = {"bill_type": "string", "bill_name": "string", "bill_amount": "decimal(18,2)"}
+
+ALLOCATIONS = BookTable(
+    "bill_allocations",
+    {**_VOUCHER_IDENTITY, "party_name": "string", **BILL_COLUMNS},
+    key=BOOKED_KEY,
 )

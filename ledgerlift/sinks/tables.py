@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.operators.frames import extend
+from ledgerlift.sinks.buckets import BUCKET, bucket_of, configured_buckets
 from ledgerlift.storage import Versions
 
-_BUCKET = "company_bucket"
-
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -31,10 +30,6 @@ _FORMAT_OPTIONS = {
 }
 
 
-def _bucket_of(company_id: str, buckets: int) -> str:
-    return f"CAST(pmod(xxhash64(CAST({company_id} AS bigint)), {buckets}) AS int)"
-
-
 def write_table(
     rows: DataFrame,
     path: str,
@@ -51,14 +46,13 @@ def write_table(
         path: the table's folder.
         order: the order of a company's rows within a file.
         partition_by: columns with few values, such as a month, that get folders of their own.
-        buckets: the number of company buckets; by default it follows the size of the cluster.
+        buckets: the number of company buckets; by default that of the session's setting.
         file_format: ``parquet``, or ``csv`` for tools that need text.
     """
     spark = rows.sparkSession
-    if buckets is None:
-        buckets = max(spark.sparkContext.defaultParallelism // (8 if partition_by else 2), 1)
-    folders = [*partition_by, _BUCKET]
-    bucketed = extend(rows, **{_BUCKET: _bucket_of("company_id", buckets)})
+    buckets = buckets or configured_buckets(spark)
+    folders = [*partition_by, BUCKET]
+    bucketed = extend(rows, **{BUCKET: bucket_of("company_id", buckets)})
     versions = Versions(spark, path)
     number = versions.latest()[0] + 1
     layout = {
@@ -93,6 +87,6 @@ def read_table(spark: SparkSession, path: str, company_id: int | None = None) ->
     reader = spark.read.options(**_FORMAT_OPTIONS[layout["format"]])
     rows = reader.load(f"{path}/{layout['folder']}", layout["format"], schema)
     if company_id is not None:
-        bucket = _bucket_of(f"{company_id:d}", layout["buckets"])
-        rows = rows.where(f"{_BUCKET} = {bucket} AND company_id = {company_id:d}")
-    return rows.selectExpr(*(name for name in schema.names if name != _BUCKET))
+        bucket = bucket_of(f"{company_id:d}", layout["buckets"])
+        rows = rows.where(f"{BUCKET} = {bucket} AND company_id = {company_id:d}")
+    return rows.selectExpr(*(name for name in schema.names if name != BUCKET))

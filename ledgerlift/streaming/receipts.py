@@ -58,20 +58,25 @@ SETTLEMENT = BookTable(
 def keep_day_book(
     payments: DataFrame, books: Books, rules: Rules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAY_BOOK`` current. The stream's state holds the totals; changes are written."""
-    receipts = vouchers.headers(RECEIPT, cleaned(payments, RECEIPTS, rules))
-    days = aggregate(
-        extend(receipts, ledger="bank_ledger"),
-        DAY_BOOK.key,
-        vouchers="count(*)",
-        received=money.total("amount"),
-        largest="max(amount)",
+    """Keep ``DAY_BOOK`` current. The table itself is the only state."""
+    receipts = vouchers.headers(RECEIPT, cleaned(payments, RECEIPTS, rules)).selectExpr(
+        "company_id",
+        "voucher_date",
+        "bank_ledger AS ledger",
+        "1L AS vouchers",
+        "amount AS received",
+        "amount AS largest",
     )
+    figures = {
+        "vouchers": "sum(vouchers)",
+        "received": money.total("received"),
+        "largest": "max(largest)",
+    }
 
     def absorb(batch: Batch) -> list[Change]:
-        return [Change(DAY_BOOK, batch.rows, replacing=batch.rows)]
+        return [accumulate(batch, DAY_BOOK, batch.rows, keep="true", **figures)]
 
-    return keep_current(days, books, "day_book", absorb, interval)
+    return keep_current(receipts, books, "day_book", absorb, interval)
 
 
 def _absorb_settlements(batch: Batch) -> list[Change]:

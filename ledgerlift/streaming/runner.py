@@ -12,11 +12,8 @@ from ledgerlift import storage
 from ledgerlift.operators.frames import aggregate, union_all
 from ledgerlift.sinks.books import Books, BookTable, Change
 
-# After this many batches the books are compacted, which bounds the folders that a read visits.
-COMPACT_EVERY = 100
-
-# A batch of up to this many companies names them in its scans of the books.
-FEW_COMPANIES = 500
+# A bucket of a table is compacted once it is spread over this many folders.
+COMPACT_AT = 100
 
 
 class Batch:
@@ -26,12 +23,11 @@ class Batch:
         self.rows = rows
         self._books = books
         self._folder = folder
-        found = rows.select("company_id").distinct().take(FEW_COMPANIES + 1)
-        self._companies = [row.company_id for row in found] if len(found) <= FEW_COMPANIES else None
+        self._buckets = books.buckets_of(rows)
 
     def known(self, table: BookTable, keys: DataFrame) -> DataFrame:
         """What ``table`` held before this batch for ``keys``, all of the batch's companies."""
-        return self._books.read(table, keys, self._companies)
+        return self._books.read(table, keys, self._buckets)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """``storage.stage`` for as long as the batch lasts."""
@@ -49,18 +45,17 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
-def backfill(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """A Parquet table that has already landed, as a stream of at least so many ``batches``.
+def replay(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
+    """A landed Parquet table as a stream of so many ``batches``, in no particular order.
 
-    The table is streamed where it lies, unless it has too few files to be split that way.
+    This deals a copy of the table into files of its own, to rehearse a job. To catch up on a table
+    where it lies, pass its folder to ``arriving_files`` instead.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path = f"{storage.new_folder(spark, 'backfill')}/inbox"
-        files = max(table.rdd.getNumPartitions() // batches, 1) * batches
-        table.repartition(files).write.parquet(path)
-    return arriving_files(spark, path, schema, files // batches)
+    inbox = f"{storage.new_folder(spark, 'replay')}/inbox"
+    files_per_batch = table.rdd.getNumPartitions() // batches + 1
+    table.repartition(files_per_batch * batches).write.parquet(inbox)
+    return arriving_files(spark, inbox, schema, files_per_batch)
 
 
 def keep_current(
@@ -86,15 +81,13 @@ def keep_current(
                 f"{name} is at batch {batch_id}, but the books hold {committed} of its batches; "
                 "they were copied or restored without the stream's progress"
             )
-        with storage.own_folder(spark, storage.working_path(spark, "batch"), keep=False) as folder:
-            # Always written, since a stateful stream saves its state only if the batch is consumed.
+        if committed > batch_id:
+            return
+        with storage.scratch_folder(spark, "batch") as folder:
             rows.write.parquet(f"{folder}/arrived")
-            if committed > batch_id:
-                return
             arrived = spark.read.schema(rows.schema).parquet(f"{folder}/arrived")
             books.commit(absorb(Batch(arrived, books, folder)), name, batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            books.copy_from(books)
+        books.compact(COMPACT_AT)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

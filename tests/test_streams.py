@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerlift.entities import INVOICES, RECEIPTS
 from ledgerlift.sinks.books import LEGS, VOUCHERS, Books
+from ledgerlift.sinks.buckets import BUCKET, DEFAULT_BUCKETS, bucket_of
 from ledgerlift.sources.tables import BACKUP_LISTING_SCHEMA, FEED_SCHEMA, read_feed
 from ledgerlift.streaming import backups, invoices, receipts, runner
 from tests.compare import bag, stated
@@ -49,7 +50,7 @@ class StopsAfterCommit(Books):
 @pytest.mark.parametrize("name", JOBS)
 def test_last_rows_first_with_stops_around_a_commit(spark, unruly_dir, tmp_path, monkeypatch, name):
     start, kept, sources = JOBS[name]
-    monkeypatch.setattr(runner, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(runner, "COMPACT_AT", 3)
 
     def deliver(third):
         for source in sources:
@@ -117,13 +118,45 @@ def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     assert books.read(backups.BACKUP_STATUS).first().files_seen == 2
 
 
-def test_a_table_of_many_files_is_backfilled_in_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "FEW_COMPANIES", 1)
-    for file_id in range(6):
-        file = {"file_id": file_id, "company_id": file_id % 2, "member_path": "Item.csv"}
-        write_rows(tmp_path / "table" / f"{file_id}.parquet", "export_files", [file])
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_in_the_batches_asked_for(spark, tmp_path, files):
+    rows = [{"file_id": n, "company_id": n % 2, "member_path": "Item.csv"} for n in range(60)]
+    for file in range(files):
+        write_rows(tmp_path / "table" / f"{file}.parquet", "export_files", rows[file::files])
     books = Books(spark, str(tmp_path / "books"))
-    stream = runner.backfill(spark, str(tmp_path / "table"), BACKUP_LISTING_SCHEMA)
+    stream = runner.replay(spark, str(tmp_path / "table"), BACKUP_LISTING_SCHEMA, batches=3)
     backups.keep_backup_status(stream, books).awaitTermination()
     assert books.steps("backups") == 3
-    assert bag(books.read(backups.BACKUP_STATUS).select("files_seen")) == {(3,): 2}
+    assert bag(books.read(backups.BACKUP_STATUS).select("files_seen")) == {(30,): 2}
+
+
+def test_a_batch_neither_reads_nor_rewrites_other_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AT", 2)
+    books = Books(spark, str(tmp_path / "books"))
+
+    def deliver(name, companies):
+        rows = [{"company_id": n, "customer_payment_id": 1, "amount": "1"} for n in companies]
+        write_rows(tmp_path / "inbox" / f"{name}.parquet", RECEIPTS.name, rows)
+        stream = runner.arriving_files(spark, str(tmp_path / "inbox"), RECEIPTS.landed_schema)
+        query = receipts.keep_day_book(stream, books)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+
+    def other_files():
+        found = tmp_path.glob(f"books/**/{BUCKET}=[!0]/*.parquet")
+        return {path: path.read_bytes() for path in found}
+
+    deliver("all", range(3000))
+    touched = spark.range(3000).where(f"{bucket_of('id', DEFAULT_BUCKETS)} = 0").collect()
+    others = other_files()
+    # Made unreadable on purpose, for as long as the second batch runs.
+    for path in others:
+        path.write_bytes(b"not to be read")
+    deliver("some", [row.id for row in touched])
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(touched) > 500 and other_files() == others != {}
+    totals = bag(books.read(receipts.DAY_BOOK).select("received"))
+    assert totals == {(2,): len(touched), (1,): 3000 - len(touched)}
+    assert len(books.read(receipts.DAY_BOOK, buckets={0}).inputFiles()) == 1
