@@ -1,6 +1,6 @@
 """What cleaning loses or the migration skips, row by row, and what each company has to load."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -110,6 +110,50 @@ def unreadable_cells(raw: Tables, kinds: Iterable[Kind], rules: Rules = DEFAULT_
     return extend(unread, cell_text=content).where("cell_text IS NOT NULL").drop("cell")
 
 
+def required_cells(
+    raw: Tables, absent: Mapping[Entity, Collection[str]], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per company, table and required column: its blank and its unreadable cells, and a status.
+
+    ``absent`` names the tables to check, each with the required columns that it is stored without.
+    """
+
+    def of_table(entity: Entity) -> DataFrame:
+        counts, entries = {}, []
+        for name in entity.required:
+            kind = entity.columns[name]
+            text = cells.text(cells.without_tokens(name, rules.cells.null_tokens))
+            given = name if kind is Kind.ID else text
+            parsed = kind in (Kind.NUMBER, Kind.QUANTITY, Kind.DATE)
+            read = read_cell(name, kind, rules.cells) if parsed else given
+            counts |= {f"{name}_given": f"count({given})", f"{name}_read": f"count({read})"}
+            lacking = str(name in absent[entity])
+            entries.append((literal(name), f"{name}_given", f"{name}_read", lacking))
+        companies = aggregate(raw(entity), ["company_id"], row_count="count(*)", **counts)
+        return companies.selectExpr(
+            "company_id",
+            f"{literal(entity.name)} AS source_table",
+            "row_count",
+            stacked("column_name, given, usable, absent", entries),
+        )
+
+    return union_of(of_table, absent).selectExpr(
+        "company_id",
+        "source_table",
+        "column_name",
+        "row_count",
+        "row_count - given AS blank_cells",
+        "given - usable AS unreadable_cells",
+        """CASE WHEN absent THEN 'absent' WHEN usable = 0 THEN 'unusable'
+                WHEN usable < row_count THEN 'gaps' ELSE 'ok' END AS status""",
+    )
+
+
+def companies_in(clean: Tables) -> DataFrame:
+    """Each ``company_id`` that occurs in a table of the clean layer."""
+    return union_all(clean(entity).select("company_id") for entity in CLEAN_LAYER).distinct()
+
+
 def control_figures(clean: Tables) -> DataFrame:
     """Per company and clean table: its rows, those without a date, and a control total."""
 

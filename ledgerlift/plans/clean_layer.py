@@ -68,12 +68,32 @@ def read_clean_layer(spark: SparkSession, output: str, company_id: int | None =
     return table
 
 
+def quarantine_path(output: str) -> str:
+    """Where the rejected rows are kept."""
+    return f"{output}/quarantine/rejected_rows"
+
+
 def write_quarantine(
     spark: SparkSession, raw: Tables, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep the rows that the itemized migration rejects, with their raw cells, and return them."""
-    path = f"{output}/quarantine/rejected_rows"
+    path = quarantine_path(output)
     clean = clean_tables(lambda entity: quality.with_cells(raw(entity)), rules)
     rejects = quality.rejected_rows(clean)
     log.info("%d rejections", write_table(rejects, path, order=["source_table", "row_id"]))
     return read_table(spark, path)
+
+
+def clean_and_quarantine(
+    spark: SparkSession,
+    raw: Tables,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "parquet",
+) -> None:
+    """All that an itemized migration takes from the raw tables: the clean layer and the rejects."""
+    steps = (
+        lambda: build_clean_layer(spark, raw, output, rules, file_format),
+        lambda: write_quarantine(spark, raw, output, rules),
+    )
+    side_by_side(spark, lambda step: step(), steps)

@@ -16,6 +16,7 @@ from ledgerlift.entities import (
 )
 from ledgerlift.operators import quality
 from ledgerlift.plans import clean_layer
+from ledgerlift.plans.landed_tables import admit_tables, check_tables
 from ledgerlift.sources.tables import read_clean, read_raw
 from ledgerlift.storage import new_folder
 
@@ -65,10 +66,15 @@ def clean_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean(spark, data_dir)(JOURNALS)
 
 
+def check_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tables have their required columns, and how well each company fills them."""
+    return check_tables(spark, data_dir)
+
+
 def build_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean layer, and give control figures of each written table per company."""
     output = new_folder(spark, "clean")
-    clean_layer.build_clean_layer(spark, read_raw(spark, data_dir), output)
+    clean_layer.build_clean_layer(spark, admit_tables(spark, data_dir, output), output)
     return quality.control_figures(clean_layer.read_clean_layer(spark, output))
 
 

@@ -3,10 +3,12 @@
 import logging
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift import storage
 from ledgerlift.entities import INVOICES, Entity, Tables
+from ledgerlift.functions import cells
 from ledgerlift.operators.cleaning import clean_tables, typed_tables
 from ledgerlift.operators.frames import empty
 from ledgerlift.rules import DEFAULT_RULES, Rules
@@ -27,8 +29,19 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> Tables:
-    """The raw tables in ``data_dir``. A missing table is empty and a missing column is blank."""
+def absent_columns(spark: SparkSession, data_dir: str, entity: Entity) -> list[str]:
+    """The required columns that no file of a landed table has; none if the table is missing."""
+    try:
+        stored = spark.read.parquet(table_path(data_dir, entity.name), mergeSchema=True).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return []
+    return [name for name in entity.required if name not in map(str.lower, stored)]
+
+
+def read_stored(spark: SparkSession, data_dir: str) -> Tables:
+    """The tables in ``data_dir``, unchecked. A missing table is empty, a missing column blank."""
     if not storage.exists(spark, data_dir):
         raise FileNotFoundError(data_dir)
 
@@ -43,6 +56,24 @@ def read_raw(spark: SparkSession, data_dir: str) -> Tables:
     return table
 
 
+def read_raw(spark: SparkSession, data_dir: str) -> Tables:
+    """The raw tables in ``data_dir``.
+
+    A table that lacks a required column would be posted as zeros, so it is refused: that is logged,
+    it counts as empty, and the other tables go on.
+    """
+    stored = read_stored(spark, data_dir)
+
+    @cache
+    def table(entity: Entity) -> DataFrame:
+        if absent := absent_columns(spark, data_dir, entity):
+            log.error("%s is refused, since it lacks %s", entity.name, ", ".join(absent))
+            return empty(spark, entity.landed_schema)
+        return stored(entity)
+
+    return table
+
+
 def read_typed(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> Tables:
     """The tables in ``data_dir`` with every cell read by its kind."""
     return typed_tables(read_raw(spark, data_dir), rules)
@@ -62,3 +93,19 @@ def read_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of unpacked backups, one row each, with the whole file in ``file_text``."""
     schema = f"{BACKUP_LISTING_SCHEMA}, file_text string"
     return spark.read.schema(schema).parquet(table_path(data_dir, BACKUPS))
+
+
+def read_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``company_name`` of each company in the target application; none without that table."""
+    schema, path = "company_id bigint, company_name string", table_path(data_dir, "companies")
+    if not storage.exists(spark, path):
+        return empty(spark, schema)
+    companies = spark.read.schema(schema).parquet(path)
+    return companies.selectExpr("company_id", f"{cells.text('company_name')} AS company_name")
+
+
+def read_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """XML import files that were written elsewhere, one row each, with their bytes as ``content``."""
+    schema = "file_id bigint, company_id bigint, file_set string, file_text string"
+    files = spark.read.schema(schema).parquet(table_path(data_dir, "import_files"))
+    return files.selectExpr("* EXCEPT (file_text)", "binary(nvl(file_text, '')) AS content")

@@ -3,18 +3,21 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlift import storage
 from ledgerlift.entities import BILLS, CLEAN_LAYER, INVOICES, JOURNALS
-from ledgerlift.plans import clean_layer
+from ledgerlift.plans import clean_layer, landed_tables
 from ledgerlift.plans.posting_tables import read_posting_table, write_posting_tables
 from ledgerlift.plans.report_pack import read_report, write_reports
 from ledgerlift.queries.reports import CUTOFF, REPORT_DATE
+from ledgerlift.session import settings
+from ledgerlift.sinks.buckets import BUCKET, BUCKETS_SETTING
 from ledgerlift.sinks.tables import read_table, write_table
 from ledgerlift.sources.tables import read_clean, read_raw
-from tests.compare import bag, stated
-from tests.exports import write_export, write_rows
+from tests.compare import assert_rows, bag, stated
+from tests.exports import rows_of, write_export, write_rows
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -40,6 +43,47 @@ def test_a_missing_entity_stops_nothing_and_leaves_no_earlier_rows(spark, unruly
     assert (written(JOURNALS).count(), written(BILLS).count()) == (1, 0)
 
 
+def test_a_table_without_a_required_column_is_refused_and_reported(spark, tmp_path):
+    journals = rows_of("""
+        journal_number | journal_date | account | debit | credit
+        J              | 31-31-2024   | Rent    | 5     |
+                       |              | Till    | 1,0   | 5""")
+    export = write_export(tmp_path, journal_lines=journals, bill_lines=[{}])
+    for table, column in ((JOURNALS, "credit"), (BILLS, "vendor_notes")):
+        path = tmp_path / f"{table.name}.parquet"
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+    assert_rows(
+        landed_tables.check_tables(spark, export).where("source_table = 'journal_lines'"),
+        """
+        column_name    | row_count | blank_cells | unreadable_cells | status
+        journal_number | 2         | 1           | 0                | gaps
+        journal_date   | 2         | 1           | 1                | unusable
+        account        | 2         | 0           | 0                | ok
+        debit          | 2         | 0           | 1                | gaps
+        credit         | 2         | 2           | 0                | absent""",
+    )
+    output = str(tmp_path / "output")
+    for raw in (read_raw(spark, export), landed_tables.admit_tables(spark, export, output)):
+        assert (raw(JOURNALS).count(), raw(BILLS).count()) == (0, 1)
+    assert landed_tables.refused_tables(spark, output) == {"journal_lines": ["credit"]}
+
+
+def test_the_number_of_buckets_is_a_setting(spark, tmp_path):
+    with settings(spark, {BUCKETS_SETTING: "7"}):
+        write_table(spark.range(100).toDF("company_id"), str(tmp_path))
+    assert len(list(tmp_path.glob(f"*/{BUCKET}=*"))) == 7
+    assert read_table(spark, str(tmp_path), company_id=42).count() == 1
+
+
+def test_a_loop_keeps_only_its_last_working_table(spark):
+    passes = storage.Passes(spark)
+    first = passes.stage(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert passes.stage(first.union(first)).count() == 6
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_wrong_folder_is_an_error_rather_than_an_empty_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_raw(spark, str(tmp_path / "mistyped"))
