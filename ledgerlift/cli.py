@@ -9,13 +9,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.entities import INVOICES, RECEIPTS
+from ledgerlift.envelopes import TAG_PREFIX
 from ledgerlift.operators import backup_files, imports, quality
+from ledgerlift.operators.cleaning import clean_tables
 from ledgerlift.operators.masters import MasterMode
-from ledgerlift.plans import backup_migration, book_imports, clean_layer, file_audit
+from ledgerlift.plans import (
+    backup_intake,
+    backup_migration,
+    book_imports,
+    clean_layer,
+    file_audit,
+    file_imports,
+)
+from ledgerlift.plans.delta_import import generate_delta
 from ledgerlift.plans.import_folder import ImportFolder, RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
+from ledgerlift.plans.landed_tables import admit_tables
 from ledgerlift.plans.posting_tables import write_posting_tables
+from ledgerlift.plans.repair import repair_and_reimport
 from ledgerlift.plans.report_pack import write_reports
+from ledgerlift.plans.signoff import sign_off
 from ledgerlift.plans.summary_import import SUMMARY_PROFILE, generate_summary, summary_figures
 from ledgerlift.queries import catalog
 from ledgerlift.rules import DEFAULT_RULES, Rules
@@ -33,8 +46,7 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 PROFILES = {profile.name: profile for profile in (ITEMIZED_PROFILE, SUMMARY_PROFILE)}
 
 BACKUP_LAYOUTS = {
-    "folders": backups.from_folder,
-    "archives": backups.from_archives,
+    "folder": backups.from_folder,
     "table": lambda spark, path: backups.from_table(spark.read.parquet(path)),
 }
 
@@ -51,42 +63,61 @@ def _backups(spark: SparkSession, given: Arguments) -> backups.Backups:
     return BACKUP_LAYOUTS[given.layout](spark, given.backups)
 
 
+def _table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
+def _assignments(spark: SparkSession, given: Arguments) -> DataFrame | None:
+    return backup_intake.read_assignments(spark, given.output) if given.as_identified else None
+
+
 def _run_options(spark: SparkSession, given: Arguments) -> RunOptions:
     return RunOptions(
         rules=given.rules,
         resume=given.resume,
         through=given.through,
         entries_per_file=given.entries_per_file,
-        company_names=spark.read.parquet(given.company_names) if given.company_names else None,
+        company_names=_table(spark, given.company_names),
     )
 
 
+def identify(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Assign backups to companies by their names, and report those that cannot be assigned."""
+    companies, by_hand = _table(spark, given.company_names), _table(spark, given.by_hand)
+    return backup_intake.take_in(_backups(spark, given), given.output, companies, by_hand)
+
+
 def verify(spark: SparkSession, given: Arguments) -> DataFrame:
     """Tell which of the expected files each backup holds."""
-    return backup_files.pick_files(_backups(spark, given).listing)
+    found = _backups(spark, given)
+    picked = backup_files.pick_files(found.listing)
+    if found.entries is None:
+        return picked
+    return found.entries.join(picked, "company_id", "left").drop("company_id")
 
 
 def migrate(spark: SparkSession, given: Arguments) -> DataFrame:
     """Run every stage, from raw backups to import files."""
     itemized = given.profile == ITEMIZED_PROFILE.name
     run = backup_migration.migrate_itemized if itemized else backup_migration.migrate_summary
-    return run(_backups(spark, given), given.output, _run_options(spark, given))
+    options, assignments = _run_options(spark, given), _assignments(spark, given)
+    return run(_backups(spark, given), given.output, options, assignments)
 
 
 def ingest(spark: SparkSession, given: Arguments) -> DataFrame:
     """Land raw backups as tables of text, and report on every file."""
-    backup_migration.ingest_backups(_backups(spark, given), given.output)
+    assignments, companies = _assignments(spark, given), _table(spark, given.company_names)
+    backup_migration.ingest_backups(_backups(spark, given), given.output, assignments, companies)
     return backup_migration.read_file_report(spark, given.output)
 
 
 def clean(spark: SparkSession, given: Arguments) -> DataFrame:
     """Build the clean layer."""
     if given.tables:
-        raw = tables.read_raw(spark, given.tables)
+        raw = admit_tables(spark, given.tables, given.output)
     else:
         raw = backup_migration.itemized_input(spark, given.output)
-    clean_layer.build_clean_layer(spark, raw, given.output, given.rules, given.format)
-    clean_layer.write_quarantine(spark, raw, given.output, given.rules)
+    clean_layer.clean_and_quarantine(spark, raw, given.output, given.rules, given.format)
     return quality.control_figures(clean_layer.read_clean_layer(spark, given.output))
 
 
@@ -96,7 +127,7 @@ def generate(spark: SparkSession, given: Arguments) -> DataFrame:
     if given.profile == ITEMIZED_PROFILE.name:
         return itemized_figures(generate_itemized(spark, given.output, options))
     if given.tables:
-        raw = tables.read_raw(spark, given.tables)
+        raw = admit_tables(spark, given.tables, given.output)
     else:
         raw = backup_migration.summary_input(spark, given.output)
     return summary_figures(generate_summary(spark, raw, given.output, options))
@@ -145,6 +176,33 @@ def import_feed(spark: SparkSession, given: Arguments) -> DataFrame:
     return book_imports.import_versions(Books(spark, given.books), lines, mode)
 
 
+def import_files(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Validate the landed XML voucher files, and load the sound vouchers into the books."""
+    books = Books(spark, given.books)
+    offers = file_imports.Offers(tables.read_import_files(spark, given.tables), given.tag_prefix)
+    mode = file_imports.FileMode(given.mode.replace("-", "_"))
+    return file_imports.import_figures(books, file_imports.import_offers(books, offers, mode))
+
+
+def repair(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Map or create the ledgers that an import did not find, and offer their vouchers again."""
+    return repair_and_reimport(Books(spark, given.books), given.rules)
+
+
+def signoff(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Try the import on test books, and tell which companies may go live."""
+    layer = clean_tables(admit_tables(spark, given.tables, given.output), given.rules)
+    return sign_off(spark, layer, given.output, given.cutoff)
+
+
+def delta(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Write import files with the invoices that later exports added or changed."""
+    migrated = clean_layer.read_clean_layer(spark, given.output)(INVOICES)
+    feed = spark.read.schema(tables.FEED_SCHEMA).parquet(given.feed)
+    options = RunOptions(rules=given.rules, entries_per_file=given.entries_per_file)
+    return generate_delta(migrated, feed, f"{given.output}/delta", options)[1]
+
+
 def copy_books(spark: SparkSession, given: Arguments) -> None:
     """Make books a copy of others: to back them up, to restore them, or to compact them."""
     Books(spark, given.books).copy_from(Books(spark, given.source))
@@ -187,7 +245,7 @@ ARGUMENTS = {
     "job": {"choices": list(STREAMS)},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "inboxes": {"nargs": "+", "help": "where Parquet files arrive; invoices before payments"},
-    "--layout": {"choices": list(BACKUP_LAYOUTS), "default": "folders"},
+    "--layout": {"choices": list(BACKUP_LAYOUTS), "default": "folder"},
     "--profile": {"choices": list(PROFILES), "default": ITEMIZED_PROFILE.name},
     "--tables": {"help": "read landed tables from this folder instead of the ingested backups"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
@@ -195,6 +253,9 @@ ARGUMENTS = {
     "--through": {"type": int, "help": "stop after the file set with this load order"},
     "--entries-per-file": {"type": int, "default": ENTRIES_PER_FILE},
     "--company-names": {"help": "Parquet files with company_id and company_name"},
+    "--by-hand": {"help": "Parquet files with the company_id of each backup, by its name or id"},
+    "--as-identified": {"action": "store_true", "help": "use the assignments that identify wrote"},
+    "--tag-prefix": {"default": TAG_PREFIX, "help": "what the target's own tags begin with"},
     "--report-date": {"type": dt.date.fromisoformat, "help": "age bills at this day instead"},
     "--existing": {"choices": [mode.value for mode in MasterMode], "default": "combine"},
     "--mode": {"choices": list(book_imports.VOUCHER_MODES), "default": "add-new"},
@@ -209,9 +270,10 @@ _WRITING = ("--profile", "--resume", "--through", "--entries-per-file", "--compa
 _STREAMING = ("--interval", "--files-per-batch")
 
 COMMANDS: dict[Command, Sequence[str]] = {
+    identify: ("backups", "output", "--layout", "--company-names", "--by-hand", "--save"),
     verify: ("backups", "--layout", "--save"),
-    migrate: ("backups", "output", "--layout", *_WRITING, "--rules", "--save"),
-    ingest: ("backups", "output", "--layout", "--save"),
+    migrate: ("backups", "output", "--layout", "--as-identified", *_WRITING, "--rules", "--save"),
+    ingest: ("backups", "output", "--layout", "--as-identified", "--company-names", "--save"),
     clean: ("output", "--tables", "--format", "--rules", "--save"),
     generate: ("output", "--tables", *_WRITING, "--rules", "--save"),
     files: ("output", "--profile", "--save"),
@@ -221,6 +283,10 @@ COMMANDS: dict[Command, Sequence[str]] = {
     import_masters: ("output", "books", "--existing", "--export-id"),
     import_export: ("output", "books", "--test-run", "--export-id", "--save"),
     import_feed: ("feed", "books", "--mode", "--rules", "--save"),
+    import_files: ("tables", "books", "--mode", "--tag-prefix", "--save"),
+    repair: ("books", "--rules", "--save"),
+    signoff: ("tables", "output", "cutoff", "--rules", "--save"),
+    delta: ("feed", "output", "--entries-per-file", "--rules", "--save"),
     copy_books: ("source", "books"),
     stream: ("job", "books", "inboxes", *_STREAMING, "--rules"),
     watch_backups: ("books", "inbox", *_STREAMING),

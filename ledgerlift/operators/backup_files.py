@@ -19,28 +19,40 @@ _EXPECTED = f"array({literals(BACKUP_FILES)})"
 _IGNORED_IN_HEADERS = "[^A-Za-z0-9]"
 
 
-def pick_files(listing: DataFrame) -> DataFrame:
-    """One row per company and expected file: the backup's root, and the file found there.
-
-    The root is the folder of the first expected name that occurs in any folder. Of several files
-    with the same path the last counts, and further columns of ``listing`` are those of that file.
-    """
+def _located(listing: DataFrame) -> DataFrame:
     path = r"replace(member_path, '\\', '/')"
-    files = extend(
+    return extend(
         listing,
         root=rf"regexp_extract({path}, r'(?s)\A.*/', 0)",
         file_name=f"substring_index({path}, '/', -1)",
     )
+
+
+def roots(listing: DataFrame) -> DataFrame:
+    """Each backup's number of ``files``, and its ``root``.
+
+    That is the folder of the first expected name that occurs in any folder.
+    """
     rank = f"nullif(array_position({_EXPECTED}, file_name), 0)"
     candidate = f"IF(root <> '' AND {rank} IS NOT NULL, struct({rank}, file_id, root), NULL)"
-    roots = aggregate(files, ["company_id"], root=f"coalesce(min({candidate}).root, '')")
+    first = f"coalesce(min({candidate}).root, '')"
+    return aggregate(_located(listing), ["company_id"], root=first, files="count(*)")
+
+
+def pick_files(listing: DataFrame) -> DataFrame:
+    """One row per company and expected file: the backup's root, and the file found there.
+
+    Of several files with the same path the last counts, and further columns of ``listing`` are
+    those of that file.
+    """
+    files = _located(listing)
     details = [name for name in listing.columns if name not in ("company_id", "member_path")]
     found = aggregate(
         files.where(f"array_contains({_EXPECTED}, file_name)"),
         [*FILE_KEY, "root"],
         **{name: f"max_by({name}, file_id)" for name in details},
     )
-    wanted = roots.selectExpr("*", f"explode({_EXPECTED}) AS file_name")
+    wanted = roots(listing).selectExpr("company_id", "root", f"explode({_EXPECTED}) AS file_name")
     return extend(
         wanted.join(found, [*FILE_KEY, "root"], "left"),
         present="file_id IS NOT NULL",

@@ -86,14 +86,14 @@ def imbalance_causes(clean: Tables) -> DataFrame:
     return extend(unbalanced, unexplained=money.as_total(" - ".join(["shortfall", *causes])))
 
 
-def missing_ledgers(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
+def missing_ledgers(movements: DataFrame, ledgers: DataFrame) -> DataFrame:
     """The ledgers that legs post to but no master creates. Legs without a ledger form one row."""
     used = aggregate(
-        postings,
+        movements,
         LEDGER_KEY,
-        legs="count(*)",
+        legs="sum(legs)",
         vouchers="count(DISTINCT voucher_type, header_row)",
-        net_amount=money.total("book_amount"),
+        net_amount=money.total("debit - credit"),
         first_date="min(voucher_date)",
     )
     return used.join(ledgers, list(LEDGER_KEY), "left_anti")

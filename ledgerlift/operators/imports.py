@@ -51,7 +51,7 @@ def legs_of(chosen: DataFrame, legs: DataFrame, key: Sequence[str]) -> DataFrame
     """The ``legs`` that belong to the ``chosen`` vouchers, a long voucher's block by block."""
     blocks = chosen.selectExpr(*key, f"explode(sequence(0, {position_block('legs')})) AS {BLOCK}")
     blocked = extend(legs, **{BLOCK: position_block("leg_no")})
-    return lookup(blocked, blocks, [*key, BLOCK], how="left_semi")
+    return lookup(blocked, blocks, [*key, BLOCK], how="left_semi").drop(BLOCK)
 
 
 def add_new(offered: DataFrame, booked: DataFrame) -> DataFrame:
@@ -118,14 +118,15 @@ def validate(offered: DataFrame, legs: DataFrame, ledgers: DataFrame) -> DataFra
 def admit(validated: DataFrame, booked: DataFrame) -> DataFrame:
     """Give each validated voucher its ``outcome``: its fault, ``duplicate`` or ``imported``.
 
-    ``is_new`` is false for an imported voucher that an earlier run has already put in the books.
+    ``is_new`` is false for a voucher that an earlier run or a repair has already put in the books.
     """
     holders = _number_holders(validated.where("fault IS NULL"), booked)
     identity = [*VOUCHER_KEY, "guid"]
     present = aggregate(booked, identity, is_booked="true")
     return extend(
         lookup(validated.join(present, identity, "left"), holders, NUMBER_KEY),
-        outcome="""CASE WHEN fault IS NOT NULL THEN fault
+        outcome="""CASE WHEN is_booked THEN 'imported'
+                        WHEN fault IS NOT NULL THEN fault
                         WHEN holder.header_row <> header_row OR holder.guid <> guid THEN 'duplicate'
                         ELSE 'imported' END""",
         is_new="is_booked IS NULL",

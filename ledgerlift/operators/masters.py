@@ -157,33 +157,3 @@ def ledger_masters(clean: Tables) -> DataFrame:
     """Each company's ledgers after all masters are imported with their balances combined."""
     offers = union_all([account_offers(clean), party_offers(clean)])
     return merge_masters(offers, MasterMode.COMBINE).drop("load_order")
-
-
-def masters_to_create(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """A master for each ledger that legs post to but ``ledgers`` lack.
-
-    Its group is the one that most of its legs imply by their role; ``supporting_legs`` counts them.
-    Journal legs imply none, so a ledger that only they use goes to suspense.
-    """
-    buying = "voucher_type IN ('Purchase', 'Payment')"
-    implied = f"""CASE
-        WHEN role = 'party' THEN IF({buying}, {literal(CREDITORS)}, {literal(DEBTORS)})
-        WHEN role = 'item' THEN IF({buying}, 'Purchase Accounts', 'Sales Accounts')
-        WHEN role = 'bank' THEN IF(startswith(ledger, 'Cash'), 'Cash-in-Hand', 'Bank Accounts')
-        WHEN role IN ('igst', 'cgst', 'sgst') THEN 'Duties & Taxes'
-        WHEN role = 'round_off' THEN 'Indirect Expenses' END"""
-    uses = aggregate(
-        extend(postings.where("ledger IS NOT NULL"), implied=implied),
-        [*LEDGER_KEY, "implied"],
-        legs="count(*)",
-        support="count(implied)",
-    )
-    used = aggregate(
-        uses,
-        LEDGER_KEY,
-        parent_group=f"coalesce(min(struct(-support, implied)).implied, {literal(SUSPENSE)})",
-        legs="sum(legs)",
-        supporting_legs="max(support)",
-    )
-    lacking = used.join(ledgers, list(LEDGER_KEY), "left_anti")
-    return extend(lacking, bill_wise=f"parent_group IN ({literals(PARTY_GROUPS)})")

@@ -1,16 +1,30 @@
 """Compare what the source states with what the migrated books hold."""
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from ledgerlift.entities import CUSTOMERS, Tables
+from ledgerlift.entities import ACCOUNTS, CUSTOMERS, Tables
 from ledgerlift.functions import money
-from ledgerlift.operators import vouchers
+from ledgerlift.operators import summary, vouchers
 from ledgerlift.operators.bills import BILL_KEY, SIDE
-from ledgerlift.operators.frames import aggregate, extend, union_all
-from ledgerlift.operators.masters import LEDGER_KEY
+from ledgerlift.operators.frames import aggregate, extend, union_all, union_of
+from ledgerlift.operators.masters import LEDGER_KEY, PARTY_OPENING, contacts
 from ledgerlift.operators.skew import lookup
-from ledgerlift.operators.summary import CUSTOMER_KEY, canonical_names
-from ledgerlift.voucher_types import CREDIT_NOTE, PURCHASE, RECEIPT, SALES, VoucherType
+from ledgerlift.operators.summary import CUSTOMER_KEY, PERSON_NAME, canonical_names
+from ledgerlift.storage import stage
+from ledgerlift.voucher_types import (
+    CREDIT_NOTE,
+    JOURNAL,
+    PURCHASE,
+    RECEIPT,
+    SALES,
+    SUMMARY_SETTLEMENTS,
+    SUMMARY_TRADE,
+    WITH_PARTY,
+    VoucherType,
+)
 
 _DIFFERS = money.beyond_tolerance("difference")
 
@@ -103,3 +117,67 @@ def customer_movements(clean: Tables) -> DataFrame:
         book_movement=money.total("book_part"),
         difference=money.total("coalesce(source_part, -book_part)"),
     ).where(_DIFFERS)
+
+
+def _summary_balances(typed: Tables, cutoff: dt.date) -> DataFrame:
+    """Each summary ledger's balance, the part of it from payments without id, and if it is a party."""
+
+    def legs_of(kind: VoucherType) -> DataFrame:
+        return vouchers.expand_legs(kind, summary.named_vouchers(kind, typed))
+
+    def if_due(amount: str) -> str:
+        return f"IF(voucher_date <= DATE '{cutoff}', {amount}, NULL) AS part"
+
+    two_legged = union_of(legs_of, (*SUMMARY_TRADE, *SUMMARY_SETTLEMENTS))
+    journals = vouchers.movements(JOURNAL, typed(JOURNAL.entity))
+    accounts = summary.unreserved(typed(ACCOUNTS))
+    parts = [
+        two_legged.selectExpr(*LEDGER_KEY, if_due("book_amount"), "role", "guid IS NULL AS no_id"),
+        journals.selectExpr(*LEDGER_KEY, if_due("debit - credit")),
+        accounts.selectExpr("company_id", "account_name AS ledger", "opening_balance AS part"),
+        extend(contacts(typed), ledger=PERSON_NAME, part=PARTY_OPENING).select(*LEDGER_KEY, "part"),
+    ]
+    return aggregate(
+        union_all(parts).where("ledger IS NOT NULL"),
+        LEDGER_KEY,
+        summary_balance="sum(part)",
+        without_id="sum(IF(no_id, part, NULL))",
+        is_party="bool_or(role = 'party')",
+    )
+
+
+def profiles(typed: Tables, itemized: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Each party's closing balance in the ``itemized`` trial balance against the summary profile's.
+
+    A contact pairs its two names. A name that only vouchers use is paired with null.
+    """
+    names = ("itemized_ledger", "summary_ledger")
+    in_summary = stage(_summary_balances(typed, cutoff)).withColumnRenamed("ledger", names[1])
+    in_itemized = itemized.withColumnRenamed("ledger", names[0])
+    listed = extend(contacts(typed), itemized_ledger="display_name", summary_ledger=PERSON_NAME)
+    paired = stage(listed.select("company_id", *names).dropna("all", subset=names).distinct())
+
+    def parties(kind: VoucherType) -> DataFrame:
+        only_party = replace(kind, header={names[0]: kind.header["party_name"]})
+        return vouchers.headers(only_party, typed(kind.entity)).select("company_id", names[0])
+
+    def unpaired(rows: DataFrame, name: str) -> DataFrame:
+        used = rows.select("company_id", name).dropna().distinct()
+        return used.join(paired, used.columns, "left_anti")
+
+    lone = map(unpaired, (union_of(parties, WITH_PARTY), in_summary.where("is_party")), names)
+    both = union_all([paired, *lone]).join(in_itemized, ["company_id", names[0]], "left")
+    balances = both.join(in_summary, ["company_id", names[1]], "left").selectExpr(
+        "company_id",
+        *names,
+        f"{money.as_total('closing_balance')} AS itemized_balance",
+        *(f"{money.as_total(name)} AS {name}" for name in ("summary_balance", "without_id")),
+    )
+    unexplained = money.beyond_tolerance("difference - without_id")
+    return extend(
+        balances,
+        difference=money.as_total("summary_balance - itemized_balance"),
+        status=f"""CASE WHEN itemized_ledger IS NULL OR summary_ledger IS NULL THEN 'one_sided'
+                        WHEN NOT {_DIFFERS} THEN 'match'
+                        WHEN NOT {unexplained} THEN 'payments_without_id' ELSE 'differs' END""",
+    )

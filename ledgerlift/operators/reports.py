@@ -4,12 +4,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from ledgerlift.entities import Tables
 from ledgerlift.functions import money
 from ledgerlift.functions.sql import literal, mapped, stacked
 from ledgerlift.groups import NATURES, SUSPENSE
-from ledgerlift.operators.frames import aggregate, extend, subtotals, union_all
+from ledgerlift.operators import vouchers
+from ledgerlift.operators.frames import aggregate, extend, subtotals, union_all, union_of
 from ledgerlift.operators.masters import LEDGER_KEY
-from ledgerlift.operators.skew import running_totals
+from ledgerlift.operators.skew import lookup, running_totals_of_many_keys
+from ledgerlift.operators.vouchers import BILL_FIELDS, HEADER_FIELDS, LEG_FIELDS, VOUCHER_KEY
+from ledgerlift.storage import stage
+from ledgerlift.voucher_types import ITEMIZED, VoucherType
 
 _NATURE = mapped("parent_group", NATURES, "liability")
 _IS_RESULT = f"{_NATURE} IN ('income', 'expense')"
@@ -39,7 +44,7 @@ def account_book(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
     openings = ledgers.where("opening_balance <> 0").selectExpr(
         *LEDGER_KEY, "opening_balance", "0L AS entries"
     )
-    book = running_totals(
+    book = running_totals_of_many_keys(
         union_all([entries, openings]),
         LEDGER_KEY,
         order=["entries", "voucher_date IS NULL", "voucher_date", *entry],
@@ -56,18 +61,14 @@ def account_book(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
     )
 
 
-def trial_balance(postings: DataFrame, ledgers: DataFrame, cutoff: dt.date) -> DataFrame:
+def trial_balance(movements: DataFrame, ledgers: DataFrame, cutoff: dt.date) -> DataFrame:
     """Opening, debits, credits and closing balance of each ledger at the end of ``cutoff``.
 
     Undated legs do not count. A ledger without a master stands in suspense and opens at 0.
     """
-    movements = aggregate(
-        postings.where(f"voucher_date <= DATE '{cutoff}'"),
-        LEDGER_KEY,
-        debit=f"sum({money.debit_part('book_amount')})",
-        credit=f"sum({money.credit_part('book_amount')})",
-    )
-    balances = ledgers.join(movements, list(LEDGER_KEY), "full").selectExpr(
+    counted = movements.where(f"voucher_date <= DATE '{cutoff}'")
+    moved = aggregate(counted, LEDGER_KEY, debit="sum(debit)", credit="sum(credit)")
+    balances = ledgers.join(moved, list(LEDGER_KEY), "full").selectExpr(
         *LEDGER_KEY,
         f"coalesce(parent_group, {literal(SUSPENSE)}) AS parent_group",
         "parent_group IS NOT NULL AS has_master",
@@ -124,18 +125,22 @@ def opening_journal(balances: DataFrame, cutoff: dt.date) -> DataFrame:
     return legs.selectExpr("company_id", "role", "ledger", next_day, "amount")
 
 
+def _drawn(headers: DataFrame, size: int, seed: int) -> DataFrame:
+    tickets = extend(headers, ticket=f"sha2(concat_ws(':', '{seed}', company_id, guid), 256)")
+    rank = "row_number() OVER (PARTITION BY company_id, voucher_type ORDER BY ticket, header_row)"
+    return extend(tickets, sample_no=rank).where(f"sample_no <= {size}").drop("ticket")
+
+
 def voucher_sample(headers: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
     """``size`` vouchers per company and type, drawn by a hash that anyone can recompute.
 
     The limit on the rank is applied within each task before the shuffle, so a large company sends
     on only ``size`` rows per task.
     """
-    tickets = extend(headers, ticket=f"sha2(concat_ws(':', '{seed}', company_id, guid), 256)")
-    ranked = tickets.selectExpr(
+    return _drawn(headers, size, seed).select(
         "company_id",
         "voucher_type",
-        """row_number() OVER (PARTITION BY company_id, voucher_type ORDER BY ticket, header_row)
-           AS sample_no""",
+        "sample_no",
         "header_row",
         "guid",
         "voucher_number",
@@ -143,4 +148,40 @@ def voucher_sample(headers: DataFrame, size: int = 10, seed: int = 42) -> DataFr
         "party_name",
         "amount",
     )
-    return ranked.where(f"sample_no <= {size}")
+
+
+def sample_details(clean: Tables, size: int = 10, seed: int = 42) -> DataFrame:
+    """Every leg of the vouchers of ``voucher_sample``, with its bill and the row that gave it.
+
+    Only the lines of the drawn vouchers are posted. A voucher without legs has one row, number 0.
+    """
+    drawn = stage(_drawn(vouchers.all_vouchers(clean), size, seed))
+
+    def legs_of(kind: VoucherType) -> DataFrame:
+        own = drawn.where(f"voucher_type = {literal(kind.name)}")
+        ours = "row_id" if kind.per_row else f"CAST({kind.entity.identity} AS string)"
+        theirs = "header_row" if kind.per_row else "document_id"
+        numbers = own.selectExpr("company_id", f"{theirs} AS drawn", "sample_no")
+        rows = extend(clean(kind.entity), drawn=ours)
+        chosen = lookup(rows, numbers, ["company_id", "drawn"], how="inner")
+        carry = {"sample_no": "sample_no"}
+        if kind.line_legs:
+            source = extend(vouchers.lines_with_header(kind, chosen, carry), source_row="row_id")
+        else:
+            source = extend(vouchers.headers(kind, chosen, carry), source_row="header_row")
+        keep = ("sample_no", "source_row", "party_name", "narration", *BILL_FIELDS)
+        return vouchers.expand_legs(kind, source, keep)
+
+    without_legs = drawn.where("legs = 0").selectExpr(
+        *VOUCHER_KEY, *HEADER_FIELDS, "sample_no", "0 AS leg_no", "header_row AS source_row"
+    )
+    return union_all([union_of(legs_of, ITEMIZED), without_legs]).selectExpr(
+        "company_id",
+        "voucher_type",
+        "sample_no",
+        "leg_no",
+        *HEADER_FIELDS,
+        *LEG_FIELDS,
+        "source_row",
+        *(f"IF(role = 'party', {name}, NULL) AS {name}" for name in BILL_FIELDS),
+    )

@@ -16,6 +16,7 @@ from ledgerlift.storage import stage
 
 BLOCK = "_block"
 BLOCK_SPAN = 16384
+ROWS_PER_KEY = 500_000
 
 
 def position_block(position: str) -> str:
@@ -73,6 +74,28 @@ def running_totals(
     return summed.where("_is_row").drop("_is_row")
 
 
+def running_totals_of_many_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows_per_key: int = ROWS_PER_KEY,
+    **totals: str,
+) -> DataFrame:
+    """``running_totals`` for rows that are costly to compute and whose keys are mostly small.
+
+    The rows are computed once. Keys of up to ``rows_per_key`` rows then take one shuffle and a
+    plain window, and only the rows of larger keys pay for being range-partitioned.
+    """
+    staged = stage(rows)
+    large = stage(aggregate(staged, keys, _rows="count(*)").where(f"_rows > {rows_per_key}"))
+    sums = named({name: f"sum({term}) {over(keys, order)}" for name, term in totals.items()})
+    small = lookup(staged, large, keys, "left_anti").selectExpr(*rows.columns, *sums)
+    if large.isEmpty():
+        return small
+    spread = running_totals(lookup(staged, large, keys, "left_semi"), keys, order, **totals)
+    return union_all([small, spread])
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -80,7 +103,8 @@ def lookup(
 
     Null matches null. That comparison also gives a freshly aggregated dimension a shuffle of its
     own, without which adaptive execution would not split the skewed partitions of ``facts``.
-    Whether the dimension is small enough to broadcast is left to Spark, which measures it.
+    No broadcast is forced. Spark may still choose one from its estimate of the dimension, so give a
+    ``merge`` hint to one that is much larger than the files it comes from.
     """
     renamed = {key: f"_their_{key}" for key in keys}
     same_keys = " AND ".join(f"{key} <=> {theirs}" for key, theirs in renamed.items())

@@ -37,10 +37,14 @@ PERSON_NAME = "coalesce(nullif(concat_ws(' ', first_name, last_name), ''), compa
 CUSTOMER_KEY = ("company_id", "customer_id")
 
 
+def unreserved(accounts: DataFrame) -> DataFrame:
+    """The accounts that become ledgers."""
+    return accounts.where(f"(account_name IN ({literals(RESERVED_NAMES)})) IS NOT TRUE")
+
+
 def account_ledgers(accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One ledger per account that has no reserved name, with its opening balance as text."""
-    unreserved = accounts.where(f"(account_name IN ({literals(RESERVED_NAMES)})) IS NOT TRUE")
-    return unreserved.selectExpr(
+    return unreserved(accounts).selectExpr(
         "row_id",
         "company_id",
         "account_name AS ledger_name",

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerlift.entities import Tables
+from ledgerlift.entities import ACCOUNTS, Tables
 from ledgerlift.functions import cells, money
 from ledgerlift.functions.sql import literal, literals, named, stacked
+from ledgerlift.groups import DUTIES
 from ledgerlift.operators import vouchers
 from ledgerlift.operators.frames import aggregate, extend, findings, subtotals, union_all, union_of
-from ledgerlift.operators.masters import REGISTRATION_TYPES, contacts
+from ledgerlift.operators.masters import LEDGER_KEY, REGISTRATION_TYPES, contacts, ledger_masters
+from ledgerlift.operators.quality import companies_in
+from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.voucher_types import (
     CREDIT_NOTE,
     ITEM_LINE,
@@ -96,14 +99,14 @@ def summary(clean: Tables) -> DataFrame:
 
     def of_type(kind: VoucherType) -> DataFrame:
         place = f"coalesce({cells.state_code(_destination(kind))}, 'unknown')"
-        return vouchers.post(kind, clean(kind.entity), {"place_code": place})
+        return vouchers.movements(kind, clean(kind.entity), {"place_code": place})
 
     legs = union_of(of_type, TRADE).where(f"role IN ({literals(POSTED_TAX)})")
     finest = aggregate(
         extend(legs, tax_month=cells.month("voucher_date")),
         ["company_id", "ledger", "tax_month", "place_code"],
-        legs="count(*)",
-        tax_due="-sum(book_amount)",
+        legs="sum(legs)",
+        tax_due="sum(credit - debit)",
     )
     levels = [
         ["company_id", *ledger, *month, *place]
@@ -154,9 +157,56 @@ def reconcile(clean: Tables) -> DataFrame:
         (literal(tax), f"stated_{tax}", f"posted_{tax}" if tax in POSTED_TAX else money.ZERO_TOTAL)
         for tax in TAX_KINDS
     ]
-    taxes = months.selectExpr(*keys, stacked("tax_kind, source_tax, posted_tax", per_kind))
+    return _compared(months.selectExpr(*keys, stacked("tax_kind, source_tax, posted_tax", per_kind)))
+
+
+def _compared(taxes: DataFrame) -> DataFrame:
     return extend(
         taxes.where("source_tax <> 0 OR posted_tax <> 0"),
         difference=money.as_total("source_tax - posted_tax"),
         agrees=f"NOT {money.beyond_tolerance('source_tax - posted_tax')}",
     )
+
+
+def reconcile_with_books(clean: Tables, booked_legs: DataFrame) -> DataFrame:
+    """``reconcile``, with only the tax that has reached the books counting as posted."""
+    posted = booked_legs.where(f"role IN ({literals(POSTED_TAX)})").selectExpr(
+        "company_id",
+        "voucher_type",
+        f"{cells.month('voucher_date')} AS tax_month",
+        "role AS tax_kind",
+        f"IF(voucher_type = {literal(CREDIT_NOTE.name)}, -amount, amount) AS posted_tax",
+    )
+    sides = union_all([reconcile(clean).drop("posted_tax"), posted])
+    sums = {name: money.total(name) for name in ("source_tax", "posted_tax")}
+    return _compared(aggregate(sides, posted.columns[:-1], **sums))
+
+
+def ledger_check(clean: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per company and tax ledger: whether its master is right, and what is posted to it."""
+    types = rules.ledgers.tax_types()
+    is_tax = f"ledger IN ({literals(types)})"
+    accounts = clean(ACCOUNTS).selectExpr(
+        "company_id", "ledger_name AS ledger", "row_id", "'account' AS source_kind", "account_type"
+    )
+    found = ledger_masters(clean).where(is_tax)
+    found = found.join(accounts, [*LEDGER_KEY, "row_id", "source_kind"], "left")
+    posted = aggregate(
+        vouchers.all_movements(clean).where(is_tax),
+        LEDGER_KEY,
+        legs="sum(legs)",
+        net_amount="sum(debit - credit)",
+    )
+    wanted = stacked("ledger, tax_type", [map(literal, entry) for entry in types.items()])
+    expected = companies_in(clean).selectExpr("*", wanted)
+    joined = expected.join(found, list(LEDGER_KEY), "left").join(posted, list(LEDGER_KEY), "left")
+    return joined.selectExpr(
+        *LEDGER_KEY,
+        "parent_group",
+        "account_type",
+        f"""CASE WHEN parent_group IS NULL THEN 'missing'
+                 WHEN parent_group <> {literal(DUTIES)} THEN 'wrong_group'
+                 WHEN account_type = tax_type THEN 'ok' ELSE 'wrong_tax_type' END AS status""",
+        "coalesce(legs, 0) AS legs",
+        f"{money.as_total('net_amount')} AS net_amount",
+    )

@@ -34,6 +34,7 @@ DOCUMENT_KEY = ("document_id", "company_id")
 VOUCHER_KEY = ("voucher_type", "header_row", "company_id")
 HEADER_FIELDS = ("guid", "voucher_number", "voucher_date", "party_name", "narration")
 LEG_FIELDS = ("role", "ledger", "is_debit", "amount")
+BILL_FIELDS = ("bill_type", "bill_name", "bill_amount")
 LEG_COLUMNS = ("header_row", "leg_no", "company_id", "guid", *LEG_FIELDS)
 POSTING_COLUMNS = ("voucher_type", *LEG_COLUMNS, "voucher_number", "voucher_date", "book_amount")
 _HEADER_COLUMNS = (*VOUCHER_KEY, *HEADER_FIELDS, f"{money.as_total('amount')} AS amount")
@@ -210,9 +211,12 @@ def all_headers(clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED) -> DataF
     )
 
 
-def all_vouchers(clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED) -> DataFrame:
-    """``all_headers`` with each voucher's document id and the totals of ``with_totals``."""
-    columns = (*_HEADER_COLUMNS, "CAST(document_id AS string) AS document_id", *TOTAL_FIELDS)
+def all_vouchers(
+    clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED, more: Sequence[str] = ()
+) -> DataFrame:
+    """``all_headers`` with the document id, the totals of ``with_totals`` and ``more`` fields."""
+    document_id = "CAST(document_id AS string) AS document_id"
+    columns = (*_HEADER_COLUMNS, document_id, *TOTAL_FIELDS, *more)
     return union_of(lambda kind: with_totals(kind, clean(kind.entity)).selectExpr(*columns), kinds)
 
 
@@ -221,6 +225,65 @@ def all_postings(clean: Tables) -> DataFrame:
     return union_of(lambda kind: post(kind, clean(kind.entity)), ITEMIZED)
 
 
+def as_movements(postings: DataFrame) -> DataFrame:
+    """Single legs in the layout of ``movements``."""
+    return extend(
+        postings,
+        legs="1L",
+        debit=money.debit_part("book_amount"),
+        credit=money.credit_part("book_amount"),
+    )
+
+
+def movements(kind: VoucherType, rows: DataFrame, carry: Fields | None = None) -> DataFrame:
+    """The ``legs``, ``debit`` and ``credit`` that vouchers post, by role and ledger.
+
+    This is all that a report on balances needs, and much cheaper than ``post``: lines are read
+    once and summed by document and ledger before any shuffle, and only those sums meet the header.
+    A voucher may have several rows for one role and ledger.
+    """
+    columns = (*VOUCHER_KEY, "voucher_date", *(carry or ()))
+    figures = ("role", "ledger", "legs", "debit", "credit")
+    if not kind.line_legs:
+        return as_movements(post(kind, rows, carry)).selectExpr(*columns, *figures)
+
+    def measures(leg: Leg) -> list[str]:
+        return [_count([leg]), _LEG_MEASURES["debit"](leg), _LEG_MEASURES["credit"](leg)]
+
+    per_line = line_legs(kind)
+    names = {leg: [f"{leg.role}_{figure}" for figure in figures[2:]] for leg in per_line}
+    sums = {
+        name: f"sum({term})" for leg in per_line for name, term in zip(names[leg], measures(leg))
+    }
+    firsts = _of_first_row({**kind.header, **(carry or {})})
+    ledgers = dict.fromkeys(leg.ledger for leg in per_line)
+    parts = aggregate(lines_of(kind, rows), [*DOCUMENT_KEY, *ledgers], **firsts, **sums)
+
+    shared = ("header_row", "voucher_date", *(carry or ()))
+    so_far = over(DOCUMENT_KEY, ["header_row"])
+    dated = parts.selectExpr(
+        f"* EXCEPT ({', '.join(shared)})",
+        "header_row AS first_row",
+        *(f"first({name}) {so_far} AS {name}" for name in shared),
+        f"{literal(kind.name)} AS voucher_type",
+    )
+    once = [
+        replace(leg, amount=f"IF(first_row = header_row, {leg.amount}, NULL)")
+        for leg in kind.header_legs
+    ]
+    values = {**{leg: measures(leg) for leg in once}, **names}
+    candidates = [
+        (literal(leg.role), leg.ledger, legs, money.as_total(debit), money.as_total(credit))
+        for leg, (legs, debit, credit) in values.items()
+    ]
+    return dated.selectExpr(*columns, stacked(", ".join(figures), candidates)).where("legs > 0")
+
+
+def all_movements(clean: Tables) -> DataFrame:
+    """The ``movements`` of all itemized vouchers."""
+    return union_of(lambda kind: movements(kind, clean(kind.entity)), ITEMIZED)
+
+
 def bill_allocations(clean: Tables) -> DataFrame:
     """The bill that each voucher raises (``New Ref``) or settles (``Agst Ref``), if any."""
     bill = ("bill_type", "bill_name", "bill_amount AS amount")

@@ -17,7 +17,8 @@ from ledgerlift.functions import money
 from ledgerlift.functions.sql import literal, mapped, named, stacked
 from ledgerlift.operators import backup_files
 from ledgerlift.operators.frames import count_by
-from ledgerlift.plans.clean_layer import build_clean_layer
+from ledgerlift.plans.backup_intake import assigned, take_in
+from ledgerlift.plans.clean_layer import clean_and_quarantine
 from ledgerlift.plans.import_folder import DEFAULT_OPTIONS, ImportFolder, Profile, RunOptions
 from ledgerlift.plans.itemized_import import ITEMIZED_PROFILE, generate_itemized, itemized_figures
 from ledgerlift.plans.summary_import import (
@@ -47,14 +48,26 @@ SUMMARY_STAND_INS: StandIns = {
 }
 
 
-def ingest_backups(backups: Backups, output: str) -> DataFrame:
+def ingest_backups(
+    backups: Backups,
+    output: str,
+    assignments: DataFrame | None = None,
+    companies: DataFrame | None = None,
+) -> DataFrame:
     """Land the backups as one table of text per entity in ``<output>/raw``; return all records.
 
     Records with too many fields go to ``quarantine/malformed_records``. ``reports/backup_files``
     tells for every expected file whether it is missing, unreadable or short of columns, and how
     many records it has. No such file stops another.
+
+    With the ``assignments`` of ``take_in``, the backups land under their companies. Backups from a
+    folder that come without are first taken in by the names of ``companies``.
     """
     spark = backups.listing.sparkSession
+    if assignments is None and backups.entries is not None:
+        assignments = take_in(backups, output, companies)
+    if assignments is not None:
+        backups = assigned(backups, assignments)
     picked = stage(backup_files.pick_files(backups.listing))
     fields = backup_files.read_fields(picked, backups.chunks)
     checked = stage(backup_files.check_files(picked, fields))
@@ -109,13 +122,16 @@ def _is_restart(spark: SparkSession, output: str, profile: Profile, options: Run
 
 
 def migrate_itemized(
-    backups: Backups, output: str, options: RunOptions = DEFAULT_OPTIONS
+    backups: Backups,
+    output: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    assignments: DataFrame | None = None,
 ) -> DataFrame:
     """Run all stages of the itemized migration; return each company's eight sets with a status."""
     spark = backups.listing.sparkSession
     if not _is_restart(spark, output, ITEMIZED_PROFILE, options):
-        ingest_backups(backups, output)
-        build_clean_layer(spark, itemized_input(spark, output), output, options.rules)
+        ingest_backups(backups, output, assignments, options.company_names)
+        clean_and_quarantine(spark, itemized_input(spark, output), output, options.rules)
     figures = itemized_figures(generate_itemized(spark, output, options))
 
     sets = [
@@ -134,7 +150,10 @@ def migrate_itemized(
 
 
 def migrate_summary(
-    backups: Backups, output: str, options: RunOptions = DEFAULT_OPTIONS
+    backups: Backups,
+    output: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    assignments: DataFrame | None = None,
 ) -> DataFrame:
     """Run both stages of the summary migration; return each company's ten sets with a status.
 
@@ -142,7 +161,7 @@ def migrate_summary(
     """
     spark = backups.listing.sparkSession
     if not _is_restart(spark, output, SUMMARY_PROFILE, options):
-        ingest_backups(backups, output)
+        ingest_backups(backups, output, assignments, options.company_names)
     folder = generate_summary(spark, summary_input(spark, output), output, options)
 
     by_file = {entity.file_name: file_set for entity, file_set in SUMMARY_SETS.items()}

@@ -1,5 +1,6 @@
 """Import masters and vouchers into the target books, under each of the import modes."""
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,17 +9,34 @@ from pyspark.sql import DataFrame
 
 from ledgerlift.concurrency import side_by_side
 from ledgerlift.entities import Tables
-from ledgerlift.operators import imports, masters, vouchers
+from ledgerlift.operators import imports, masters, reconciliation, reports, vouchers
 from ledgerlift.operators.frames import aggregate, count_by, extend, union_all
 from ledgerlift.operators.imports import VERSION_KEY
 from ledgerlift.operators.masters import MasterMode
-from ledgerlift.operators.vouchers import VOUCHER_KEY
-from ledgerlift.sinks.books import LEDGERS, LEGS, VOUCHERS, Books, BookTable, Change
+from ledgerlift.operators.vouchers import BILL_FIELDS, VOUCHER_KEY, as_movements
+from ledgerlift.sinks.books import (
+    ALLOCATIONS,
+    BILL_COLUMNS,
+    LEDGERS,
+    LEGS,
+    VOUCHERS,
+    Books,
+    BookTable,
+    Change,
+)
 from ledgerlift.storage import stage
 
 log = logging.getLogger(__name__)
 
-REFUSED = BookTable("refused_vouchers", {**VOUCHERS.columns, "outcome": "string"})
+_SIDES = {"debit": "decimal(28,2)", "credit": "decimal(28,2)"}
+
+# The quarantine holds all that is needed to offer a voucher again.
+REFUSED = BookTable(
+    "refused_vouchers",
+    {**VOUCHERS.columns, **BILL_COLUMNS, **_SIDES, "outcome": "string"},
+    key=VOUCHER_KEY,
+)
+REFUSED_LEGS = BookTable("refused_legs", LEGS.columns, key=VOUCHER_KEY)
 IMPORT_COUNTS = BookTable(
     "import_counts",
     {"company_id": "bigint", "voucher_type": "string", "imported": "bigint", "refused": "bigint"},
@@ -63,26 +81,27 @@ def import_all_masters(
 def open_sales_books(books: Books, invoices: DataFrame) -> None:
     """Start the books with one sales voucher per invoice, unless that has been done."""
     lines = imports.as_original(invoices)
-    books.commit(
-        [Change(VOUCHERS, imports.versions(lines)), Change(LEGS, imports.version_legs(lines))],
-        label="original: sales",
-    )
+    sales, legs = imports.versions(lines), imports.version_legs(lines)
+    changes = [Change(VOUCHERS, sales), Change(LEGS, legs), Change(ALLOCATIONS, sales)]
+    books.commit(changes, label="original: sales")
 
 
 def import_versions(books: Books, lines: DataFrame, mode: VoucherMode) -> DataFrame:
     """Offer the invoices of later exports to the books; return each version's ``outcome``.
 
-    Vouchers and legs change in one commit. Every mode decides by what the books hold, so offering
-    the same lines again changes nothing.
+    Vouchers, legs and bills change in one commit. Every mode decides by what the books hold, so
+    offering the same lines again changes nothing.
     """
-    offered = stage(VOUCHERS.conform(imports.versions(lines)))
+    columns = BookTable("offers", {**VOUCHERS.columns, **BILL_COLUMNS})
+    offered = stage(columns.conform(imports.versions(lines)))
     decided = stage(mode(offered, books.read(VOUCHERS)))
     accepted = decided.where("outcome IN ('added', 'replaced')")
     legs = imports.legs_of(accepted, imports.version_legs(lines), VERSION_KEY)
     counts = count_by(decided, "outcome")
     replaced = decided.where("outcome = 'replaced'") if "replaced" in counts else None
     if counts.keys() & {"added", "replaced"}:
-        books.commit([Change(VOUCHERS, accepted, replaced), Change(LEGS, legs, replaced)])
+        changed = ((VOUCHERS, accepted), (LEGS, legs), (ALLOCATIONS, accepted))
+        books.commit([Change(table, rows, replaced) for table, rows in changed])
     log.info("versions by outcome: %s", counts)
     return decided
 
@@ -102,6 +121,15 @@ class ImportResult:
     offered_legs: DataFrame
 
 
+def additions(new: DataFrame, legs: DataFrame) -> list[Change]:
+    """The changes that book the vouchers ``new``, with their bills and those of ``legs``."""
+    return [
+        Change(VOUCHERS, new),
+        Change(LEGS, imports.legs_of(new, legs, VOUCHER_KEY)),
+        Change(ALLOCATIONS, new.where("bill_type IS NOT NULL")),
+    ]
+
+
 def guarded_import(
     books: Books, clean: Tables, export_id: str = "original", test_run: bool = False
 ) -> ImportResult:
@@ -118,7 +146,7 @@ def guarded_import(
         return books.read(LEDGERS)
 
     steps = (
-        lambda: stage(imports.as_original(vouchers.all_vouchers(clean))),
+        lambda: stage(imports.as_original(vouchers.all_vouchers(clean, more=BILL_FIELDS))),
         lambda: stage(imports.as_original(vouchers.all_postings(clean))),
         known_ledgers,
     )
@@ -132,13 +160,22 @@ def guarded_import(
         refused="count_if(outcome <> 'imported')",
     )
     if not test_run:
-        new = outcomes.where("outcome = 'imported' AND is_new")
+        refused = outcomes.where("outcome <> 'imported'")
         books.commit(
             [
-                Change(VOUCHERS, new),
-                Change(LEGS, imports.legs_of(new, legs, VOUCHER_KEY)),
-                Change(REFUSED, outcomes.where("outcome <> 'imported'"), rewrite=True),
+                *additions(outcomes.where("outcome = 'imported' AND is_new"), legs),
+                Change(REFUSED, refused, rewrite=True),
+                Change(REFUSED_LEGS, imports.legs_of(refused, legs, VOUCHER_KEY), rewrite=True),
                 Change(IMPORT_COUNTS, counts, rewrite=True),
             ]
         )
     return ImportResult(outcomes, counts, legs)
+
+
+def compare_balances(
+    books: Books, clean: Tables, offered_legs: DataFrame, cutoff: dt.date
+) -> DataFrame:
+    """The trial balance of all offered legs against that of the written books."""
+    source = reports.trial_balance(as_movements(offered_legs), masters.ledger_masters(clean), cutoff)
+    target = reports.trial_balance(as_movements(books.read(LEGS)), books.read(LEDGERS), cutoff)
+    return reconciliation.trial_balances(source, target)

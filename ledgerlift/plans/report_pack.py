@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlift.concurrency import side_by_side
 from ledgerlift.entities import ACCOUNTS
 from ledgerlift.operators import bills, checks, hierarchy, masters, reconciliation, reports, tax
+from ledgerlift.operators.vouchers import as_movements
 from ledgerlift.plans.clean_layer import read_clean_layer
 from ledgerlift.plans.posting_tables import read_posting_table
 from ledgerlift.sinks.tables import read_table, write_table
@@ -44,14 +45,14 @@ def write_reports(
         return read_report(spark, output, "outstanding_bills")
 
     direct = {
-        "trial_balance": lambda: reports.trial_balance(postings, ledgers, cutoff),
+        "trial_balance": lambda: reports.trial_balance(as_movements(postings), ledgers, cutoff),
         "outstanding_bills": lambda: bills.outstanding(allocations),
         "day_book": lambda: reports.day_book(vouchers),
         "account_book": lambda: reports.account_book(postings, ledgers),
         "voucher_sample": lambda: reports.voucher_sample(vouchers),
         "voucher_imbalance": lambda: checks.voucher_imbalance(vouchers),
         "imbalance_causes": lambda: checks.imbalance_causes(clean),
-        "missing_ledgers": lambda: checks.missing_ledgers(postings, ledgers),
+        "missing_ledgers": lambda: checks.missing_ledgers(as_movements(postings), ledgers),
         "duplicate_voucher_numbers": lambda: checks.duplicate_numbers(vouchers),
         "payment_allocation_check": lambda: checks.payment_allocations(clean),
         "credit_note_links": lambda: checks.credit_note_links(clean),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators import backup_files
-from ledgerlift.plans import backup_migration
+from ledgerlift.plans import backup_intake, backup_migration
 from ledgerlift.sources.backups import Backups, from_table
-from ledgerlift.sources.tables import read_backup_files
+from ledgerlift.sources.tables import read_backup_files, read_companies
 from ledgerlift.storage import new_folder
 
 
@@ -13,6 +13,12 @@ def _backups(spark: SparkSession, data_dir: str) -> Backups:
     return from_table(read_backup_files(spark, data_dir).drop("received_at"))
 
 
+def identify_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each backup to a company by its folder names, or say why that is not possible."""
+    backups, companies = _backups(spark, data_dir), read_companies(spark, data_dir)
+    return backup_intake.take_in(backups, new_folder(spark, "intake"), companies).drop("backup_name")
+
+
 def verify_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each backup's root folder, and which of the twelve expected files it holds."""
     return backup_files.pick_files(_backups(spark, data_dir).listing)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlift.concurrency import side_by_side
 from ledgerlift.entities import INVOICES
 from ledgerlift.functions import money
 from ledgerlift.functions.sql import literal
@@ -9,9 +10,10 @@ from ledgerlift.operators import imports
 from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.operators.masters import MasterMode
 from ledgerlift.operators.vouchers import LEG_FIELDS, VOUCHER_KEY
-from ledgerlift.plans import book_imports
+from ledgerlift.plans import book_imports, file_imports, repair
+from ledgerlift.plans.file_imports import FileMode
 from ledgerlift.sinks.books import LEDGERS, LEGS, VOUCHERS, Books
-from ledgerlift.sources.tables import read_clean, read_feed
+from ledgerlift.sources.tables import read_clean, read_feed, read_import_files
 from ledgerlift.storage import new_folder
 
 SALES_VOUCHER_COLUMNS = (
@@ -52,6 +54,29 @@ def guarded_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.outcomes.select(*VOUCHER_KEY, "guid", "outcome")
 
 
+def repair_and_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a guarded import, map or create the ledgers not found and offer their vouchers again."""
+    books = Books(spark, new_folder(spark, "books"))
+    book_imports.guarded_import(books, read_clean(spark, data_dir))
+    return repair.repair_and_reimport(books)
+
+
+def merge_all_voucher_types(
+    spark: SparkSession, data_dir: str, prefix: str = "TARGET"
+) -> DataFrame:
+    """Validate XML voucher files of all six types, and load them into books under each mode."""
+    offers = file_imports.Offers(read_import_files(spark, data_dir), prefix)
+
+    def load(mode: FileMode) -> DataFrame:
+        books = Books(spark, new_folder(spark, "books"))
+        decided = file_imports.import_offers(books, offers, mode)
+        return file_imports.import_figures(books, decided).selectExpr(
+            "company_id", f"{literal(mode.value)} AS import_mode", "* EXCEPT (company_id)"
+        )
+
+    return union_all(side_by_side(spark, load, FileMode))
+
+
 def merge_masters_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all ledgers by name, adding up the opening balances of those that already exist."""
     return _merged_masters(spark, data_dir, MasterMode.COMBINE).drop("gstin", "email")

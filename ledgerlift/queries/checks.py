@@ -27,7 +27,7 @@ def imbalance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledgers that vouchers post to but no master creates."""
     clean = read_clean(spark, data_dir)
-    return checks.missing_ledgers(vouchers.all_postings(clean), masters.ledger_masters(clean))
+    return checks.missing_ledgers(vouchers.all_movements(clean), masters.ledger_masters(clean))
 
 
 def tax_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def tax_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.document_issues(read_clean(spark, data_dir))
 
 
+def tax_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each company's six tax ledgers exist, in the right group and of the right type."""
+    return tax.ledger_check(read_clean(spark, data_dir))
+
+
 def party_tax_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and vendors whose tax id or registration type would be imported wrongly."""
     return tax.party_issues(read_typed(spark, data_dir))

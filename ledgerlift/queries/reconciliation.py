@@ -4,11 +4,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.operators import bills, masters, reconciliation, reports, tax, vouchers
-from ledgerlift.plans.book_imports import guarded_import
-from ledgerlift.queries.reports import CUTOFF
-from ledgerlift.sinks.books import LEDGERS, LEGS, Books
-from ledgerlift.sources.tables import read_clean
+from ledgerlift.operators import bills, reconciliation, tax, vouchers
+from ledgerlift.operators.cleaning import clean_tables
+from ledgerlift.plans.book_imports import compare_balances, guarded_import
+from ledgerlift.plans.landed_tables import admit_tables
+from ledgerlift.plans.signoff import sign_off
+from ledgerlift.queries.reports import CUTOFF, trial_balance
+from ledgerlift.sinks.books import Books
+from ledgerlift.sources.tables import read_clean, read_typed
 from ledgerlift.storage import new_folder
 
 
@@ -18,11 +21,7 @@ def reconcile_trial_balance(
     """The trial balance of all source vouchers against that of the books after a guarded import."""
     clean = read_clean(spark, data_dir)
     books = Books(spark, new_folder(spark, "books"))
-    offered = guarded_import(books, clean).offered_legs
-    return reconciliation.trial_balances(
-        source=reports.trial_balance(offered, masters.ledger_masters(clean), cutoff),
-        target=reports.trial_balance(books.read(LEGS), books.read(LEDGERS), cutoff),
-    )
+    return compare_balances(books, clean, guarded_import(books, clean).offered_legs, cutoff)
 
 
 def reconcile_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +38,15 @@ def reconcile_customer_balances(spark: SparkSession, data_dir: str) -> DataFrame
 def reconcile_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax that documents state against the tax that is posted, per month and kind."""
     return tax.reconcile(read_clean(spark, data_dir))
+
+
+def reconcile_profiles(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Each party's closing balance under the itemized profile against that under the summary one."""
+    itemized = trial_balance(spark, data_dir, cutoff)
+    return reconciliation.profiles(read_typed(spark, data_dir), itemized, cutoff)
+
+
+def migration_signoff(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Test-import every company, compare the books with the source, and say who may go live."""
+    output = new_folder(spark, "signoff")
+    return sign_off(spark, clean_tables(admit_tables(spark, data_dir, output)), output, cutoff)

@@ -26,8 +26,8 @@ def account_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_balance(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Opening, debits, credits and closing balance of every ledger at the cut-off date."""
     clean = read_clean(spark, data_dir)
-    postings = vouchers.all_postings(clean)
-    return reports.trial_balance(postings, masters.ledger_masters(clean), cutoff)
+    movements = vouchers.all_movements(clean)
+    return reports.trial_balance(movements, masters.ledger_masters(clean), cutoff)
 
 
 def financial_statements(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
@@ -87,6 +87,13 @@ def voucher_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int
     return reports.voucher_sample(vouchers.all_headers(read_clean(spark, data_dir)), size, seed)
 
 
+def voucher_sample_details(
+    spark: SparkSession, data_dir: str, size: int = 10, seed: int = 42
+) -> DataFrame:
+    """The sampled vouchers in full: narration, legs, bill references and each leg's source row."""
+    return reports.sample_details(read_clean(spark, data_dir), size, seed)
+
+
 def approx_migration_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs and estimated distinct companies and ledgers per voucher type and month."""
     return estimates.migration_volume(vouchers.all_postings(read_clean(spark, data_dir)))

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.entities import ACCOUNTS, BILLS
-from ledgerlift.operators import clusters, masters, spelling, suggestions, vouchers
+from ledgerlift.operators import clusters, masters, repairs, spelling, suggestions, vouchers
 from ledgerlift.sources.tables import read_clean
 from ledgerlift.storage import stage
 
@@ -29,13 +29,13 @@ def duplicate_party_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_ledger_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ledger that is not found, the master that it is most likely a misspelling of."""
     clean = read_clean(spark, data_dir)
-    return spelling.suggest_names(vouchers.all_postings(clean), masters.ledger_masters(clean))
+    return spelling.suggest_names(vouchers.all_movements(clean), masters.ledger_masters(clean))
 
 
 def suggest_missing_masters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ledger that is not found, the master to create, grouped by how vouchers use it."""
+    """For each ledger that is not found, the master to map it to or to create, with its group."""
     clean = read_clean(spark, data_dir)
-    return masters.masters_to_create(vouchers.all_postings(clean), masters.ledger_masters(clean))
+    return repairs.ledger_repairs(vouchers.all_movements(clean), masters.ledger_masters(clean))
 
 
 def suggest_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,32 @@
-"""Read raw backups: from a table of files, from unpacked folders, or from ZIP archives."""
+"""Read raw backups: from a table of files, or from a folder of ZIP archives and unpacked backups.
 
-import io
-import re
+Spark's file index hides every name that begins with ``_`` or ``.``, and keeps all paths in one
+process. A folder is therefore listed and read in tasks, through PyArrow's file systems.
+"""
+
+import codecs
 import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from io import BufferedReader
+from typing import BinaryIO
 
-import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift import storage
 from ledgerlift.functions.sql import literal
 from ledgerlift.operators.frames import aggregate, extend
-from ledgerlift.operators.skew import lookup, running_totals
+from ledgerlift.operators.skew import lookup
+from ledgerlift.workers import expand_rows
 
 # Small enough that a reader's batch of some thousand chunks fits in memory.
 CHUNK_CHARACTERS = 1 << 16
-CHUNK_LINES = 256
+SPLIT_BYTES = 32 << 20
+
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -29,10 +38,13 @@ class Backups:
             ``file_id`` that rises with its position there.
         chunks: by ``company_id`` and ``file_id``, the files' ``text`` without byte order mark, in
             pieces of whole lines that ``chunk`` puts in order.
+        entries: for backups found in a folder, whose ``company_id`` only tells them apart until
+            they are assigned: each one's own ``backup_name``, and its ``fault`` if it has one.
     """
 
     listing: DataFrame
     chunks: DataFrame
+    entries: DataFrame | None = None
 
 
 def from_table(files: DataFrame, chunk_characters: int = CHUNK_CHARACTERS) -> Backups:
@@ -47,88 +59,116 @@ def from_table(files: DataFrame, chunk_characters: int = CHUNK_CHARACTERS) -> Ba
     return Backups(files.drop("file_text"), chunks)
 
 
-def from_folder(spark: SparkSession, folder: str, chunk_lines: int = CHUNK_LINES) -> Backups:
-    """Backups unpacked into ``<folder>/<company_id>/``. Their files are positioned by path.
-
-    Files are read as lines, so a large one is split over many tasks.
-    """
-
-    def reader():
-        return spark.read.options(recursiveFileLookup=True, lineSep="\n")
-
-    def located(files: DataFrame) -> DataFrame:
-        path = "url_decode(replace(uri, '+', '%2B'))"
-        root = re.escape(storage.absolute_path(spark, folder))
-        layout = literal(rf"(?s){root}/(-?[0-9]+)/(.+)")
-        return extend(
-            files,
-            company_id=f"try_cast(regexp_extract({path}, {layout}, 1) AS bigint)",
-            member_path=f"regexp_extract({path}, {layout}, 2)",
-        ).where("company_id IS NOT NULL")
-
-    # Only the file index knows the empty files, which no scan visits.
-    uris = pd.DataFrame({"uri": reader().text(folder).inputFiles()}, dtype=object)
-    paths = located(spark.createDataFrame(uris, "uri string")).drop("uri")
-    listing = running_totals(paths, ["company_id"], order=["member_path"], file_id="1L")
-
-    lines = reader().text(folder, pathGlobFilter="*.csv").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_no",
-        r"concat(value, '\n') AS line",
-    )
-    chunks = aggregate(
-        extend(lines, chunk=f"struct(split_start, line_no div {chunk_lines} AS run)"),
-        ["uri", "chunk"],
-        text="concat_ws('', sort_array(collect_list(struct(line_no, line))).line)",
-    )
-    identified = lookup(located(chunks), listing, ["company_id", "member_path"], how="inner")
-    return Backups(listing, identified.select("company_id", "file_id", "chunk", "text"))
+def _locate(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder that is named as Hadoop names it."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    scheme, _, host, path = folder.split("/", 3)
+    files, top = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}//{host}/")
+    return files, f"{top.rstrip('/')}/{path}"
+
+
+def _list_entries(folder: str, _seed: int) -> Iterator[tuple[str, bool]]:
+    files, path = _locate(folder)
+    for entry in files.get_file_info(fs.FileSelector(path)):
+        yield entry.base_name, entry.type != fs.FileType.Directory
+
+
+def _list_members(folder: str, name: str, packed: bool) -> Iterator[tuple]:
+    """A row with ``file_id`` 0 for the backup itself, and one for each of its files."""
+    files, path = _locate(folder)
+    members, fault = [], None
+    if not packed:
+        found = files.get_file_info(fs.FileSelector(f"{path}/{name}", recursive=True))
+        within = len(f"{path}/{name}/")
+        members = sorted((file.path[within:], file.size) for file in found if file.is_file)
+    elif not name.lower().endswith(".zip"):
+        fault = "not_a_backup"
+    else:
+        with files.open_input_file(f"{path}/{name}") as content:
+            try:
+                listed = zipfile.ZipFile(content).infolist()
+                members = [(each.filename, 0) for each in listed if not each.is_dir()]
+            except _UNREADABLE:
+                fault = "damaged"
+    yield name, packed, fault, 0, None, None
+    for file_id, member in enumerate(members, start=1):
+        yield name, packed, None, file_id, *member
+
+
+def _pieces(content: BinaryIO, start: int, end: float, size: int) -> Iterator[tuple[int, str]]:
+    """The lines that begin from ``start`` up to ``end``, in pieces, each with its offset."""
+    if start:
+        content.seek(start - 1)
+        start += len(content.readline()) - 1
+    while start < end and (piece := content.read(min(size, end - start))):
+        piece += b"" if piece.endswith(b"\n") else content.readline()
+        text = piece if start else piece.removeprefix(codecs.BOM_UTF8)
+        yield start, text.decode(errors="replace")
+        start += len(piece)
+
+
+def _read_split(folder: str, size: int, split_bytes: int, *split) -> Iterator[tuple]:
+    """The pieces of one split of a file, or of one whole member; null where that is damaged."""
+    backup_id, file_id, name, packed, member_path, start = split
+    files, path = _locate(folder)
+    if not packed:
+        with BufferedReader(files.open_input_file(f"{path}/{name}/{member_path}")) as content:
+            for piece in _pieces(content, start, start + split_bytes, size):
+                yield backup_id, file_id, *piece
+        return
+    with files.open_input_file(f"{path}/{name}") as content, zipfile.ZipFile(content) as archive:
+        member = [each for each in archive.infolist() if not each.is_dir()][file_id - 1]
+        try:
+            for piece in _pieces(archive.open(member), 0, float("inf"), size):
+                yield backup_id, file_id, *piece
+        except _UNREADABLE:
+            yield backup_id, file_id, 0, None
 
 
-def from_archives(
-    spark: SparkSession, folder: str, chunk_characters: int = CHUNK_CHARACTERS
+def from_folder(
+    spark: SparkSession,
+    folder: str,
+    chunk_characters: int = CHUNK_CHARACTERS,
+    split_bytes: int = SPLIT_BYTES,
 ) -> Backups:
-    """Backups packed as ``<folder>/<company_id>.zip``, each unpacked by a task.
+    """Everything directly within ``folder``, under any name, as backups that are not yet assigned.
 
-    A damaged member is listed without text, and a damaged archive as a single stray file, so that
-    both show up in the reports and stop no other company.
+    The files of an unpacked backup are positioned by path, and a large one is read by many tasks.
+    A damaged member of an archive is listed without text. A damaged archive, and a file that is no
+    archive, is an entry with a fault; neither stops any other backup.
     """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    folder = storage.qualified(spark, folder)
+    entry = "backup_name string, packed boolean"
+    found = expand_rows(spark.range(1, numPartitions=1), partial(_list_entries, folder), entry)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = expand_rows(
+        found.repartition(tasks),
+        partial(_list_members, folder),
+        f"{entry}, fault string, file_id bigint, member_path string, bytes bigint",
+    )
+    members = storage.stage(extend(listed, company_id="xxhash64(backup_name)"))
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for company_id, content in zip(batch.company_id, batch.content):
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                except zipfile.BadZipFile:
-                    yield pd.DataFrame([(company_id, 1, "damaged archive", 0, None)])
-                    continue
-                members = (member for member in archive.infolist() if not member.is_dir())
-                for file_id, member in enumerate(members, start=1):
-                    for chunk, text in enumerate(texts(archive, member)):
-                        yield pd.DataFrame([(company_id, file_id, member.filename, chunk, text)])
-
-    def texts(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str | None]:
-        yield ""
-        if not member.filename.endswith(".csv"):
-            return
-        try:
-            with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", "\n") as content:
-                while lines := content.readlines(chunk_characters):
-                    yield "".join(lines)
-        except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError):
-            yield None
-
-    company = r"try_cast(regexp_extract(path, r'([^/]+)\.zip\z', 1) AS bigint)"
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip")
+    file_key = ["company_id", "file_id"]
+    splits = members.where("endswith(member_path, '.csv')").selectExpr(
+        *file_key,
+        "backup_name",
+        "packed",
+        "member_path",
+        f"explode(sequence(0L, bytes, {split_bytes}L)) AS start",
+    )
     pieces = storage.stage(
-        archives.selectExpr(f"{company} AS company_id", "content")
-        .where("company_id IS NOT NULL")
-        .mapInPandas(
-            unpack, "company_id bigint, file_id bigint, member_path string, chunk int, text string"
+        expand_rows(
+            splits.repartition(tasks),
+            partial(_read_split, folder, chunk_characters, split_bytes),
+            "company_id bigint, file_id bigint, chunk bigint, text string",
         )
     )
-    file_key = ["company_id", "file_id"]
     damaged = pieces.where("text IS NULL").select(*file_key)
-    chunks = lookup(pieces.where("chunk > 0").drop("member_path"), damaged, file_key, "left_anti")
-    return Backups(pieces.where("chunk = 0").select(*file_key, "member_path"), chunks)
+    return Backups(
+        members.where("file_id > 0").select(*file_key, "member_path"),
+        lookup(pieces.where("text <> ''"), damaged, file_key, "left_anti"),
+        aggregate(members, ["company_id", "backup_name"], fault="max(fault)"),
+    )

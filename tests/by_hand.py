@@ -1,13 +1,18 @@
 """Slow and obvious versions, in plain Python, of the things that SQL cannot state."""
 
+import datetime as dt
 import re
 from collections import Counter
 from pathlib import Path
+from xml.etree.ElementTree import Element, ParseError, fromstring
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerlift.entities import CSV_HEADERS, ENTITIES, Entity, Kind
+from ledgerlift.functions.cells import WHITE_SPACE
+from ledgerlift.import_format import DATE, Node, documents
+from ledgerlift.plans.itemized_import import VOUCHER_SETS
 from tests.compare import stated
 
 Records = list[list[str]]
@@ -115,3 +120,46 @@ def edit_distance(one: str, other: str) -> int:
             row.append(min(row[-1] + 1, previous[place + 1] + 1, previous[place] + (left != right)))
         previous = row
     return previous[-1]
+
+
+def _fits(text: str, node: Node) -> bool:
+    if node.form and not re.fullmatch(node.form, text.strip(WHITE_SPACE)):
+        return False
+    try:
+        return node.form != DATE or bool(dt.date.fromisoformat(text.strip(WHITE_SPACE)))
+    except ValueError:
+        return False
+
+
+def _is_sound(element: Element, node: Node) -> bool:
+    """Whether an element follows the format. What the message holds is judged on its own."""
+    if node.tag == "TARGETMESSAGE":
+        return True
+    known = {child.tag: (rank, child) for rank, group in enumerate(node.groups) for child in group}
+    tags = [child.tag for child in element]
+    if not set(tags) <= set(known) or tags != sorted(tags, key=lambda tag: known[tag][0]):
+        return False
+    marks = {f"@{name}": value for name, value in element.items() if f"@{name}" in known}
+    counts = Counter([*tags, *marks])
+    return (
+        _fits(element.text or "", node)
+        and all(counts[c.tag] >= c.required for c in node.children())
+        and all(counts[c.tag] <= 1 or c.repeatable for c in node.children())
+        and all(_fits(value, known[mark][1]) for mark, value in marks.items())
+        and all(_is_sound(child, known[child.tag][1]) for child in element)
+    )
+
+
+def sound_vouchers(file_set: str | None, text: str) -> list[Element]:
+    """The vouchers of an itemized file that an importer would accept, from its whole tree."""
+    if file_set not in [each.name for each in VOUCHER_SETS] or "<!DOCTYPE" in text:
+        return []
+    try:
+        root = fromstring(text)
+    except ParseError:
+        return []
+    nodes = {path.rpartition("/")[2]: node for path, node in documents("TARGET")[file_set].descendants()}
+    if root.tag != "ENVELOPE" or not _is_sound(root, nodes["ENVELOPE"]):
+        return []
+    offered = root.findall("BODY/IMPORTDATA/REQUESTDATA/TARGETMESSAGE/VOUCHER")
+    return [voucher for voucher in offered if _is_sound(voucher, nodes["VOUCHER"])]

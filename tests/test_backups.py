@@ -9,13 +9,13 @@ import pytest
 
 from ledgerlift.entities import ENTITIES
 from ledgerlift.operators import backup_files
-from ledgerlift.plans import backup_migration
+from ledgerlift.plans import backup_intake, backup_migration
 from ledgerlift.plans.import_folder import RunOptions
 from ledgerlift.queries import backups as queries
 from ledgerlift.sinks.tables import read_table
 from ledgerlift.sources import backups
 from tests import by_hand
-from tests.compare import bag, snapshot, stated
+from tests.compare import assert_rows, bag, snapshot, stated
 from tests.exports import write_export
 
 
@@ -24,6 +24,11 @@ def records_of(source):
     return bag(backup_files.records(fields).drop("fields"))
 
 
+def taken_in(spark, folder, output, **sizes):
+    found = backups.from_folder(spark, str(folder), **sizes)
+    return backup_intake.assigned(found, backup_intake.take_in(found, str(output)))
+
+
 def files_in(data_dir):
     return pq.read_table(f"{data_dir}/export_files.parquet").to_pylist()
 
@@ -70,16 +75,19 @@ def test_file_checks(spark, request, export):
     )
 
 
-def test_a_folder_reads_like_a_table(spark, distinct_files_dir, tmp_path):
+@pytest.mark.parametrize("root", ["x/", "_export/", ".bak/"])
+def test_a_folder_reads_like_a_table(spark, distinct_files_dir, tmp_path, root):
     files = files_in(distinct_files_dir)
-    source = backups.from_folder(spark, unpack(tmp_path / "all (1) + more", files), chunk_lines=2)
+    files = [{**file, "member_path": file["member_path"].replace("x/", root)} for file in files]
+    folder = unpack(tmp_path / "all (1) + 100%20", files)
+    source = taken_in(spark, folder, tmp_path / "output", chunk_characters=300, split_bytes=1000)
     assert bag(source.listing.select("company_id", "member_path")) == Counter(
         (file["company_id"], file["member_path"]) for file in files
     )
     assert records_of(source) == by_hand.ingested_records(distinct_files_dir)
 
 
-def test_archives_read_like_a_table(spark, distinct_files_dir, tmp_path):
+def test_archives_read_like_a_table(spark, distinct_files_dir, tmp_path, tmp_path_factory):
     for file in files_in(distinct_files_dir):
         with zipfile.ZipFile(tmp_path / f"{file['company_id']}.zip", "a") as archive:
             archive.writestr(file["member_path"], file["file_text"] or "")
@@ -89,9 +97,47 @@ def test_archives_read_like_a_table(spark, distinct_files_dir, tmp_path):
         archive.writestr("Item.csv", "Item Name\n" + "Lamp\n" * 9000 + "Desk\n")
     (tmp_path / "99.zip").write_bytes((tmp_path / "99.zip").read_bytes().replace(b"Desk", b"Disk"))
 
-    source = backups.from_archives(spark, str(tmp_path), chunk_characters=200)
+    output = str(tmp_path_factory.mktemp("intake"))
+    source = taken_in(spark, tmp_path, output, chunk_characters=200)
     assert records_of(source) == by_hand.ingested_records(distinct_files_dir)
-    assert source.listing.where("company_id > 90").count() == 2
+    damaged = backup_intake.read_assignments(spark, output).where("company_id > 90")
+    assert dict(damaged.select("company_id", "status").collect()) == {98: "damaged", 99: "assigned"}
+
+
+def test_every_entry_of_a_folder_is_assigned_or_reported(spark, tmp_path):
+    folder, output = tmp_path / "backups", str(tmp_path / "output")
+    places = ["_Elm", ".old/oak_2025-03-31", "Yew", "yew_2024-01-01", "Fir", "Box", "7", "Whose"]
+    items = {"member_path": "Item.csv", "file_text": "Item Name\nA"}
+    unpack(folder, [{"company_id": place, **items} for place in places])
+    with zipfile.ZipFile(folder / "Ash  Ltd_2025-03-31.ZIP", "w") as archive:
+        archive.writestr("Item.csv", "Item Name\nB\n")
+    (folder / "_2025-01-01").mkdir()
+    (folder / "notes.txt").write_text("no backup")
+    names = enumerate(["ash ltd", "_Elm", " Oak", "Yew", "Fir", "FIR"], start=1)
+    companies = spark.createDataFrame(names, "company_id long, company_name string")
+    choices = spark.createDataFrame([("Box", 9)], "backup string, company_id long")
+
+    found = backups.from_folder(spark, str(folder))
+    assignments = backup_intake.take_in(found, output, companies, choices)
+    assert_rows(
+        assignments,
+        """
+        backup_name             | files | candidates | company_id | status
+        Ash  Ltd_2025-03-31.ZIP | 1     | 1          | 1          | assigned
+        _Elm                    | 1     | 1          | 2          | assigned
+        .old                    | 1     | 1          | 3          | assigned
+        7                       | 1     | 0          | 7          | assigned
+        Box                     | 1     | 0          | 9          | assigned
+        Yew                     | 1     | 1          | 4          | duplicate
+        yew_2024-01-01          | 1     | 1          | 4          | duplicate
+        Fir                     | 1     | 2          |            | ambiguous
+        Whose                   | 1     | 0          |            | unknown
+        _2025-01-01             | 0     | 0          |            | unnamed
+        notes.txt               | 0     | 0          |            | not_a_backup""",
+    )
+    assert read_table(spark, f"{output}/reports/unassigned_backups").count() == 6
+    sets = backup_migration.migrate_summary(found, output, RunOptions(through=2), assignments)
+    assert sorted(row[0] for row in sets.where("status = 'written'").collect()) == [1, 2, 3, 7, 9]
 
 
 def test_itemized_migration(spark, unruly_dir, landed_by_hand):
@@ -117,7 +163,7 @@ def test_summary_migration(spark, unruly_dir, landed_by_hand):
 
 def test_absent_columns_have_stand_ins_but_blank_cells_do_not(spark, tmp_path):
     header = "CustomerPayment ID,Payment Number,Date,CustomerID,Customer Name,Deposit To,Amount"
-    record = "9999999999999999999,P-1,2024-01-05,7,Ash,Till,10"
+    record = "9999999999999999999,P-1,31-31-2024,7,Ash,Till,10"
     texts = {
         1: f"{header}\n{record},surplus\n{record}\n",
         2: f"{header},Description,Invoice Number,Branch,Fax\n{record},,,North\n",
@@ -142,6 +188,8 @@ def test_absent_columns_have_stand_ins_but_blank_cells_do_not(spark, tmp_path):
     assert [(row.row_id, row.other_cells) for row in raw] == [(2, []), (1, [("Branch", "North")])]
     (malformed,) = read_table(spark, f"{output}/quarantine/malformed_records").collect()
     assert (malformed.company_id, malformed.record_no, malformed.fields[-1]) == (1, 1, "surplus")
+    rejected = read_table(spark, f"{output}/quarantine/rejected_rows").collect()
+    assert [row.cells["payment_date"] for row in rejected] == ["31-31-2024"] * 2
 
     finished = snapshot(output)
     for migrate in (backup_migration.migrate_itemized, backup_migration.migrate_summary):

@@ -3,11 +3,17 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from ledgerlift.operators.frames import aggregate
-from ledgerlift.operators.skew import lookup, position_block, running_totals
+from ledgerlift.operators.skew import (
+    lookup,
+    position_block,
+    running_totals,
+    running_totals_of_many_keys,
+)
 from ledgerlift.queries import catalog
 from ledgerlift.session import settings
 from tests.compare import bag
@@ -24,8 +30,16 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("block", [None, position_block("position")], ids=["range", "position"])
-def test_running_totals_carry_across_blocks(spark, block):
+@pytest.mark.parametrize(
+    "summed",
+    [
+        running_totals,
+        partial(running_totals, block=position_block("position")),
+        partial(running_totals_of_many_keys, rows_per_key=100),
+    ],
+    ids=["range", "position", "by_size"],
+)
+def test_running_totals_carry_across_blocks(spark, summed):
     rng = random.Random(2)
     rows = [
         (rng.choice(["hot", "hot", None, f"cold {position % 50}"]), position, rng.randrange(-9, 9))
@@ -39,7 +53,7 @@ def test_running_totals_carry_across_blocks(spark, block):
 
     table = spark.createDataFrame(rows, "key string, position long, value long")
     with settings(spark, SMALL_PARTITIONS):
-        totals = running_totals(table, ["key"], ["position"], block, count="1", total="value")
+        totals = summed(table, ["key"], ["position"], count="1", total="value")
         assert bag(totals) == expected
 
 
@@ -62,6 +76,20 @@ def test_plans_stay_in_the_jvm_and_force_no_broadcast(spark, sample_dir, name):
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["trade_voucher_xml", "payment_journal_xml", "summary_voucher_xml"])
+def test_no_rendered_text_is_broadcast_under_default_settings(spark, sample_dir, name):
+    nodes = [catalog()[name](spark, sample_dir)._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    broadcasts = [node.toString() for node in nodes if node.nodeName() == "BroadcastExchange"]
+    assert any("collect_list" in node.simpleString(100) for node in nodes)
+    assert not any(re.search("collect_list|</", below) for below in broadcasts)
+
+
+def test_the_trial_balance_reads_each_table_once(spark, sample_dir):
+    assert plan_of(catalog()["trial_balance"](spark, sample_dir)).count("FileScan") == 9
+
+
 def test_lines_are_numbered_within_blocks_not_within_documents(spark, sample_dir):
     plan = plan_of(catalog()["post_sales"](spark, sample_dir))
     (by_row,) = re.findall(r"windowspecdefinition\(([^()]*row_id)", plan)
