@@ -95,7 +95,8 @@ def prefix_examples(
         "size(turns) AS all_turns",
         f"slice(turns, 1, first + {turns_per_task - 1}) AS turns",
     )
-    dealt = blocks.where("first = 1").union(blocks.where("first > 1").repartition("conv_id", "first"))
+    later_blocks = blocks.where("first > 1").repartition("conv_id", "first")
+    dealt = blocks.where("first = 1").union(later_blocks)
     targets = dealt.selectExpr("*", "explode(sequence(first, size(turns))) AS n_turns").selectExpr(
         "*", "turns[n_turns - 1].loss AS loss", "n_turns = all_turns AS complete"
     )

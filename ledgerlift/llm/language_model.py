@@ -111,8 +111,8 @@ class _Lexicon:
                 lowest = max(lowest, band + 1)
 
         short = F.octet_length("word") <= settings.longest_common_word
-        is_end = F.col("word") == _END
-        common = banded.where(is_end | (short & (F.col("band") >= lowest))).withColumn("end", is_end)
+        marked = banded.withColumn("end", F.col("word") == _END)
+        common = marked.where(F.col("end") | (short & (F.col("band") >= lowest)))
         order = [("end", "descending"), ("count", "descending"), ("word", "ascending")]
         table = common.toArrow().sort_by(order)
         count, band = table["count"].to_numpy(), table["band"].to_numpy()
@@ -202,13 +202,16 @@ def score_documents(
 
     model = LogBilinear.untrained(lexicon.unit_counts, settings.context, settings.dimensions)
     shards = settings.phases * (lexicon.tokens // (settings.phases * settings.shard_tokens) + 1)
-    dealt = encoded.where("NOT held_out").selectExpr("lot", "units", f"pmod(lot, {shards}) AS shard")
+    training = encoded.where("NOT held_out")
+    dealt = training.selectExpr("lot", "units", f"pmod(lot, {shards}) AS shard")
     for phase in range(settings.phases):
-        model = _train_phase(dealt.where(f"shard % {settings.phases} = {phase}"), model, settings.rate)
+        due = dealt.where(f"shard % {settings.phases} = {phase}")
+        model = _train_phase(due, model, settings.rate)
 
     def predict(batch: pa.RecordBatch) -> dict:
         units, offsets = _unpacked(batch["units"])
-        return {"log_units": run_sums(model.log_probabilities(units, offsets), offsets) / np.log(10)}
+        chances = model.log_probabilities(units, offsets)
+        return {"log_units": run_sums(chances, offsets) / np.log(10)}
 
     predicted = map_slices(
         encoded.drop("rare", "lot"),

@@ -97,7 +97,8 @@ class LogBilinear:
         for start in range(0, len(units), batch):
             chosen = examples[:, start : start + batch].astype(np.intp)
             # One draw from each equal slice of the noise keeps the shared decoys representative.
-            drawn = np.searchsorted(cumulative, (np.arange(decoys) + random.random(decoys)) / decoys)
+            quantiles = (np.arange(decoys) + random.random(decoys)) / decoys
+            drawn = np.searchsorted(cumulative, quantiles)
             gradients = model.gradients(chosen[1:], chosen[0], drawn)
             optimiser.step(gradients, rate * (1 - start / len(units)))
         return model

@@ -59,7 +59,8 @@ def _inserted(digests: str, count: int, width: str) -> str:
 
 
 def _subtract(table: str, other: str) -> str:
-    negated = "named_struct('index', c.index, 'count', -c.count, 'digest', c.digest, 'check', c.check)"
+    negated = """named_struct('index', c.index, 'count', -c.count,
+        'digest', c.digest, 'check', c.check)"""
     return _add_up(f"concat({table}, transform({other}, c -> {negated}))")
 
 
@@ -72,7 +73,8 @@ def _peel(table: str, width: str) -> str:
         'added', concat(state.added, come), 'stuck', size(gone) + size(come) = 0)"""
     step = _let("gone", lone.format(1), _let("come", lone.format(-1), peeled))
     nothing = "CAST(array() AS array<bigint>)"
-    start = f"named_struct('cells', {table}, 'removed', {nothing}, 'added', {nothing}, 'stuck', false)"
+    start = f"""named_struct('cells', {table},
+        'removed', {nothing}, 'added', {nothing}, 'stuck', false)"""
     return f"""aggregate(sequence(1, {_PEELING_PASSES}), {start},
         (state, pass) -> IF(state.stuck OR size(state.cells) = 0, state, {step}),
         state -> IF(size(state.cells) = 0,

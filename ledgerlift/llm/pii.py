@@ -29,7 +29,11 @@ _NOT_PROSE = re.compile(r"[0-9@=#|*/]")
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
     """Per row, its ``text`` and the ``spans`` that loose patterns find in it."""
-    spans = from_text(docs.sparkSession, lambda rows: list(map(loose_findings, as_list(rows))), LABELS)
+
+    def label(values: pa.Array) -> list[list[Finding]]:
+        return [loose_findings(text) for text in as_list(values)]
+
+    spans = from_text(docs.sparkSession, label, LABELS)
     return docs.select("text", spans.alias("spans"))
 
 
@@ -122,7 +126,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def mask(values: pa.Array) -> list[str]:
         originals = as_list(values)
         return [
-            replace_spans(text, ((start, end, f"[{kind.upper()}]") for kind, start, end, _ in spans))
+            replace_spans(text, ((*span, f"[{kind.upper()}]") for kind, *span, _ in spans))
             for text, spans in zip(originals, _find(originals, tagger))
         ]
 

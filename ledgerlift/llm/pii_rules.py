@@ -39,7 +39,11 @@ _STRICT: tuple[Rule, ...] = (
 )
 _LOOSE: tuple[Rule, ...] = (
     ("card", re.compile(r"\b([0-9]{4}(?:[ -]?[0-9]{4}){3})\b"), bool),
-    ("phone", re.compile(r"((?:\+[0-9] )?(?:\([0-9]{3}\) ?|\b[0-9]{3}-)[0-9]{3}-[0-9]{4})\b"), bool),
+    (
+        "phone",
+        re.compile(r"((?:\+[0-9] )?(?:\([0-9]{3}\) ?|\b[0-9]{3}-)[0-9]{3}-[0-9]{4})\b"),
+        bool,
+    ),
     (
         "secret",
         re.compile(r"""(?i)(?:token|secret|password|api_?key)["']? ?[=:] ?["']?([\w/+-]{16,})"""),

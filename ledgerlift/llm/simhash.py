@@ -38,7 +38,8 @@ def simhash(text: str, shingle: int) -> int:
     votes = np.zeros(64, np.int64)
     for start in range(0, count, _SHINGLES_AT_ONCE):
         shifted = (words[start + i : start + i + _SHINGLES_AT_ONCE] for i in range(size))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED)), ">u8")
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), ">u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "big", signed=True)
 
@@ -173,6 +174,7 @@ def drop_near_duplicates(
     ).alias("key")
     rows = docs.select(key, _fingerprint(docs.sparkSession, shingle))
     copies = stage(rows.groupBy("bits").agg(F.min("key").alias("key")))
-    keepers = with_roots(copies, max_distance, bucket_size).groupBy("root").agg(F.min("key").alias("key"))
+    groups = with_roots(copies, max_distance, bucket_size).groupBy("root")
+    keepers = groups.agg(F.min("key").alias("key"))
     keyed = docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["key"])
     return keyed.join(keepers.hint("merge"), "key", "left_semi").select("doc.*")

@@ -226,7 +226,7 @@ def _crf_gradients(
 def best_tags(
     scores: np.ndarray, is_text: np.ndarray, transition: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The one best path through consecutive windows, as places and their tags; 0 everywhere else."""
+    """The one best path through consecutive windows, as places and their tags; 0 elsewhere."""
     lead = (scores[:, 1:].max(axis=1, initial=-1e4) - scores[:, 0]).T.ravel()
     places = _undecided(np.where(is_text, lead, -1e4), transition)
     places = places[is_text[places]]

@@ -73,7 +73,7 @@ class TokenStore:
         store = cls(docs.sparkSession, folder)
         order = [F.col("doc_id"), F.xxhash64("text")]
         # The last key only lets a shard end between rows that are copies of each other.
-        shards = texts(docs, F.monotonically_increasing_id().alias("copy"))
+        shards = texts(docs, F.spark_partition_id().alias("copy"))
         shards = shards.repartitionByRange(*order, "copy").sortWithinPartitions(*order)
         encoded = map_slices(
             shards.drop("copy"),
@@ -123,7 +123,7 @@ class TokenStore:
     def token_range(self, first: int, end: int) -> DataFrame:
         """Ids ``first`` up to ``end`` of the whole stream, by document, from their shards alone."""
         touched = self.shards().where(f"first_token < {end} AND first_token + tokens > {first}")
-        low, high, base = touched.select(F.min("shard"), F.max("shard"), F.min("first_token")).head()
+        low, high, base = touched.selectExpr("min(shard)", "max(shard)", "min(first_token)").head()
         rows = self.documents().where(F.col("shard").between(low, high))
         starts = _with_start(rows.select("position", "n_tokens"), "position", "n_tokens")
         wanted = starts.selectExpr(

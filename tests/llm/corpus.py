@@ -21,7 +21,7 @@ def prose(seed: int, words: int) -> str:
     return "".join(parts).strip()
 
 
-# Nulls, empty and blank texts, a very long one, a repeated row, one id for two texts, and odd signs.
+# Nulls, empty and blank texts, a very long one, a repeated row, one id for two texts, odd signs.
 ODD_ROWS = [
     (1, None),
     (2, ""),

@@ -23,10 +23,12 @@ def hostile(rng):
 
 
 def test_each_reply_is_an_example_with_only_itself_under_the_loss(spark):
-    said = [("user", "Hi"), ("assistant", "a </s>"), ("user", "😀"), ("assistant", "b"), ("user", "?")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "a </s>", "😀", "b", "?"])
     turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)][::-1], SCHEMA)
     first, second = chat.prefix_examples(turns).orderBy("n_turns").collect()
-    assert first.text == "<|start|>user<|message|>Hi<|end|><|start|>assistant<|message|>a <\\/s><|end|>"
+    assert first.text == (
+        "<|start|>user<|message|>Hi<|end|><|start|>assistant<|message|>a <\\/s><|end|>"
+    )
     assert second.text.startswith(first.text) and (first.n_turns, second.n_turns) == (2, 4)
     assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["a <\\/s>", "b"]
 

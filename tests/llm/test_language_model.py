@@ -58,7 +58,8 @@ def test_the_chances_after_any_context_add_up_to_one():
 def test_gradients_equal_finite_differences_of_the_contrastive_loss():
     model, rng = random_model(6), np.random.default_rng(2)
     model.weights = {name: values.astype(float) for name, values in model.weights.items()}
-    contexts, units, decoys = rng.integers(6, size=(2, 9)), rng.integers(6, size=9), np.array([1, 4, 4])
+    contexts, units = rng.integers(6, size=(2, 9)), rng.integers(6, size=9)
+    decoys = np.array([1, 4, 4])
 
     def loss():
         w = model.weights

@@ -50,7 +50,8 @@ def planted(seed, before=None):
         ]
     )
     before = before or f"{prose(seed, 12)} {rng.randrange(2000)} {prose(seed + 0.5, 3)} "
-    return f"{before}{said} {prose(seed + 0.25, 12)}", [(kind, len(before), len(before) + len(said))]
+    text = f"{before}{said} {prose(seed + 0.25, 12)}"
+    return text, [(kind, len(before), len(before) + len(said))]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,8 @@ def test_decoding_finds_the_best_of_all_paths():
     padded = np.pad(paths, ((0, 0), (1, 1)))
     for _ in range(200):
         scores, transition = rng.normal([3, 0, 0], 3, (8, 3)), rng.normal(size=(3, 3))
-        totals = scores[np.arange(8), paths].sum(1) + transition[padded[:, :-1], padded[:, 1:]].sum(1)
+        moves = transition[padded[:, :-1], padded[:, 1:]]
+        totals = scores[np.arange(8), paths].sum(axis=1) + moves.sum(axis=1)
         places, tags = best_tags(scores[:, :, None], np.ones(8, bool), transition)
         assert np.bincount(places, tags, 8).tolist() == paths[totals.argmax()].tolist()
 

@@ -34,7 +34,8 @@ def test_each_planted_case_is_caught_by_its_stage(spark, sample_dir):
     }
     rows = [(n, text, "en", "made up", len(text)) for n, text in cases.items()]
     docs = queries.read(spark, sample_dir)
-    results = after_each_stage(spark, docs.union(spark.createDataFrame(rows, docs.schema)), sample_dir)
+    planted = spark.createDataFrame(rows, docs.schema)
+    results = after_each_stage(spark, docs.union(planted), sample_dir)
 
     left = [sorted({row.doc_id for row in rows} & set(cases)) for rows in results.values()]
     assert left == [[1001, 1003, 1004, 1005], [1001, 1004, 1005], *[[1001, 1005]] * 3]

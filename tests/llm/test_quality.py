@@ -62,7 +62,8 @@ def test_odd_rows_are_scored_and_the_filter_follows_the_scores(spark):
     assert scores.where("score BETWEEN 0 AND 1").count() == docs.count()
     kept = quality.keep_good(docs, labels(spark, LABELS), 0.3)
     ids = bag(kept.select("doc_id"))
-    assert kept.columns == docs.columns and ids == bag(scores.where("score >= 0.3").select("doc_id"))
+    assert kept.columns == docs.columns
+    assert ids == bag(scores.where("score >= 0.3").select("doc_id"))
     assert all(ids[(doc_id,)] == label for doc_id, label in LABELS)
 
 

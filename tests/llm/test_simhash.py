@@ -33,7 +33,8 @@ def expected(rows):
     group = components(bits for _, bits in hashed)
 
     def name(bits):
-        return min((n for n, other in hashed if other in group[bits] and n is not None), default=None)
+        members = {doc_id for doc_id, other in hashed if other in group[bits]}
+        return min(members - {None}, default=None)
 
     return Counter((doc_id, f"{bits:016x}", name(bits)) for doc_id, bits in hashed)
 

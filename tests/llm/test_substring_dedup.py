@@ -39,7 +39,7 @@ def test_every_repeat_of_the_certain_length_is_found():
     rng = random.Random(3)
     for seed in range(300):
         passage = prose(seed, 80)[: CHUNKER.certain_length]
-        one, other = (prose(rng.random(), rng.randrange(30)) + passage + f" {end}" * 9 for end in "ab")
+        one, other = (prose(rng.random(), rng.randrange(30)) + passage + e * 18 for e in "ab")
         assert CHUNKER.repeats(other, CHUNKER.chunks(one)[0])
 
 

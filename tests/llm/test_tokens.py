@@ -130,8 +130,8 @@ def test_odd_rows_are_packed_whole_and_can_be_assembled(spark):
     pieces = packing.pack_documents(frame(spark, ODD_ROWS, True), queries.vocabulary(), 100)
     rows = pieces.collect()
     assert_packed(rows, ODD_ROWS, 100)
-    sequences = {row.sequence_id: row.token_ids for row in packing.assemble_sequences(pieces).collect()}
-    assert all(sequences[r.sequence_id][r.offset : r.offset + r.length] == r.token_ids for r in rows)
+    ids = dict(packing.assemble_sequences(pieces).select("sequence_id", "token_ids").collect())
+    assert all(ids[r.sequence_id][r.offset : r.offset + r.length] == r.token_ids for r in rows)
 
 
 def test_the_corpus_is_packed_close_to_the_lower_bound(spark, sample_dir):
@@ -153,7 +153,8 @@ def test_the_store_returns_every_id_in_its_layout(spark, tmp_path, encoding, sto
     rows = ODD_ROWS + [(100 + seed, prose(seed, 300)) for seed in range(90)]
     layout = Layout(encoding, row_group_bytes=20_000)
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        store = TokenStore.write(frame(spark, rows, True), str(tmp_path), queries.vocabulary(), layout)
+        docs = frame(spark, rows, True)
+        store = TokenStore.write(docs, str(tmp_path), queries.vocabulary(), layout)
 
     files = [pq.ParquetFile(path) for path in sorted((tmp_path / "tokens").glob("*.parquet"))]
     stored = [row for file in files for row in file.read().to_pylist()]
