@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlift.functions import cells
 from ledgerlift.operators.backup_files import roots
-from ledgerlift.operators.frames import aggregate, empty, extend, union_all
+from ledgerlift.operators.frames import aggregate, empty, extend
 from ledgerlift.operators.skew import lookup
 from ledgerlift.storage import stage
 
@@ -65,7 +65,8 @@ def identify(
     claims = matched.join(choices, "backup", "left").selectExpr(
         "* EXCEPT (candidates, company_id)",
         "nvl(candidates, 0) AS candidates",
-        r"nvl(chosen, IF(own_name RLIKE r'\A-?[0-9]+\z', try_cast(own_name AS long), NULL)) AS choice",
+        r"""nvl(chosen, IF(own_name RLIKE r'\A-?[0-9]+\z', try_cast(own_name AS long), NULL))
+            AS choice""",
         "nvl(choice, IF(candidates = 1, company_id, NULL)) AS company_id",
     )
     rivals = aggregate(

@@ -120,7 +120,7 @@ def customer_movements(clean: Tables) -> DataFrame:
 
 
 def _summary_balances(typed: Tables, cutoff: dt.date) -> DataFrame:
-    """Each summary ledger's balance, the part of it from payments without id, and if it is a party."""
+    """Per summary ledger: its balance, the part from payments without id, and if it is a party."""
 
     def legs_of(kind: VoucherType) -> DataFrame:
         return vouchers.expand_legs(kind, summary.named_vouchers(kind, typed))

@@ -37,7 +37,7 @@ def _usual_groups(ledgers: DataFrame) -> DataFrame:
 def ledger_repairs(
     movements: DataFrame, ledgers: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The ``action`` and the ``master`` for each ledger that ``movements`` use but ``ledgers`` lack.
+    """The ``action`` and ``master`` for each ledger that ``movements`` use but ``ledgers`` lack.
 
     A name is mapped to an existing master that differs only in case and spaces, or that is its only
     one within two edits. The tax ledgers differ by a single letter, so the second rule never maps

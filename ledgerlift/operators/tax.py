@@ -157,7 +157,8 @@ def reconcile(clean: Tables) -> DataFrame:
         (literal(tax), f"stated_{tax}", f"posted_{tax}" if tax in POSTED_TAX else money.ZERO_TOTAL)
         for tax in TAX_KINDS
     ]
-    return _compared(months.selectExpr(*keys, stacked("tax_kind, source_tax, posted_tax", per_kind)))
+    taxes = stacked("tax_kind, source_tax, posted_tax", per_kind)
+    return _compared(months.selectExpr(*keys, taxes))
 
 
 def _compared(taxes: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def take_in(
     assignments = read_assignments(spark, output)
     report = f"{output}/reports/unassigned_backups"
     if write_table(assignments.where("status <> 'assigned'"), report):
-        log.warning("not all backups are assigned: %s; see %s", count_by(assignments, "status"), report)
+        statuses = count_by(assignments, "status")
+        log.warning("not all backups are assigned: %s; see %s", statuses, report)
     return assignments
 
 

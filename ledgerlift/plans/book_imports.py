@@ -176,6 +176,7 @@ def compare_balances(
     books: Books, clean: Tables, offered_legs: DataFrame, cutoff: dt.date
 ) -> DataFrame:
     """The trial balance of all offered legs against that of the written books."""
-    source = reports.trial_balance(as_movements(offered_legs), masters.ledger_masters(clean), cutoff)
+    ledgers = masters.ledger_masters(clean)
+    source = reports.trial_balance(as_movements(offered_legs), ledgers, cutoff)
     target = reports.trial_balance(as_movements(books.read(LEGS)), books.read(LEDGERS), cutoff)
     return reconciliation.trial_balances(source, target)

@@ -120,6 +120,5 @@ def generate_delta(
     record.commit([], "written", done)
 
     written = vouchers.with_totals(SALES, lines, version=("file_set", *imports.VERSION))
-    return folder, written.select(
-        *imports.GUID_KEY, "file_set", "exported_at", "voucher_number", "voucher_date", "amount", "legs"
-    )
+    figures = ("voucher_number", "voucher_date", "amount", "legs")
+    return folder, written.select(*imports.GUID_KEY, "file_set", "exported_at", *figures)

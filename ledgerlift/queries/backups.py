@@ -16,7 +16,8 @@ def _backups(spark: SparkSession, data_dir: str) -> Backups:
 def identify_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each backup to a company by its folder names, or say why that is not possible."""
     backups, companies = _backups(spark, data_dir), read_companies(spark, data_dir)
-    return backup_intake.take_in(backups, new_folder(spark, "intake"), companies).drop("backup_name")
+    assignments = backup_intake.take_in(backups, new_folder(spark, "intake"), companies)
+    return assignments.drop("backup_name")
 
 
 def verify_backups(spark: SparkSession, data_dir: str) -> DataFrame:

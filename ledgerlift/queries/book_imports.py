@@ -55,7 +55,7 @@ def guarded_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_and_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a guarded import, map or create the ledgers not found and offer their vouchers again."""
+    """Map or create the ledgers that a guarded import missed, and offer their vouchers again."""
     books = Books(spark, new_folder(spark, "books"))
     book_imports.guarded_import(books, read_clean(spark, data_dir))
     return repair.repair_and_reimport(books)

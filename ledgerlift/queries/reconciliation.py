@@ -41,7 +41,7 @@ def reconcile_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_profiles(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Each party's closing balance under the itemized profile against that under the summary one."""
+    """Each party's closing balance under the itemized and under the summary profile."""
     itemized = trial_balance(spark, data_dir, cutoff)
     return reconciliation.profiles(read_typed(spark, data_dir), itemized, cutoff)
 

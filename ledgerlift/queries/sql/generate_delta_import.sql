@@ -18,7 +18,8 @@ WITH cells AS (
         sides
     ) AS element
     FROM version_headers AS head
-    JOIN cells ON cells.row_id = head.row_id AND cells.exported_at IS NOT DISTINCT FROM head.exported_at
+    JOIN cells ON cells.row_id = head.row_id
+        AND cells.exported_at IS NOT DISTINCT FROM head.exported_at
     JOIN (
         SELECT company_id, guid, version_no, list(is_debit ORDER BY leg_no) AS sides
         FROM version_legs GROUP BY ALL

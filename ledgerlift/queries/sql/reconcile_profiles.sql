@@ -15,7 +15,9 @@ WITH listed AS (
 ), parts AS (
     SELECT company_id, ledger_name AS summary_ledger, false AS lacks_id,
         left(opening_text, -3)::DECIMAL(28, 2) * if(opening_text LIKE '%Dr', 1, -1) AS part
-    FROM (SELECT * FROM account_ledgers_summary UNION ALL BY NAME SELECT * FROM party_ledgers_summary)
+    FROM (
+        SELECT * FROM account_ledgers_summary UNION ALL BY NAME SELECT * FROM party_ledgers_summary
+    )
     UNION ALL
     SELECT company_id, ledger, (voucher_type, header_row) IN (
         SELECT ('Receipt', row_id) FROM customer_payments WHERE customer_payment_id IS NULL

@@ -105,7 +105,7 @@ def read_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """XML import files that were written elsewhere, one row each, with their bytes as ``content``."""
+    """XML import files written elsewhere, one row each, with their bytes as ``content``."""
     schema = "file_id bigint, company_id bigint, file_set string, file_text string"
     files = spark.read.schema(schema).parquet(table_path(data_dir, "import_files"))
     return files.selectExpr("* EXCEPT (file_text)", "binary(nvl(file_text, '')) AS content")

@@ -158,7 +158,7 @@ def sound_vouchers(file_set: str | None, text: str) -> list[Element]:
         root = fromstring(text)
     except ParseError:
         return []
-    nodes = {path.rpartition("/")[2]: node for path, node in documents("TARGET")[file_set].descendants()}
+    nodes = {node.tag: node for _, node in documents("TARGET")[file_set].descendants()}
     if root.tag != "ENVELOPE" or not _is_sound(root, nodes["ENVELOPE"]):
         return []
     offered = root.findall("BODY/IMPORTDATA/REQUESTDATA/TARGETMESSAGE/VOUCHER")

@@ -31,7 +31,7 @@ def rows_of(table: str, **common: object) -> list[dict]:
     """The rows of a table that is written with ``|`` between its cells, with ``common`` cells."""
     names, *lines = as_lines(table)
     return [
-        common | {n: int(cell) if n.endswith("_id") else cell for n, cell in zip(names, line) if cell}
+        common | {n: int(c) if n.endswith("_id") else c for n, c in zip(names, line) if c}
         for line in lines
     ]
 

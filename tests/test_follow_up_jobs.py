@@ -83,7 +83,8 @@ def test_a_repair_books_what_it_can_and_only_once(spark, tmp_path):
     assert legs.join(books.read(LEDGERS), ["company_id", "ledger"], "left_anti").isEmpty()
     assert bag(books.read(ALLOCATIONS).select("party_name")) == {("Ash Ltd",): 2}
     refused = books.read(book_imports.REFUSED).select("guid", "outcome").collect()
-    assert dict(refused) == {"SAL-1": "duplicate", "SAL-4": "unbalanced", "SAL-5": "ledger_not_found"}
+    reasons = {"SAL-1": "duplicate", "SAL-4": "unbalanced", "SAL-5": "ledger_not_found"}
+    assert dict(refused) == reasons
     counts = books.read(book_imports.IMPORT_COUNTS).drop("company_id")
     assert bag(counts) == Counter([("Sales", 2, 3), ("Receipt", 1, 0)])
 
@@ -98,7 +99,8 @@ def test_a_sign_off_keeps_its_failures_by_company(spark, tmp_path):
     verdict = signoff.sign_off(spark, clean, output, dt.date(2024, 12, 31))
     assert bag(verdict.select("company_id", "approved")) == {(1, False): 5, (2, True): 5}
     for name, failing in {"vouchers": 5, "ledgers": 8, "bills": 1, "tax_months": 1}.items():
-        assert [signoff.read_signoff(spark, output, name, n).count() for n in (1, 2)] == [failing, 0]
+        found = [signoff.read_signoff(spark, output, name, company).count() for company in (1, 2)]
+        assert found == [failing, 0]
 
 
 def test_deliveries_hold_each_change_once_whatever_stops_or_comes_late(spark, tmp_path):

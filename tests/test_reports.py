@@ -26,11 +26,11 @@ BOOKS = {
         2          | Elm          |            |"""),
     "invoice_lines": rows_of(
         """
-        invoice_id | invoice_number | invoice_date | customer_name | total | item_total | igst | balance
-        1          | A              | 2024-12-31   | Ash           | 33    | 10         | 1    | 13.01
-        1          | A              | 2025-02-02   | ash           | 33.0  | 20         | 2    | 99
-        2          | B              | 2025-01-01   | Ash           | 7     | 7          | 0    | 7.02
-        3          | A              |              | Oak           | 4     | 4          | 0    | 0""",
+        invoice_id| invoice_number| invoice_date| customer_name| total| item_total| igst| balance
+        1         | A             | 2024-12-31  | Ash          | 33   | 10        | 1   | 13.01
+        1         | A             | 2025-02-02  | ash          | 33.0 | 20        | 2   | 99
+        2         | B             | 2025-01-01  | Ash          | 7    | 7         | 0   | 7.02
+        3         | A             |             | Oak          | 4    | 4         | 0   | 0""",
         customer_id=1,
         item_name="Lamp",
         account="Sales",
@@ -115,7 +115,8 @@ TAXES = {
 }
 
 _LINE = {"item_name": "Lamp", "customer_name": "Ash", "total": "5", "item_total": "5"}
-_EDITS = [(1, 1, {}), (1, 8, {"total": "6"}), (1, 15, {"total": "6", "account": "Fees"}), (2, 8, {})]
+_EDITS = [(1, 1, {}), (2, 8, {})]
+_EDITS += [(1, 8, {"total": "6"}), (1, 15, {"total": "6", "account": "Fees"})]
 FEED = {
     "invoice_lines": [{**_LINE, "invoice_id": 1}],
     "invoice_feed": [
@@ -248,7 +249,7 @@ CASES = {
         10         | journal_lines     | 2         | True""",
     ),
     "outstanding_bills": (
-        {"invoice_lines": BILLS["invoice_lines"][-2:], "customer_payments": BILLS["customer_payments"]},
+        BILLS | {"invoice_lines": BILLS["invoice_lines"][-2:]},
         """
         side       | bill_name | bill_date  | billed | settled | outstanding | status
         receivable | soon      | 2025-04-09 | 5.00   | 0.00    | 5.00        | open
@@ -258,10 +259,10 @@ CASES = {
     "party_ageing": (
         BILLS,
         """
-        party_name | outstanding | up_to_30 | days_31_60 | days_61_90 | over_90 | undated | party_rank
-        Ash        | 63.00       | 1.00     | 6.00       | 24.00      | 32.00   | 0.00    | 1
-        Elm        | 63.00       | 0.00     | 0.00       | 0.00       | 0.00    | 63.00   | 1
-        Oak        | 5.00        | 5.00     | 0.00       | 0.00       | 0.00    | 0.00    | 3""",
+        party_name| outstanding| up_to_30| days_31_60| days_61_90| over_90| undated| party_rank
+        Ash       | 63.00      | 1.00    | 6.00      | 24.00     | 32.00  | 0.00   | 1
+        Elm       | 63.00      | 0.00    | 0.00      | 0.00      | 0.00   | 63.00  | 1
+        Oak       | 5.00       | 5.00    | 0.00      | 0.00      | 0.00   | 0.00   | 3""",
     ),
     "allocate_advances": (
         BILLS,
@@ -381,10 +382,10 @@ CASES = {
     "reconcile_profiles": (
         BOOKS,
         """
-        itemized_ledger | summary_ledger | summary_balance | without_id | difference | status
-        Ash             | Al             | 20.00           | -3.00      | -3.00      | payments_without_id
-        Elm             |                | 0.00            | 0.00       | 0.00       | one_sided
-        Oak             |                | 0.00            | 0.00       | 0.00       | one_sided""",
+        itemized_ledger| summary_ledger| summary_balance| without_id| difference| status
+        Ash            | Al            | 20.00          | -3.00     | -3.00     | payments_without_id
+        Elm            |               | 0.00           | 0.00      | 0.00      | one_sided
+        Oak            |               | 0.00           | 0.00      | 0.00      | one_sided""",
     ),
     "migration_signoff": (
         BOOKS | {"vendor_contacts": [{"company_id": 2}]},
@@ -430,11 +431,11 @@ CASES = {
     "export_changes": (
         FEED,
         """
-        invoice_id | exported_at         | change_kind | header_changed | legs_changed | total_change
-        1          | 2025-04-01 00:00:00 | unchanged   | False          | False        | 0.00
-        1          | 2025-04-08 00:00:00 | changed     | True           | True         | 1.00
-        1          | 2025-04-15 00:00:00 | changed     | False          | True         | 0.00
-        2          | 2025-04-08 00:00:00 | new         |                |              | 5.00""",
+        invoice_id| exported_at        | change_kind| header_changed| legs_changed| total_change
+        1         | 2025-04-01 00:00:00| unchanged  | False         | False       | 0.00
+        1         | 2025-04-08 00:00:00| changed    | True          | True        | 1.00
+        1         | 2025-04-15 00:00:00| changed    | False         | True        | 0.00
+        2         | 2025-04-08 00:00:00| new        |               |             | 5.00""",
     ),
 }
 
@@ -471,14 +472,15 @@ def test_opening_journals_balance_and_every_total_is_the_sum_of_its_parts(spark,
     def rows(name):
         return catalog()[name](spark, unruly_dir).collect()
 
-    names = ("opening_journal", "financial_statements", "account_hierarchy", "account_tree_balances")
+    names = "opening_journal financial_statements account_hierarchy account_tree_balances".split()
     with ThreadPoolExecutor() as pool:
         journal, statements, places, trees = pool.map(rows, names)
     assert journal and sums(journal, ["company_id"], "amount") == {}
 
     path, levels = ("company_id", "report_name", "nature"), ("company", "report", "nature", "group")
     for depth in (1, 2, 3):
-        above, below = ([r for r in statements if r.total_level == levels[n]] for n in (depth - 1, depth))
+        above = [row for row in statements if row.total_level == levels[depth - 1]]
+        below = [row for row in statements if row.total_level == levels[depth]]
         assert sums(above, path[:depth], "balance") == sums(below, path[:depth], "balance")
 
     tops = {place[:2] for place in places if not place.depth}

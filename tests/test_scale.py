@@ -76,7 +76,9 @@ def test_plans_stay_in_the_jvm_and_force_no_broadcast(spark, sample_dir, name):
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["trade_voucher_xml", "payment_journal_xml", "summary_voucher_xml"])
+@pytest.mark.parametrize(
+    "name", ["trade_voucher_xml", "payment_journal_xml", "summary_voucher_xml"]
+)
 def test_no_rendered_text_is_broadcast_under_default_settings(spark, sample_dir, name):
     nodes = [catalog()[name](spark, sample_dir)._jdf.queryExecution().executedPlan().initialPlan()]
     for node in nodes:
