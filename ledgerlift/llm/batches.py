@@ -76,6 +76,7 @@ def map_slices(
                 given = batch[part]
                 columns = dict(zip(given.schema.names, given.columns)) | dict(compute(given))
                 yield pa.RecordBatch.from_pydict(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

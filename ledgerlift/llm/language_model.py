@@ -5,9 +5,9 @@ The vocabulary has no limit, so a word's chance is that of its *unit* after the
 from ``log_bilinear``, times the word's share of that unit:
 
 - the end and each of the most frequent words is a unit of its own;
-- other common words share one unit per band of similar counts;
-- all remaining words share one rare unit. Each gives up a fixed part of its count, and the sum of
-  those parts is the chance of an unknown word.
+- all other words, unknown ones too, share units by their ending, which tells much about their
+  language and grammar. Each rare word gives up a fixed part of its count, and the sum of those
+  parts is the chance of an unknown word with that ending.
 
 Only the common words, of which there is a bounded number, are broadcast. The rare ones get their
 counts by a join, in which no key is hot since none of them is frequent.
@@ -31,11 +31,11 @@ from ledgerlift.llm.batches import (
     split_words,
     texts,
 )
-from ledgerlift.llm.log_bilinear import BOUNDARY, LogBilinear
+from ledgerlift.llm.log_bilinear import LogBilinear
 from ledgerlift.storage import stage
 
 _END = ""
-_RARE = BOUNDARY + 1
+_ENDINGS = 307
 _DISCOUNT = 0.75
 
 
@@ -57,12 +57,12 @@ class Settings:
 
     context: int = 2
     dimensions: int = 16
-    own_units: int = 1000
+    own_units: int = 700
     common_words: int = 300_000
     longest_common_word: int = 64
     shard_tokens: int = 2_000_000
     phases: int = 2
-    rate: float = 0.01
+    rate: float = 0.03
 
 
 def _tokens(values: pa.Array) -> Words:
@@ -74,81 +74,97 @@ def _tokens(values: pa.Array) -> Words:
     )
 
 
+def endings(words: pa.Array) -> np.ndarray:
+    """The class of each word, by a hash of its last two bytes."""
+    _, offsets, content = words.cast(pa.string()).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[words.offset :][: len(words) + 1]
+    padded = np.append(np.frombuffer(content, np.uint8), np.zeros(2, np.uint8))
+    last, before = (padded[bounds[1:] - back] * (np.diff(bounds) >= back) for back in (1, 2))
+    return (before.astype(np.int32) * 29 + last) % _ENDINGS
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """Each distinct ``word`` with its ``count``; the end token is the empty word."""
+    """Each distinct ``word`` with its ``ending`` and ``count``; the end token is the empty word."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        tokens = _tokens(batch["text"])
-        return {"word": tokens.distinct, "count": np.bincount(tokens.codes)}
+        words, codes, _ = _tokens(batch["text"])
+        return {"word": words, "ending": endings(words), "count": np.bincount(codes)}
+
+    partial = map_slices(texts(docs), count, "word string, ending int, count long")
+    return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+
 
-    partial = map_slices(texts(docs), count, "word string, count long", size=2 * SLICE_SIZE)
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+def _common_words(counts: DataFrame, settings: Settings) -> pa.Table:
+    """The end token, then as many whole bands of similar counts as the bound allows, by count."""
+    banded = counts.withColumns({"band": F.floor(2 * F.log2("count")), "end": counts.word == _END})
+    words, lowest = 0, 1
+    for band, its_words in sorted(banded.groupBy("band").agg(F.count("*")).collect())[::-1]:
+        words += its_words
+        if words > settings.common_words:
+            lowest = max(lowest, band + 1)
+    short = F.octet_length("word") <= settings.longest_common_word
+    common = banded.where(F.col("end") | (short & (F.col("band") >= lowest))).toArrow()
+    return common.sort_by([("end", "descending"), ("count", "descending"), ("word", "ascending")])
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The common words. Each array has one entry per word, and a last one for all other words."""
+    """What a task needs to know about words without a join.
+
+    Attributes:
+        places: the common words by falling count. The first ``own_units`` are units, in this order,
+            and the endings are the units after them.
+        counts: the count of each common word, and a last 0 for all others.
+        unknown: per ending, the count that an unknown word is given.
+        unit_counts: the counts of all units, those of unknown words included.
+        tokens: the number of all training tokens.
+        words: the number of distinct ones.
+    """
 
     places: dict[str, int]
-    unit: np.ndarray
-    log_share: np.ndarray
-    log_count: np.ndarray
+    own_units: int
+    counts: np.ndarray
+    unknown: np.ndarray
     unit_counts: np.ndarray
     tokens: int
     words: int
-    rare_tokens: int
-    rare_words: int
 
     @classmethod
     def of(cls, counts: DataFrame, settings: Settings) -> "_Lexicon":
-        banded = counts.withColumn("band", F.floor(2 * F.log2("count")))
-        bands = sorted(banded.groupBy("band").agg(F.count("*"), F.sum("count")).collect())[::-1]
-        words = tokens = 0
-        lowest = 1
-        for band, its_words, its_tokens in bands:
-            words, tokens = words + its_words, tokens + its_tokens
-            if words > settings.common_words:
-                lowest = max(lowest, band + 1)
-
-        short = F.octet_length("word") <= settings.longest_common_word
-        marked = banded.withColumn("end", F.col("word") == _END)
-        common = marked.where(F.col("end") | (short & (F.col("band") >= lowest)))
-        order = [("end", "descending"), ("count", "descending"), ("word", "ascending")]
-        table = common.toArrow().sort_by(order)
-        count, band = table["count"].to_numpy(), table["band"].to_numpy()
-
-        own = min(settings.own_units + 1, len(table))
-        unit = np.arange(len(table) + 1) + _RARE
-        unit[own:-1] = own + _RARE + np.unique(band[own:], return_inverse=True)[1]
-        unit[0], unit[-1] = BOUNDARY, _RARE
-        rare_tokens = tokens - int(count.sum())
-        unit_counts = np.maximum(np.bincount(unit, np.append(count, rare_tokens + 1)), 1)
+        words, tokens = np.zeros((2, _ENDINGS), np.int64)
+        for ending, *sums in counts.groupBy("ending").agg(F.count("*"), F.sum("count")).collect():
+            words[ending], tokens[ending] = sums
+        common = _common_words(counts, settings)
+        count, ending = common["count"].to_numpy(), common["ending"].to_numpy()
+        own = min(settings.own_units + 1, len(common))
+        shared = tokens - np.bincount(ending[:own], count[:own], _ENDINGS)
         return cls(
-            places={word: place for place, word in enumerate(as_list(table["word"]))},
-            unit=unit.astype(np.int32),
-            log_share=np.append(np.log10(count / unit_counts[unit[:-1]]), 0),
-            log_count=np.append(np.log10(count + 1), 0),
-            unit_counts=unit_counts,
-            tokens=tokens,
-            words=words,
-            rare_tokens=rare_tokens,
-            rare_words=words - len(table),
+            places={word: place for place, word in enumerate(as_list(common["word"]))},
+            own_units=own,
+            counts=np.append(count, 0),
+            unknown=_DISCOUNT * (words - np.bincount(ending, minlength=_ENDINGS)) + 1,
+            unit_counts=np.append(count[:own], shared + 1),
+            tokens=int(tokens.sum()),
+            words=int(words.sum()),
         )
 
     def encode(self, batch: pa.RecordBatch) -> dict:
-        """Per text: its units, its rare words, and what its common words add to the two scores."""
+        """Per text: its units, its rare words, and its two sums if all those were unknown."""
         distinct, codes, offsets = _tokens(batch["text"])
         found = map(self.places.get, as_list(distinct), repeat(len(self.places)))
-        place = np.fromiter(found, np.int32, len(distinct))
-        rare = np.flatnonzero((place == len(self.places))[codes])
+        place, ending = np.fromiter(found, np.int32, len(distinct)), endings(distinct)
+        count = self.counts[place]
+        unit = np.where(place < self.own_units, place, self.own_units + ending)
+        share = np.where(count, count, self.unknown[ending]) / self.unit_counts[unit]
+        rare = np.flatnonzero((count == 0)[codes])
         return {
-            "units": pa.ListArray.from_arrays(offsets, self.unit[place][codes]),
+            "units": pa.ListArray.from_arrays(offsets, unit[codes]),
             "rare": pa.ListArray.from_arrays(
                 np.searchsorted(rare, offsets), distinct.take(codes[rare])
             ),
             "n_tokens": np.diff(offsets),
-            "log_shares": run_sums(self.log_share[place][codes], offsets),
-            "log_counts": run_sums(self.log_count[place][codes], offsets),
+            "log_shares": run_sums(np.log10(share)[codes], offsets),
+            "log_counts": run_sums(np.log10(count + 1)[codes], offsets),
         }
 
 
@@ -179,8 +195,8 @@ def score_documents(
 
     The columns are ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score``, ``score`` and ``perplexity``. ``score`` is the model's log10
-    chance of the text, and ``base_score`` that of add-one word counts, to compare it with. In both,
-    all unknown words are one outcome, so a filter should look at ``n_known`` too.
+    chance of the text, and ``base_score`` that of add-one word counts, to compare it with. Unknown
+    words of one ending are one outcome, so a filter should look at ``n_known`` too.
 
     A null or empty text is the end token alone. Rows for which ``held_out`` is null are learnt
     from. A repeated row counts and is scored each time. Without any training text all tokens are
@@ -220,7 +236,7 @@ def score_documents(
         sized_by="units",
         size=1 << 19,
     )
-    kept = F.coalesce(F.col("count") - _DISCOUNT, F.lit(_DISCOUNT * lexicon.rare_words + 1))
+    assumed = F.expr(f"get(array({', '.join(f'{count}D' for count in lexicon.unknown)}), ending)")
     rare = (
         encoded.select("row", F.explode("rare").alias("word"))
         .join(counts, "word", "left")
@@ -228,7 +244,7 @@ def score_documents(
         .agg(
             F.count_if(F.col("count").isNull()).alias("unknown"),
             F.sum(F.log10(F.col("count") + 1)).alias("rare_counts"),
-            F.sum(F.log10(kept / (lexicon.rare_tokens + 1))).alias("rare_shares"),
+            F.sum(F.log10((F.col("count") - _DISCOUNT) / assumed)).alias("rare_shares"),
         )
     )
     outcomes = lexicon.tokens + lexicon.words + 1

@@ -6,6 +6,7 @@ tells real units from noise, and scoring normalises exactly. See Mnih and Teh, "
 algorithm for training neural probabilistic language models" (2012).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,21 +63,30 @@ class LogBilinear:
         return vectors, (self.weights["position"] @ vectors).sum(axis=0)
 
     def gradients(self, contexts: np.ndarray, units: np.ndarray, decoys: np.ndarray) -> Weights:
-        """The gradient of the mean loss of telling each real unit from the same ``decoys``."""
+        """The gradient of the mean loss of telling each real unit from its decoys.
+
+        The examples form equal groups, and each group shares one row of ``decoys``.
+        """
         output, bias, size = self.weights["output"], self.weights["bias"], len(self.noise)
         vectors, predicted = self._predict(contexts)
-        real, fake, odds = output.take(units, axis=1), output[:, decoys], float(np.log(len(decoys)))
+        real, odds = output.take(units, axis=1), float(np.log(decoys.shape[1]))
         missed = (_sigmoid((real * predicted).sum(axis=0) + bias[units] - odds) - 1) / len(units)
-        fooled = _sigmoid(fake.T @ predicted + (bias[decoys, None] - odds)) / len(units)
 
-        towards = real * missed + fake @ fooled
-        back = self.weights["position"].transpose(0, 2, 1) @ towards
+        def ungrouped(values: np.ndarray) -> np.ndarray:
+            return values.transpose(1, 0, 2).reshape(len(output), -1)
+
+        grouped = predicted.reshape(len(output), len(decoys), -1).transpose(1, 0, 2)
+        fake = output.T.take(decoys, axis=0)
+        fooled = _sigmoid(fake @ grouped + (bias[decoys, None] - odds)) / len(units)
+        towards = real * missed + ungrouped(fake.mT @ fooled)
+        back = self.weights["position"].mT @ towards
         return {
             "input": sum(_sum_by_unit(row, part, size) for row, part in zip(contexts, back)),
-            "position": towards @ vectors.transpose(0, 2, 1),
+            "position": towards @ vectors.mT,
             "output": _sum_by_unit(units, predicted * missed, size)
-            + _sum_by_unit(decoys, predicted @ fooled.T, size),
-            "bias": np.bincount(units, missed, size) + np.bincount(decoys, fooled.sum(1), size),
+            + _sum_by_unit(decoys.ravel(), ungrouped(grouped @ fooled.mT), size),
+            "bias": np.bincount(units, missed, size)
+            + np.bincount(decoys.ravel(), fooled.sum(axis=2).ravel(), size),
         }
 
     def trained(
@@ -87,6 +97,7 @@ class LogBilinear:
         seed: int,
         decoys: int = 16,
         batch: int = 4096,
+        groups: int = 64,
     ) -> "LogBilinear":
         """A copy after one pass, in random order, over the texts between ``offsets``."""
         model = LogBilinear(self.noise, {name: w.copy() for name, w in self.weights.items()})
@@ -96,10 +107,10 @@ class LogBilinear:
         cumulative = np.cumsum(self.noise)[:-1]
         for start in range(0, len(units), batch):
             chosen = examples[:, start : start + batch].astype(np.intp)
-            # One draw from each equal slice of the noise keeps the shared decoys representative.
-            quantiles = (np.arange(decoys) + random.random(decoys)) / decoys
-            drawn = np.searchsorted(cumulative, quantiles)
-            gradients = model.gradients(chosen[1:], chosen[0], drawn)
+            # One draw from each equal slice of the noise keeps a batch's decoys representative.
+            draws = decoys * math.gcd(groups, chosen.shape[1])
+            drawn = np.searchsorted(cumulative, (np.arange(draws) + random.random(draws)) / draws)
+            gradients = model.gradients(chosen[1:], chosen[0], drawn.reshape(decoys, -1).T)
             optimiser.step(gradients, rate * (1 - start / len(units)))
         return model
 

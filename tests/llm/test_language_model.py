@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift.llm import queries
-from ledgerlift.llm.language_model import Settings, score_documents
+from ledgerlift.llm.language_model import Settings, endings, score_documents
 from ledgerlift.llm.log_bilinear import LogBilinear, contexts_of
 from tests.llm.corpus import ODD_ROWS, frame, table_of
 
@@ -59,14 +60,15 @@ def test_gradients_equal_finite_differences_of_the_contrastive_loss():
     model, rng = random_model(6), np.random.default_rng(2)
     model.weights = {name: values.astype(float) for name, values in model.weights.items()}
     contexts, units = rng.integers(6, size=(2, 9)), rng.integers(6, size=9)
-    decoys = np.array([1, 4, 4])
+    decoys = rng.integers(6, size=(3, 4))
 
     def loss():
         w = model.weights
         predicted = sum(matrix @ w["input"][:, row] for matrix, row in zip(w["position"], contexts))
-        odds = predicted.T @ w["output"] + w["bias"] - np.log(3)
+        odds = predicted.T @ w["output"] + w["bias"] - np.log(4)
         real = np.logaddexp(0, -odds[np.arange(9), units])
-        return (real.sum() + np.logaddexp(0, odds[:, decoys]).sum()) / 9
+        fake = np.logaddexp(0, np.take_along_axis(odds, decoys.repeat(3, axis=0), axis=1))
+        return (real.sum() + fake.sum()) / 9
 
     for name, gradient in model.gradients(contexts, units, decoys).items():
         step, before = 1e-7 * rng.normal(size=gradient.shape), loss()
@@ -74,11 +76,13 @@ def test_gradients_equal_finite_differences_of_the_contrastive_loss():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
-def test_all_first_words_together_have_the_chance_one_even_across_the_three_kinds_of_unit(spark):
-    # With no pass of training, each word is followed by the end with the same chance.
-    words = [f"w{n}" for n in range(40)]
+def test_all_first_words_together_have_the_chance_one(spark):
+    # Untrained, the model lets the end follow each word with the same chance.
+    words = [f"w{n}{n % 3}x" for n in range(40)]
+    strangers = [f"?{chr(one)}{chr(other)}" for one in range(91, 127) for other in range(91, 127)]
+    unknown = dict(zip(endings(pa.array(strangers)), strangers)).values()
     rows = [(0, " ".join(word for n, word in enumerate(words) for _ in range(1 + 60 // (n + 1))))]
-    rows += [(1, ""), (2, "unknown"), *((3, word) for word in words)]
+    rows += [(1, ""), *((2, word) for word in [*words, *unknown])]
     untrained = Settings(own_units=3, common_words=15, rate=0)
     result = score_documents(frame(spark, rows), F.col("doc_id") > 0, untrained).collect()
     (end,) = (10**row.score for row in result if row.doc_id == 1)
@@ -115,3 +119,13 @@ def test_the_corpus(spark, sample_dir):
     rows = table_of(sample_dir, "documents", "doc_id", "text")
     assert_counted(result, rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2)
     assert sum(row.score - row.base_score for row in result if row.held_out) > 0
+
+
+def test_on_held_out_text_the_context_beats_the_same_model_without(spark, data_root):
+    docs, held_out = queries.read(spark, str(data_root / "sf0.01")), F.col("doc_id") % 7 == 0
+
+    def per_token(settings):
+        scores = score_documents(docs, held_out, settings).where("held_out")
+        return scores.selectExpr("sum(score) / sum(n_tokens)").head()[0]
+
+    assert per_token(Settings()) > per_token(Settings(rate=0)) + 0.1
