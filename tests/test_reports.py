@@ -383,9 +383,9 @@ CASES = {
         BOOKS,
         """
         itemized_ledger| summary_ledger| summary_balance| without_id| difference| status
-        Ash            | Al            | 20.00          | -3.00     | -3.00     | payments_without_id
-        Elm            |               | 0.00           | 0.00      | 0.00      | one_sided
-        Oak            |               | 0.00           | 0.00      | 0.00      | one_sided""",
+        Ash            | Al            | 20.00          | -3.00     | -3.00 | payments_without_id
+        Elm            |               | 0.00           | 0.00      | 0.00  | one_sided
+        Oak            |               | 0.00           | 0.00      | 0.00  | one_sided""",
     ),
     "migration_signoff": (
         BOOKS | {"vendor_contacts": [{"company_id": 2}]},
