@@ -9,6 +9,7 @@ directions of many windows by a character.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -227,30 +228,30 @@ def best_tags(
     scores: np.ndarray, is_text: np.ndarray, transition: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The one best path through consecutive windows, as places and their tags; 0 elsewhere."""
-    lead = (scores[:, 1:].max(axis=1, initial=-1e4) - scores[:, 0]).T.ravel()
-    places = _undecided(np.where(is_text, lead, -1e4), transition)
+    places = _undecided(scores, is_text, transition)
     places = places[is_text[places]]
     window, position = np.divmod(places, len(scores))
     fresh = np.diff(places, prepend=-2) > 1
     return places, _best_paths(scores[position, :, window], fresh, transition)
 
 
-def _undecided(lead: np.ndarray, transition: np.ndarray) -> np.ndarray:
-    """The positions at which the best path may be in a span. It is outside at all others.
+def _undecided(scores: np.ndarray, is_text: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """The places at which the best path may be in a span. It is outside at all others.
 
-    ``lead`` is how far the best tag of any span is ahead of the outside tag. A run of span tags on
-    the best path gains on staying outside, even if it gets the best transitions throughout. Prefix
-    sums show which positions lie in such a run at all, and that spares decoding ordinary text.
+    A run of span tags on the best path gains on staying outside. It still does if each of its tags
+    is granted the best transition that leads to it, and then the gains of places just add up.
+    Prefix sums show which places lie in such a run at all, and that spares decoding ordinary text.
     """
     if len(transition) == 1:
         return np.empty(0, np.intp)
-    relative = transition.astype(np.float64) - transition[0, 0]
-    within = relative[1:, 1:].max()
-    borders = relative[0, 1:].max() + relative[1:, 0].max() - within
-    gained = np.zeros(len(lead) + 1)
-    np.cumsum(lead + within, out=gained[1:])
+    relative = transition - transition[0, 0]
+    granted, leaving = relative[:, 1:].max(axis=0), relative[1:, 0].max()
+    highest = reduce(np.maximum, (scores[:, tag] + add for tag, add in enumerate(granted, start=1)))
+    gains = np.where(is_text, (highest - scores[:, 0]).T.ravel(), -1e4)
+    gained = np.zeros(len(gains) + 1)
+    np.cumsum(gains, dtype=np.float64, out=gained[1:])
     best = np.maximum.accumulate(gained[:0:-1])[::-1] - np.minimum.accumulate(gained[:-1])
-    return np.flatnonzero(best >= -borders)
+    return np.flatnonzero(best + leaving >= 0)
 
 
 def _best_paths(scores: np.ndarray, fresh: np.ndarray, transition: np.ndarray) -> np.ndarray:
