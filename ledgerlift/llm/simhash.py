@@ -169,7 +169,7 @@ def drop_near_duplicates(
     others = F.to_json(F.struct("*").dropFields("text"))
     key = F.struct(
         F.col("doc_id").isNull().alias("nameless"),
-        F.col("doc_id"),
+        F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text", others).alias("content"),
     ).alias("key")
     rows = docs.select(key, _fingerprint(docs.sparkSession, shingle))
