@@ -22,15 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.batches import (
-    SLICE_SIZE,
-    Words,
-    as_list,
-    map_slices,
-    run_sums,
-    split_words,
-    texts,
-)
+from ledgerlift.llm.batches import Words, as_list, map_slices, run_sums, split_words, texts
 from ledgerlift.llm.log_bilinear import LogBilinear
 from ledgerlift.storage import stage
 
