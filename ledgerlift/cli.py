@@ -141,7 +141,8 @@ def files(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def audit(spark: SparkSession, given: Arguments) -> DataFrame:
     """Check written import files for wrong tags, nesting and values."""
-    return file_audit.check_structure(ImportFolder(spark, given.output, PROFILES[given.profile]))
+    folder = ImportFolder(spark, given.output, PROFILES[given.profile])
+    return file_audit.check_structure(folder, _table(spark, given.company_names))
 
 
 def post(spark: SparkSession, given: Arguments) -> None:
@@ -179,7 +180,9 @@ def import_feed(spark: SparkSession, given: Arguments) -> DataFrame:
 def import_files(spark: SparkSession, given: Arguments) -> DataFrame:
     """Validate the landed XML voucher files, and load the sound vouchers into the books."""
     books = Books(spark, given.books)
-    offers = file_imports.Offers(tables.read_import_files(spark, given.tables), given.tag_prefix)
+    landed = tables.read_import_files(spark, given.tables)
+    companies = tables.read_companies(spark, given.tables)
+    offers = file_imports.Offers(landed, given.tag_prefix, companies)
     mode = file_imports.FileMode(given.mode.replace("-", "_"))
     return file_imports.import_figures(books, file_imports.import_offers(books, offers, mode))
 
@@ -277,7 +280,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     clean: ("output", "--tables", "--format", "--rules", "--save"),
     generate: ("output", "--tables", *_WRITING, "--rules", "--save"),
     files: ("output", "--profile", "--save"),
-    audit: ("output", "--profile", "--save"),
+    audit: ("output", "--profile", "--company-names", "--save"),
     post: ("output",),
     report: ("output", "cutoff", "--report-date"),
     import_masters: ("output", "books", "--existing", "--export-id"),

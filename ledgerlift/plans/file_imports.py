@@ -55,6 +55,7 @@ class Offers:
     Args:
         files: rows of ``file_id``, which orders them, ``company_id``, ``file_set`` and ``content``.
         prefix: what the target application's own tags begin with in these files.
+        companies: one ``company_name`` per ``company_id``, to check the files that state it.
 
     Attributes:
         findings: why files (at ``element_no`` 0) and single elements are refused.
@@ -62,9 +63,11 @@ class Offers:
         legs: the legs of all vouchers, refused ones included.
     """
 
-    def __init__(self, files: DataFrame, prefix: str = TAG_PREFIX) -> None:
+    def __init__(
+        self, files: DataFrame, prefix: str = TAG_PREFIX, companies: DataFrame | None = None
+    ) -> None:
         nodes = import_files.read_nodes(files.select(*_FILE_KEY, "file_set", "content"))
-        issues = structure_issues(nodes, [*_FILE_KEY, "file_set"], prefix).where(REFUSES)
+        issues = structure_issues(nodes, [*_FILE_KEY, "file_set"], prefix, companies).where(REFUSES)
         itemized = files.where(f"file_set IN ({literals(each.name for each in VOUCHER_SETS)})")
         parsed = import_files.read_vouchers(itemized.select(*_FILE_KEY, "content"), cells.text)
         issues, rows = side_by_side(files.sparkSession, stage, [issues, _as_booked(parsed)])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators import backup_files
 from ledgerlift.plans import backup_intake, backup_migration
+from ledgerlift.plans.import_folder import RunOptions
 from ledgerlift.sources.backups import Backups, from_table
 from ledgerlift.sources.tables import read_backup_files, read_companies
 from ledgerlift.storage import new_folder
@@ -47,4 +48,5 @@ def migrate_backups_itemized(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_backups_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the backups straight to numbered summary import files; report each file set."""
     output = new_folder(spark, "migration")
-    return backup_migration.migrate_summary(_backups(spark, data_dir), output)
+    options = RunOptions(company_names=read_companies(spark, data_dir))
+    return backup_migration.migrate_summary(_backups(spark, data_dir), output, options)

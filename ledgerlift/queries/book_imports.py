@@ -13,7 +13,7 @@ from ledgerlift.operators.vouchers import LEG_FIELDS, VOUCHER_KEY
 from ledgerlift.plans import book_imports, file_imports, repair
 from ledgerlift.plans.file_imports import FileMode
 from ledgerlift.sinks.books import LEDGERS, LEGS, VOUCHERS, Books
-from ledgerlift.sources.tables import read_clean, read_feed, read_import_files
+from ledgerlift.sources.tables import read_clean, read_companies, read_feed, read_import_files
 from ledgerlift.storage import new_folder
 
 SALES_VOUCHER_COLUMNS = (
@@ -65,7 +65,8 @@ def merge_all_voucher_types(
     spark: SparkSession, data_dir: str, prefix: str = "TARGET"
 ) -> DataFrame:
     """Validate XML voucher files of all six types, and load them into books under each mode."""
-    offers = file_imports.Offers(read_import_files(spark, data_dir), prefix)
+    files, companies = read_import_files(spark, data_dir), read_companies(spark, data_dir)
+    offers = file_imports.Offers(files, prefix, companies)
 
     def load(mode: FileMode) -> DataFrame:
         books = Books(spark, new_folder(spark, "books"))

@@ -5,6 +5,7 @@ process. A folder is therefore listed and read in tasks, through PyArrow's file
 """
 
 import codecs
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from ledgerlift.workers import expand_rows
 CHUNK_CHARACTERS = 1 << 16
 SPLIT_BYTES = 32 << 20
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -119,10 +120,12 @@ def _read_split(folder: str, size: int, split_bytes: int, *split) -> Iterator[tu
         return
     with files.open_input_file(f"{path}/{name}") as content, zipfile.ZipFile(content) as archive:
         member = [each for each in archive.infolist() if not each.is_dir()][file_id - 1]
+        # Only bzip2 reports damage as an OSError. Any other is the store's, and worth a retry.
+        damage = _UNREADABLE + (OSError,) * (member.compress_type == zipfile.ZIP_BZIP2)
         try:
             for piece in _pieces(archive.open(member), 0, float("inf"), size):
                 yield backup_id, file_id, *piece
-        except _UNREADABLE:
+        except damage:
             yield backup_id, file_id, 0, None
 
 
