@@ -1,11 +1,9 @@
 """The check of landed tables that comes before a migration."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.concurrency import side_by_side
 from ledgerlift.entities import ENTITIES, Entity, Tables
 from ledgerlift.operators import quality
 from ledgerlift.operators.frames import empty
@@ -16,9 +14,8 @@ from ledgerlift.storage import Versions
 log = logging.getLogger(__name__)
 
 
-def _absent(spark: SparkSession, data_dir: str) -> dict[Entity, list[str]]:
-    found = side_by_side(spark, partial(absent_columns, spark, data_dir), ENTITIES)
-    return dict(zip(ENTITIES, found))
+def _absent(stored: Tables, data_dir: str) -> dict[Entity, list[str]]:
+    return {entity: absent_columns(stored, data_dir, entity) for entity in ENTITIES}
 
 
 def _refusals(spark: SparkSession, output: str) -> Versions:
@@ -27,7 +24,8 @@ def _refusals(spark: SparkSession, output: str) -> Versions:
 
 def check_tables(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each required column is stored at all, and how well each company fills it."""
-    return quality.required_cells(read_stored(spark, data_dir), _absent(spark, data_dir), rules)
+    stored = read_stored(spark, data_dir)
+    return quality.required_cells(stored, _absent(stored, data_dir), rules)
 
 
 def admit_tables(spark: SparkSession, data_dir: str, output: str) -> Tables:
@@ -36,7 +34,7 @@ def admit_tables(spark: SparkSession, data_dir: str, output: str) -> Tables:
     One that lacks a required column counts as empty, and is reported there for ``refused_tables``.
     """
     stored = read_stored(spark, data_dir)
-    refused = {entity.name: names for entity, names in _absent(spark, data_dir).items() if names}
+    refused = {entity.name: names for entity, names in _absent(stored, data_dir).items() if names}
     report = _refusals(spark, output)
     report.publish(report.latest()[0] + 1, refused)
     if refused:

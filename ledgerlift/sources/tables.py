@@ -3,7 +3,6 @@
 import logging
 from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift import storage
@@ -29,15 +28,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def absent_columns(spark: SparkSession, data_dir: str, entity: Entity) -> list[str]:
-    """The required columns that no file of a landed table has; none if the table is missing."""
-    try:
-        stored = spark.read.parquet(table_path(data_dir, entity.name), mergeSchema=True).columns
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+def absent_columns(stored: Tables, data_dir: str, entity: Entity) -> list[str]:
+    """The required columns that no file of a ``stored`` table has; none if it has no file."""
+
+    def lacking(columns: list[str]) -> list[str]:
+        return [name for name in entity.required if name not in map(str.lower, columns)]
+
+    first = storage.first_file_columns(stored(entity))
+    if first is None or not lacking(first):
         return []
-    return [name for name in entity.required if name not in map(str.lower, stored)]
+    reader = stored(entity).sparkSession.read
+    return lacking(reader.parquet(table_path(data_dir, entity.name), mergeSchema=True).columns)
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> Tables:
@@ -66,7 +67,7 @@ def read_raw(spark: SparkSession, data_dir: str) -> Tables:
 
     @cache
     def table(entity: Entity) -> DataFrame:
-        if absent := absent_columns(spark, data_dir, entity):
+        if absent := absent_columns(stored, data_dir, entity):
             log.error("%s is refused, since it lacks %s", entity.name, ", ".join(absent))
             return empty(spark, entity.landed_schema)
         return stored(entity)

@@ -5,6 +5,7 @@ points there, so a failed rerun leaves the last good output in force.
 """
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,6 +60,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def first_file_columns(scan: DataFrame) -> list[str] | None:
+    """The columns of a Parquet scan's first file, read without a job; None without files."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    apache = spark._jvm.org.apache
+    location = apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    reader = apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    schema = footer.getFileMetaData().getSchema().toString()
+    return re.findall(r"(?m)^  \w+ \S+ (\w+)(?:;| [(={])", schema)
+
+
 def read_marker(spark: SparkSession, path: str) -> Marker:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
