@@ -18,6 +18,8 @@ from ledgerlift.llm.batches import as_list, from_text, map_slices, texts, whole_
 from ledgerlift.llm.pii_rules import STRICT_KINDS, loose_findings, strict_findings
 from ledgerlift.llm.spans import merge_spans, replace_spans
 from ledgerlift.llm.tagger import Finding, Tagger
+from ledgerlift.operators.frames import count_by
+from ledgerlift.storage import stage
 
 LABELS = "array<struct<kind: string, start: int, end: int>>"
 SHORTEST_SPAN = 7
@@ -61,6 +63,19 @@ def _excerpts(text: str, labels: list[dict] | None) -> Iterator[tuple[str, str,
             yield group, text[low:high], inside
 
 
+def _draw(excerpts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` excerpts of each group with the lowest hashes.
+
+    A group's count tells how low those will be, so only about twice as many are brought together.
+    """
+    ticket = (F.xxhash64("text", "spans") / 2.0**64) + 0.5
+    chance = F.lit(1)
+    for group, count in count_by(excerpts, "group").items():
+        chance = F.when(F.col("group") == group, (2 * size + 50) / count).otherwise(chance)
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(ticket))
+    return excerpts.where(ticket <= chance).withColumn("rank", rank).where(F.col("rank") <= size)
+
+
 def train_tagger(
     labelled: DataFrame, excerpts_per_kind: int = 500, hidden: int = 12, steps: int = 300
 ) -> Tagger:
@@ -79,10 +94,7 @@ def train_tagger(
     fields = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]))
     rows = labelled.select(whole_text().alias("text"), fields.cast(LABELS).alias("spans"))
     excerpts = map_slices(rows, cut, f"group string, text string, spans {LABELS}").distinct()
-    # Spark applies a limit on the rank in every task before it brings a group together.
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("text", "spans")))
-    drawn = excerpts.withColumn("rank", rank).where(F.col("rank") <= excerpts_per_kind)
-    examples = sorted(drawn.select("text", "spans").collect())
+    examples = sorted(_draw(stage(excerpts), excerpts_per_kind).select("text", "spans").collect())
 
     tagger = Tagger.untrained(sorted({span.kind for row in examples for span in row.spans}), hidden)
     if tagger.kinds:
