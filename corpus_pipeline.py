@@ -30,7 +30,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in every row, and bring ``n_chars`` up to date. Null texts stay null."""
-    masked = pii.mask_personal_data(docs, pii.train_tagger(pii.label_by_rules(docs)))
+    masked = pii.mask_personal_data(docs, pii.train_tagger(docs))
     if "n_chars" not in docs.columns:
         return masked
     length = F.length("text").try_cast(docs.schema["n_chars"].dataType)

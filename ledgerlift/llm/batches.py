@@ -15,6 +15,8 @@ from ledgerlift.workers import ship_package
 
 SLICE_SIZE = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null as the empty text."""
@@ -55,6 +57,22 @@ def _slices(values: pa.Array, size: int) -> Iterator[slice]:
         start = stop
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and unless the session has its own limit, have Spark send small batches.
+
+    A batch is held several times over outside the heap, on both sides and in both directions.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE * 15 // 16)
+
+
+def _release_memory() -> None:
+    """Hand freed pages back, which a reused worker would otherwise keep through later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, Any]],
@@ -67,7 +85,7 @@ def map_slices(
     ``compute`` returns columns of ``schema`` by name; those it leaves out are taken from its
     input. A worker's memory thus follows ``size`` or the longest row, not Spark's batch length.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,19 +94,21 @@ def map_slices(
                 given = batch[part]
                 columns = dict(zip(given.schema.names, given.columns)) | dict(compute(given))
                 yield pa.RecordBatch.from_pydict(columns, layout)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def from_text(spark: SparkSession, compute: Callable[[pa.Array], Any], result: str) -> Column:
     """A column of type ``result`` that ``compute`` derives from slices of the ``text`` column."""
-    ship_package(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
-    def run(values: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(values[p]), arrow_type) for p in _slices(values, SLICE_SIZE)]
-        return pa.concat_arrays(parts or [pa.array([], arrow_type)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in _slices(values, SLICE_SIZE):
+                yield pa.array(compute(values[part]), arrow_type)
+        _release_memory()
 
     return F.arrow_udf(run, result)(whole_text())
 

@@ -2,12 +2,13 @@
 
 What the strict patterns find always counts. The network adds what they cannot state, such as
 mistyped card numbers, national phone numbers and access tokens. It learns from labelled spans;
-without hand-made ones, ``label_by_rules`` derives them from the corpus.
+without hand-made ones, loose patterns derive them from the corpus.
 """
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,24 +30,13 @@ _LONGEST_EXCERPT = 512
 _NOT_PROSE = re.compile(r"[0-9@=#|*/]")
 
 
-def label_by_rules(docs: DataFrame) -> DataFrame:
-    """Per row, its ``text`` and the ``spans`` that loose patterns find in it."""
-
-    def label(values: pa.Array) -> list[list[Finding]]:
-        return [loose_findings(text) for text in as_list(values)]
-
-    spans = from_text(docs.sparkSession, label, LABELS)
-    return docs.select("text", spans.alias("spans"))
-
-
-def _excerpts(text: str, labels: list[dict] | None) -> Iterator[tuple[str, str, list[Finding]]]:
+def _excerpts(text: str, labels: Iterable[tuple]) -> Iterator[tuple[str, str, list[Finding]]]:
     """Short pieces of a text to learn from, each with its group and its spans.
 
     There is one around each span, one at an arbitrary place, and one around the next digit or sign
     after that place, which teaches what only resembles personal data.
     """
-    given = (tuple(label.values()) for label in labels or () if label)
-    valid = {span for span in given if None not in span and 0 <= span[1] < span[2] <= len(text)}
+    valid = {span for span in labels if None not in span and 0 <= span[1] < span[2] <= len(text)}
     spans = sorted(valid, key=lambda span: (span[1:], span[0]))
     starts = [start for _, start, _ in spans]
     anywhere = xxh32_intdigest(text[:256].encode()) % max(len(text), 1)
@@ -77,9 +67,15 @@ def _draw(excerpts: DataFrame, size: int) -> DataFrame:
 
 
 def train_tagger(
-    labelled: DataFrame, excerpts_per_kind: int = 500, hidden: int = 12, steps: int = 300
+    docs: DataFrame,
+    labels: str | None = None,
+    excerpts_per_kind: int = 500,
+    hidden: int = 12,
+    steps: int = 300,
 ) -> Tagger:
-    """Train a network on rows of ``text`` and ``spans`` (kind, start, end).
+    """Train a network on the spans (kind, start, end) in the column ``labels``.
+
+    Without that column, the texts are labelled by the loose patterns of ``pii_rules``.
 
     The sample is bounded: by a hash of their text, ``excerpts_per_kind`` distinct excerpts of at
     most 512 characters are drawn from all rows for each kind of span, and for each of two kinds of
@@ -87,12 +83,18 @@ def train_tagger(
     """
 
     def cut(batch: pa.RecordBatch) -> dict:
-        rows = zip(as_list(batch["text"]), batch["spans"].to_pylist())
-        found = [excerpt for text, labels in rows for excerpt in _excerpts(text, labels)]
+        values = as_list(batch["text"])
+        if labels is None:
+            spans = map(loose_findings, values)
+        else:
+            spans = ([tuple(s.values()) for s in row or ()] for row in batch["spans"].to_pylist())
+        found = list(chain.from_iterable(map(_excerpts, values, spans)))
         return dict(zip(("group", "text", "spans"), zip(*found) if found else ([], [], [])))
 
-    fields = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]))
-    rows = labelled.select(whole_text().alias("text"), fields.cast(LABELS).alias("spans"))
+    given = F.lit(None)
+    if labels is not None:
+        given = F.transform(labels, lambda span: F.struct(span.kind, span.start, span.end))
+    rows = docs.select(whole_text().alias("text"), given.cast(LABELS).alias("spans"))
     excerpts = map_slices(rows, cut, f"group string, text string, spans {LABELS}").distinct()
     examples = sorted(_draw(stage(excerpts), excerpts_per_kind).select("text", "spans").collect())
 

@@ -102,7 +102,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     docs = read(spark, data_dir)
-    found = pii.find_personal_data(docs, pii.train_tagger(pii.label_by_rules(docs)))
+    found = pii.find_personal_data(docs, pii.train_tagger(docs))
     return found.selectExpr("*", "filter(spans, s -> s.strict) AS base").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(base, s -> s.kind = '{k}'))) AS n_{k}" for k in STRICT_KINDS),

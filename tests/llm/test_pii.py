@@ -58,7 +58,8 @@ def planted(seed, before=None):
 def tagger(spark):
     rows = [planted(seed) for seed in range(300)]
     rows += [(None, None), ("short", [("member", 2, 99), None, (None, 0, 1)])]
-    return pii.train_tagger(spark.createDataFrame(rows, f"text string, spans {pii.LABELS}"))
+    labelled = spark.createDataFrame(rows, f"text string, marked {pii.LABELS}")
+    return pii.train_tagger(labelled, labels="marked")
 
 
 def test_strict_rules_equal_the_plain_patterns():
@@ -116,7 +117,7 @@ def test_masking_touches_nothing_but_the_spans(spark, tagger):
 
 
 def test_without_anything_to_learn_the_strict_rules_still_apply(spark):
-    untrained = pii.train_tagger(pii.label_by_rules(frame(spark, [])))
+    untrained = pii.train_tagger(frame(spark, []))
     assert pii.find_personal_data(frame(spark, []), untrained).isEmpty()
     found = pii.find_personal_data(frame(spark, [(1, "at 192.0.2.7")]), untrained)
     assert found.head().spans == [("ip", 3, 12, True)]
