@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import zlib
 from array import array
 from dataclasses import dataclass
@@ -10,20 +11,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerlift.llm.batches import as_list, offsets_of, split_words
 
 CACHED_WORDS = 690_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
-# The pre-tokenizer pattern of word-end vocabularies. No match contains or looks at white space.
+# How word-end vocabularies prepare a text. No match of the pattern contains or looks at white
+# space, and none joins a letter to the punctuation after it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_NORMALIZERS = (
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,31 @@ def checksums(ids: pa.ListArray) -> list[int]:
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether the ids of a text are known to be those of its words, one after the other."""
     spec = json.loads(tokenizer.to_str())
-    normalizer, splitter = spec["normalizer"] or {"normalizers": []}, spec["pre_tokenizer"] or {}
+    normalizer, splitter = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}
     first, *rest = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in _WORD_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        normalizer.get("normalizers") == _WORD_NORMALIZERS
+        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in spec["added_tokens"])
         and first.get("pattern") == {"Regex": _WORD_PATTERN}
         and (first["behavior"], first["invert"]) == ("Removed", True)
         and all(step["type"] == "ByteLevel" for step in rest)
     )
 
 
+def _halves(words: pa.Array) -> pa.Array:
+    """Each word as two strings with the same ids, so that ``Word,`` and ``word`` are known alike.
+
+    The second is the punctuation after a final ASCII letter, if there is any.
+    """
+    bare = pc.ascii_rtrim(words, ".,;:!?")
+    first = pc.if_else(pc.match_substring_regex(bare, "[A-Za-z]$"), bare, words)
+    bounds = np.repeat(offsets_of(pc.binary_length(words).to_numpy()), 2)[:-1]
+    bounds[1::2] += pc.binary_length(first).to_numpy()
+    *_, content = words.buffers()
+    parts = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), content)
+    return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of words. Other kinds of tokenizer get whole texts."""
 
@@ -82,7 +100,10 @@ class _Encoder:
             whole = _as_lists([self._run([text])[0] for text in as_list(texts)])
             return whole.values.to_numpy(), whole.offsets.to_numpy()
         words = split_words(texts)
-        ids = _as_lists(self._look_up(as_list(words.distinct))).take(words.codes)
+        halves = _halves(words.distinct).dictionary_encode()
+        by_half = _as_lists(self._look_up(as_list(halves.dictionary))).take(halves.indices)
+        by_word = pa.ListArray.from_arrays(by_half.offsets.to_numpy()[::2], by_half.values)
+        ids = by_word.take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
 
     def _run(self, texts: list[str]) -> list[bytes]:

@@ -56,6 +56,7 @@ def fewest_bins(items, capacity):
 
 
 PIECES = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0'.aAsé7Σ́̌😀", "'ll", "<|endoftext|>"])
+PIECES |= st.sampled_from(["J", "Word", "!,", "'S", "<|ENDOFTEXT|>"])
 
 
 @settings(deadline=None, max_examples=150, database=None)
