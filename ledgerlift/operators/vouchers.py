@@ -238,45 +238,10 @@ def as_movements(postings: DataFrame) -> DataFrame:
 def movements(kind: VoucherType, rows: DataFrame, carry: Fields | None = None) -> DataFrame:
     """The ``legs``, ``debit`` and ``credit`` that vouchers post, by role and ledger.
 
-    This is all that a report on balances needs, and much cheaper than ``post``: lines are read
-    once and summed by document and ledger before any shuffle, and only those sums meet the header.
-    A voucher may have several rows for one role and ledger.
+    This is all that a report on balances needs. Without leg numbers, their window is skipped.
     """
-    columns = (*VOUCHER_KEY, "voucher_date", *(carry or ()))
-    figures = ("role", "ledger", "legs", "debit", "credit")
-    if not kind.line_legs:
-        return as_movements(post(kind, rows, carry)).selectExpr(*columns, *figures)
-
-    def measures(leg: Leg) -> list[str]:
-        return [_count([leg]), _LEG_MEASURES["debit"](leg), _LEG_MEASURES["credit"](leg)]
-
-    per_line = line_legs(kind)
-    names = {leg: [f"{leg.role}_{figure}" for figure in figures[2:]] for leg in per_line}
-    sums = {
-        name: f"sum({term})" for leg in per_line for name, term in zip(names[leg], measures(leg))
-    }
-    firsts = _of_first_row({**kind.header, **(carry or {})})
-    ledgers = dict.fromkeys(leg.ledger for leg in per_line)
-    parts = aggregate(lines_of(kind, rows), [*DOCUMENT_KEY, *ledgers], **firsts, **sums)
-
-    shared = ("header_row", "voucher_date", *(carry or ()))
-    so_far = over(DOCUMENT_KEY, ["header_row"])
-    dated = parts.selectExpr(
-        f"* EXCEPT ({', '.join(shared)})",
-        "header_row AS first_row",
-        *(f"first({name}) {so_far} AS {name}" for name in shared),
-        f"{literal(kind.name)} AS voucher_type",
-    )
-    once = [
-        replace(leg, amount=f"IF(first_row = header_row, {leg.amount}, NULL)")
-        for leg in kind.header_legs
-    ]
-    values = {**{leg: measures(leg) for leg in once}, **names}
-    candidates = [
-        (literal(leg.role), leg.ledger, legs, money.as_total(debit), money.as_total(credit))
-        for leg, (legs, debit, credit) in values.items()
-    ]
-    return dated.selectExpr(*columns, stacked(", ".join(figures), candidates)).where("legs > 0")
+    columns = (*VOUCHER_KEY, "voucher_date", *(carry or ()), "role", "ledger")
+    return as_movements(post(kind, rows, carry)).selectExpr(*columns, "legs", "debit", "credit")
 
 
 def all_movements(clean: Tables) -> DataFrame:

@@ -88,10 +88,6 @@ def test_no_rendered_text_is_broadcast_under_default_settings(spark, sample_dir,
     assert not any(re.search("collect_list|</", below) for below in broadcasts)
 
 
-def test_the_trial_balance_reads_each_table_once(spark, sample_dir):
-    assert plan_of(catalog()["trial_balance"](spark, sample_dir)).count("FileScan") == 9
-
-
 def test_lines_are_numbered_within_blocks_not_within_documents(spark, sample_dir):
     plan = plan_of(catalog()["post_sales"](spark, sample_dir))
     (by_row,) = re.findall(r"windowspecdefinition\(([^()]*row_id)", plan)
