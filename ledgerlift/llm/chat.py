@@ -55,8 +55,8 @@ def prefix_examples(
     """One example per turn of ``trained_role``, from rows of conv_id, turn, role and text.
 
     The columns are ``conv_id``, ``n_turns`` (in the example), ``text``, ``loss_start`` and
-    ``loss_end`` (characters, the end excluded), ``trainable``, and ``complete`` (whether the
-    example holds the whole conversation).
+    ``loss_end`` (characters, the end excluded), ``trainable``, ``complete`` (whether the example
+    holds the whole conversation) and ``dealt`` (whether that is longer than ``turns_per_task``).
 
     Args:
         turns: the conversations; further columns are ignored.
@@ -95,9 +95,11 @@ def prefix_examples(
         "size(turns) AS all_turns",
         f"slice(turns, 1, first + {turns_per_task - 1}) AS turns",
     )
-    later_blocks = blocks.where("first > 1").repartition("conv_id", "first")
-    dealt = blocks.where("first = 1").union(later_blocks)
-    targets = dealt.selectExpr("*", "explode(sequence(first, size(turns))) AS n_turns").selectExpr(
+    is_long = F.col("all_turns") > turns_per_task
+    short = blocks.where(~is_long).withColumn("dealt", F.lit(False))
+    long = blocks.where(is_long).withColumn("dealt", F.lit(True))
+    placed = short.union(long.repartition("conv_id", "first"))
+    targets = placed.selectExpr("*", "explode(sequence(first, size(turns))) AS n_turns").selectExpr(
         "*", "turns[n_turns - 1].loss AS loss", "n_turns = all_turns AS complete"
     )
     wanted = F.col("loss").isNotNull() | (F.col("complete") & F.lit(keep_unanswered))
@@ -112,6 +114,7 @@ def prefix_examples(
         f"length(text) - {len(END)} AS loss_end",
         "loss IS NOT NULL AS trainable",
         "complete",
+        "dealt",
     )
 
 
@@ -124,19 +127,24 @@ def read_back(examples: DataFrame) -> DataFrame:
     turns = F.when(F.col("complete"), parse_turns(F.col("text")))
     parsed = examples.select(
         "conv_id",
+        "dealt",
         turns.alias("turns"),
         F.struct("n_turns", loss_text().alias("text")).alias("loss"),
         F.length("text").alias("chars"),
     )
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    gathered = parsed.groupBy("conv_id").agg(
+    figures = (
         F.max(F.array_size("turns")).cast("long").alias("n_turns"),
         F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
         F.array_join(F.sort_array(F.collect_list("loss"))["text"], "").alias("trained"),
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    return gathered.select(
+    # Examples that were not dealt out still lie together, so on their own they need no shuffle.
+    short, long = (
+        parsed.where(side).groupBy("conv_id").agg(*figures) for side in ("NOT dealt", "dealt")
+    )
+    return short.union(long).select(
         "conv_id",
         "n_turns",
         "turns_sha256",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift.llm import chat
+from ledgerlift.storage import stage
 from tests.compare import bag
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -73,5 +74,18 @@ def test_odd_conversations_read_back_whole(spark, turns_per_task):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_examples_read_back_alike_however_they_lie(spark):
+    lengths = {1: 2, 2: 3, 3: 4, 4: 11}
+    rows = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], f"line {turn}")
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    examples = chat.prefix_examples(turns, keep_unanswered=True, turns_per_task=3)
+    assert {row.conv_id for row in examples.where("dealt").collect()} == {3, 4}
+    assert bag(chat.read_back(stage(examples.repartition(5)))) == bag(chat.read_back(examples))
+
+
 def test_an_empty_table(spark):
     assert chat.read_back(chat.prefix_examples(spark.createDataFrame([], SCHEMA))).isEmpty()
