@@ -131,7 +131,8 @@ def _with_findings(
         return from_text(docs.sparkSession, compute, kind).alias("found")
 
     first, *others = _scanners(benchmark, window, automaton_bytes)
-    key = F.sha2(whole_text(), 256).alias("key")
+    # The id spreads a mass of copies over the tasks, and the digest tells rows of one id apart.
+    key = F.struct("doc_id", F.sha2(whole_text(), 256).alias("digest")).alias("key")
     found = docs.select(F.struct("*").alias("doc"), key, scan(first)).select("*", "found.*")
     if not others:
         return found

@@ -10,7 +10,8 @@ from ``log_bilinear``, times the word's share of that unit:
   parts is the chance of an unknown word with that ending.
 
 Only the common words, of which there is a bounded number, are broadcast. The rare ones get their
-counts by a join, in which no key is hot since none of them is frequent.
+counts by a join. Only an overlong word, or one that held-out texts alone repeat, can be a hot key
+there, and adaptive execution splits those.
 """
 
 from dataclasses import dataclass
