@@ -21,7 +21,7 @@ from ledgerlift import storage
 from ledgerlift.functions.sql import literal
 from ledgerlift.operators.frames import aggregate, extend
 from ledgerlift.operators.skew import lookup
-from ledgerlift.workers import expand_rows
+from ledgerlift.workers import expand_rows, locate_folder
 
 # Small enough that a reader's batch of some thousand chunks fits in memory.
 CHUNK_CHARACTERS = 1 << 16
@@ -60,24 +60,15 @@ def from_table(files: DataFrame, chunk_characters: int = CHUNK_CHARACTERS) -> Ba
     return Backups(files.drop("file_text"), chunks)
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder that is named as Hadoop names it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    scheme, _, host, path = folder.split("/", 3)
-    files, top = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}//{host}/")
-    return files, f"{top.rstrip('/')}/{path}"
-
-
 def _list_entries(folder: str, _seed: int) -> Iterator[tuple[str, bool]]:
-    files, path = _locate(folder)
+    files, path = locate_folder(folder)
     for entry in files.get_file_info(fs.FileSelector(path)):
         yield entry.base_name, entry.type != fs.FileType.Directory
 
 
 def _list_members(folder: str, name: str, packed: bool) -> Iterator[tuple]:
     """A row with ``file_id`` 0 for the backup itself, and one for each of its files."""
-    files, path = _locate(folder)
+    files, path = locate_folder(folder)
     members, fault = [], None
     if not packed:
         found = files.get_file_info(fs.FileSelector(f"{path}/{name}", recursive=True))
@@ -112,7 +103,7 @@ def _pieces(content: BinaryIO, start: int, end: float, size: int) -> Iterator[tu
 def _read_split(folder: str, size: int, split_bytes: int, *split) -> Iterator[tuple]:
     """The pieces of one split of a file, or of one whole member; null where that is damaged."""
     backup_id, file_id, name, packed, member_path, start = split
-    files, path = _locate(folder)
+    files, path = locate_folder(folder)
     if not packed:
         with BufferedReader(files.open_input_file(f"{path}/{name}/{member_path}")) as content:
             for piece in _pieces(content, start, start + split_bytes, size):

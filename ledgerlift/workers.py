@@ -9,6 +9,7 @@ from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +42,15 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def locate_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder that is named as Hadoop names it."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    scheme, _, host, path = folder.split("/", 3)
+    files, top = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}//{host}/")
+    return files, f"{top.rstrip('/')}/{path}"
+
+
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows of ``schema`` that ``expand`` yields for each row's values, streamed in batches."""
     ship_package(rows.sparkSession)
