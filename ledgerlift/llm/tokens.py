@@ -17,7 +17,6 @@ from tokenizers import Tokenizer
 from ledgerlift.llm.batches import as_list, offsets_of, split_words
 
 CACHED_WORDS = 690_000
-_WORDS_PER_CALL = 64
 
 # How word-end vocabularies prepare a text. No match of the pattern contains or looks at white
 # space, and none joins a letter to the punctuation after it.
@@ -27,6 +26,8 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+# Those steps treat each of these letters on its own, and never split a word that has no others.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,17 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in spec["added_tokens"])
         and first.get("pattern") == {"Regex": _WORD_PATTERN}
         and (first["behavior"], first["invert"]) == ("Removed", True)
-        and all(step["type"] == "ByteLevel" for step in rest)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in rest)
     )
 
 
+def _prepared_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each Latin letter before its model sees it."""
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    letters = filter(_LATIN_WORD.match, map(chr, range(256)))
+    return {ord(letter): split(normalize(letter))[0][0] for letter in letters}
+
+
 def _halves(words: pa.Array) -> pa.Array:
     """Each word as two strings with the same ids, so that ``Word,`` and ``word`` are known alike.
 
@@ -92,12 +100,14 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(self._tokenizer)
+        self._letters = _prepared_letters(self._tokenizer) if self._by_word else {}
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         if not self._by_word:
-            whole = _as_lists([self._run([text])[0] for text in as_list(texts)])
+            whole = _as_lists([self._ids(text) for text in as_list(texts)])
             return whole.values.to_numpy(), whole.offsets.to_numpy()
         words = split_words(texts)
         halves = _halves(words.distinct).dictionary_encode()
@@ -106,19 +116,20 @@ class _Encoder:
         ids = by_word.take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
 
-    def _run(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _ids(self, text: str) -> bytes:
+        """Preparing a word costs thrice as much as the model, so a table does it where it can."""
+        if self._by_word and _LATIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._letters))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array("i", ids).tobytes()
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._run([words[place] for place in places])):
-                found[place] = ids
-                if len(ids) <= 64:
-                    self._known[words[place]] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            found[place] = ids = self._ids(words[place])
+            if len(ids) <= 64:
+                self._known[words[place]] = ids
             # Frequent words turn up early, so the latest arrivals are the ones to forget.
             if len(self._known) > CACHED_WORDS:
                 while len(self._known) > 0.8 * CACHED_WORDS:

@@ -65,6 +65,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     assert queries.vocabulary().encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
 
+def test_every_pair_of_latin_characters_gives_the_tokenizers_own_ids():
+    characters = list(map(chr, range(0x40, 0x100)))
+    texts = [" ".join(first + second for second in characters) for first in characters]
+    assert queries.vocabulary().encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
 def test_a_full_word_cache_and_a_tokenizer_that_sees_spaces_change_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
     texts = [prose(1, 400), "two  spaces\n\n", ""]
