@@ -7,10 +7,11 @@ export has a null ``exported_at``, which counts as older than any version.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlift.entities import INVOICES
 from ledgerlift.functions import money
-from ledgerlift.operators import vouchers
+from ledgerlift.operators import voucher_parts, vouchers
 from ledgerlift.operators.checks import NUMBER_KEY
 from ledgerlift.operators.cleaning import cleaned
 from ledgerlift.operators.frames import aggregate, extend, union_all
@@ -26,6 +27,9 @@ GUID_KEY = ("company_id", "guid")
 VERSION_KEY = (*GUID_KEY, *VERSION)
 INVOICE_KEY = ("company_id", "invoice_id")
 
+# ``validate`` and ``admit`` both join by these, so that one shuffle of the vouchers serves the two.
+_BY_ROW = ("header_row", "company_id", "voucher_type")
+
 
 def feed_lines(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The clean lines of later exports; a row that was delivered twice counts once."""
@@ -102,12 +106,24 @@ def ignore_duplicates(offered: DataFrame, booked: DataFrame) -> DataFrame:
     ).drop("holder")
 
 
+def doubtful_legs(heads: DataFrame, lines: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """Of the legs in ``voucher_parts``, all that ``validate`` needs to see.
+
+    Lines are checked against ``ledgers`` first, so that only those which fail look for a header.
+    """
+    known = ledgers.select(*LEDGER_KEY)
+    astray = lookup(voucher_parts.legs_of_lines(lines), known, LEDGER_KEY, how="left_anti")
+    documents = heads.select(*voucher_parts.LINE_OF, "header_row").hint("merge")
+    headed = lookup(astray, documents, voucher_parts.LINE_OF, how="inner")
+    return union_all([headed, voucher_parts.legs_of_heads(heads)]).select(*VOUCHER_KEY, "ledger")
+
+
 def validate(offered: DataFrame, legs: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Give each voucher the first ``fault`` for which the books would refuse it, if any."""
     astray = lookup(legs, ledgers.select(*LEDGER_KEY), LEDGER_KEY, how="left_anti")
-    unbookable = aggregate(astray, VOUCHER_KEY, lacks_ledger="true")
+    unbookable = aggregate(astray, VOUCHER_KEY, lacks_ledger="true").dropna()
     return extend(
-        offered.join(unbookable, list(VOUCHER_KEY), "left"),
+        lookup(offered, unbookable.hint("merge"), _BY_ROW),
         fault=f"""CASE WHEN voucher_date IS NULL THEN 'invalid_date'
                        WHEN legs = 0 THEN 'no_legs'
                        WHEN lacks_ledger THEN 'ledger_not_found'
@@ -120,14 +136,21 @@ def admit(validated: DataFrame, booked: DataFrame) -> DataFrame:
 
     ``is_new`` is false for a voucher that an earlier run or a repair has already put in the books.
     """
-    holders = _number_holders(validated.where("fault IS NULL"), booked)
+    holders = _number_holders(validated.where("fault IS NULL"), booked).selectExpr(
+        f"struct({', '.join(NUMBER_KEY)}, holder.header_row, holder.guid) AS holder"
+    )
+    # An equality of the numbers would become a further join key, and so cost a further shuffle.
+    same_number = "array_contains(array(holder.voucher_number), voucher_number)"
+    holds = " AND ".join([*(f"{key} <=> holder.{key}" for key in _BY_ROW), same_number])
+    numbered = validated.join(holders.hint("merge"), F.expr(holds), "left")
     identity = [*VOUCHER_KEY, "guid"]
     present = aggregate(booked, identity, is_booked="true")
     return extend(
-        lookup(validated.join(present, identity, "left"), holders, NUMBER_KEY),
+        numbered.join(present, identity, "left"),
         outcome="""CASE WHEN is_booked THEN 'imported'
                         WHEN fault IS NOT NULL THEN fault
-                        WHEN holder.header_row <> header_row OR holder.guid <> guid THEN 'duplicate'
+                        WHEN voucher_number IS NULL THEN 'imported'
+                        WHEN holder IS NULL OR holder.guid <> guid THEN 'duplicate'
                         ELSE 'imported' END""",
         is_new="is_booked IS NULL",
     ).drop("fault", "holder", "is_booked")

@@ -61,7 +61,8 @@ def line_legs(kind: VoucherType) -> list[Leg]:
     return [replace(leg, amount=f"{leg.role}_leg") for leg in kind.line_legs]
 
 
-def _count(legs: Iterable[Leg]) -> str:
+def count_legs(legs: Iterable[Leg]) -> str:
+    """How many of ``legs`` a row gives."""
     return " + ".join(f"IF({leg.amount} IS NULL, 0L, 1L)" for leg in legs) or "0L"
 
 
@@ -71,11 +72,13 @@ def _of_first_row(fields: Fields) -> dict[str, str]:
     return {"header_row": "min(row_id)", **firsts}
 
 
+def guid_of(kind: VoucherType) -> str:
+    """The guid of the type's voucher with a row's ``document_id``."""
+    return f"concat({literal(kind.prefix)}, CAST(document_id AS string))"
+
+
 def _identity(kind: VoucherType) -> dict[str, str]:
-    return {
-        "voucher_type": literal(kind.name),
-        "guid": f"concat({literal(kind.prefix)}, CAST(document_id AS string))",
-    }
+    return {"voucher_type": literal(kind.name), "guid": guid_of(kind)}
 
 
 def headers(
@@ -112,7 +115,7 @@ def with_totals(
     per_line = line_legs(kind)
     sums = {}
     if per_line:
-        sums["_legs"] = f"sum({_count(per_line)})"
+        sums["_legs"] = f"sum({count_legs(per_line)})"
         for name, measure in _LEG_MEASURES.items():
             sums[f"_{name}"] = f"sum({' + '.join(map(measure, per_line))})"
 
@@ -124,7 +127,8 @@ def with_totals(
         for name, measure in _LEG_MEASURES.items()
     }
     heads = headers(kind, rows, carry, version, **sums)
-    return extend(heads, legs=plus_lines("legs", _count(kind.header_legs)), **totals).drop(*sums)
+    legs = plus_lines("legs", count_legs(kind.header_legs))
+    return extend(heads, legs=legs, **totals).drop(*sums)
 
 
 def lines_with_header(
@@ -143,7 +147,7 @@ def lines_with_header(
         keys.append("_version")
     firsts = _of_first_row({**kind.header, **(carry or {})})
     lines = extend(
-        lines_of(kind, rows), _legs=_count(line_legs(kind)), **{BLOCK: position_block("row_id")}
+        lines_of(kind, rows), _legs=count_legs(line_legs(kind)), **{BLOCK: position_block("row_id")}
     )
     blocks = aggregate(lines, [*keys, BLOCK], _legs="sum(_legs)", **firsts)
     so_far = over(keys, [BLOCK])
@@ -170,7 +174,7 @@ def expand_legs(kind: VoucherType, source: DataFrame, keep: Iterable[str] = ())
     per_line = line_legs(kind)
     numbers = {leg.role: str(place) for place, leg in enumerate(kind.opening_legs, start=1)}
     for place, leg in enumerate(per_line, start=1):
-        numbers[leg.role] = f"{opening} + legs_before + {_count(per_line[:place])}"
+        numbers[leg.role] = f"{opening} + legs_before + {count_legs(per_line[:place])}"
     if kind.closing_leg:
         numbers[kind.closing_leg.role] = f"{opening} + legs_of_lines + 1"
 
@@ -214,10 +218,17 @@ def all_headers(clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED) -> DataF
 def all_vouchers(
     clean: Tables, kinds: Iterable[VoucherType] = ITEMIZED, more: Sequence[str] = ()
 ) -> DataFrame:
-    """``all_headers`` with the document id, the totals of ``with_totals`` and ``more`` fields."""
-    document_id = "CAST(document_id AS string) AS document_id"
-    columns = (*_HEADER_COLUMNS, document_id, *TOTAL_FIELDS, *more)
-    return union_of(lambda kind: with_totals(kind, clean(kind.entity)).selectExpr(*columns), kinds)
+    """``all_headers`` with the document id, the totals of ``with_totals`` and ``more`` fields.
+
+    Such a field is null for a type that does not have it.
+    """
+    columns = (*_HEADER_COLUMNS, "CAST(document_id AS string) AS document_id", *TOTAL_FIELDS)
+
+    def of_type(kind: VoucherType) -> DataFrame:
+        own = (name for name in more if name in kind.header)
+        return with_totals(kind, clean(kind.entity)).selectExpr(*columns, *own)
+
+    return union_of(of_type, kinds)
 
 
 def all_postings(clean: Tables) -> DataFrame:

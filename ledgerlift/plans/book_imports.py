@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 
 from ledgerlift.concurrency import side_by_side
 from ledgerlift.entities import Tables
-from ledgerlift.operators import imports, masters, reconciliation, reports, vouchers
+from ledgerlift.operators import imports, masters, reconciliation, reports, voucher_parts
 from ledgerlift.operators.frames import aggregate, count_by, extend, union_all
 from ledgerlift.operators.imports import VERSION_KEY
 from ledgerlift.operators.masters import MasterMode
-from ledgerlift.operators.vouchers import BILL_FIELDS, VOUCHER_KEY, as_movements
+from ledgerlift.operators.vouchers import VOUCHER_KEY, as_movements
 from ledgerlift.sinks.books import (
     ALLOCATIONS,
     BILL_COLUMNS,
+    DESTINATION,
     LEDGERS,
     LEGS,
     VOUCHERS,
@@ -24,7 +25,7 @@ from ledgerlift.sinks.books import (
     BookTable,
     Change,
 )
-from ledgerlift.storage import stage
+from ledgerlift.storage import stage, stage_tightly
 
 log = logging.getLogger(__name__)
 
@@ -122,11 +123,11 @@ class ImportResult:
 
 
 def additions(new: DataFrame, legs: DataFrame) -> list[Change]:
-    """The changes that book the vouchers ``new``, with their bills and those of ``legs``."""
+    """The changes that book the vouchers ``new``, with their bills and their ``legs``."""
     return [
-        Change(VOUCHERS, new),
-        Change(LEGS, imports.legs_of(new, legs, VOUCHER_KEY)),
-        Change(ALLOCATIONS, new.where("bill_type IS NOT NULL")),
+        Change(VOUCHERS, new, in_place=True),
+        Change(LEGS, legs, in_place=True),
+        Change(ALLOCATIONS, new.where("bill_type IS NOT NULL"), in_place=True),
     ]
 
 
@@ -146,13 +147,13 @@ def guarded_import(
         return books.read(LEDGERS)
 
     steps = (
-        lambda: stage(imports.as_original(vouchers.all_vouchers(clean, more=BILL_FIELDS))),
-        lambda: stage(imports.as_original(vouchers.all_postings(clean))),
+        lambda: stage_tightly(imports.as_original(voucher_parts.heads(clean))),
+        lambda: stage_tightly(voucher_parts.lines(clean)),
         known_ledgers,
     )
-    offered, legs, ledgers = side_by_side(books.spark, lambda step: step(), steps)
-    validated = stage(imports.validate(offered, legs, ledgers))
-    outcomes = stage(imports.admit(validated, books.read(VOUCHERS)))
+    offered, lines, ledgers = side_by_side(books.spark, lambda step: step(), steps)
+    validated = imports.validate(offered, imports.doubtful_legs(offered, lines, ledgers), ledgers)
+    outcomes = stage_tightly(imports.admit(validated, books.read(VOUCHERS)))
     counts = aggregate(
         outcomes,
         ["company_id", "voucher_type"],
@@ -161,15 +162,19 @@ def guarded_import(
     )
     if not test_run:
         refused = outcomes.where("outcome <> 'imported'")
+        destination = f"IF(outcome = 'imported', '{LEGS.name}', '{REFUSED_LEGS.name}')"
+        bound = extend(outcomes.where("is_new"), **{DESTINATION: destination})
+        legs = imports.as_original(voucher_parts.postings(bound, lines, keep=[DESTINATION]))
         books.commit(
             [
                 *additions(outcomes.where("outcome = 'imported' AND is_new"), legs),
-                Change(REFUSED, refused, rewrite=True),
-                Change(REFUSED_LEGS, imports.legs_of(refused, legs, VOUCHER_KEY), rewrite=True),
+                Change(REFUSED, refused, rewrite=True, in_place=True),
+                Change(REFUSED_LEGS, legs, rewrite=True, in_place=True),
                 Change(IMPORT_COUNTS, counts, rewrite=True),
             ]
         )
-    return ImportResult(outcomes, counts, legs)
+    offered_legs = imports.as_original(voucher_parts.postings(offered, lines))
+    return ImportResult(outcomes, counts, offered_legs)
 
 
 def compare_balances(

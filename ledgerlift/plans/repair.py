@@ -13,7 +13,7 @@ from ledgerlift.operators.vouchers import VOUCHER_KEY
 from ledgerlift.plans.book_imports import IMPORT_COUNTS, REFUSED, REFUSED_LEGS, additions
 from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.sinks.books import LEDGERS, VOUCHERS, Books, BookTable, Change
-from ledgerlift.storage import stage
+from ledgerlift.storage import stage_tightly
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def _repair_names(books: Books, legs: DataFrame, rules: Rules) -> None:
     """Record a repair for each name of ``legs`` that has neither a master nor a repair yet."""
     repaired = books.read(REPAIRS).select(*LEDGER_KEY)
     open_legs = lookup(vouchers.as_movements(legs), repaired, LEDGER_KEY, how="left_anti")
-    repairs = stage(ledger_repairs(open_legs, books.read(LEDGERS), rules))
+    repairs = stage_tightly(ledger_repairs(open_legs, books.read(LEDGERS), rules))
     created = extend(
         repairs.where(f"action = {CREATE}"),
         source_kind="'repair'",
@@ -54,12 +54,15 @@ def repair_and_reimport(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame
     stopped in between only has to be started again. Amounts and the vouchers that are already in
     the books never change. Those refused again stay in quarantine with their new reason.
     """
-    waiting = stage(books.read(REFUSED).where("outcome = 'ledger_not_found'").drop("outcome"))
-    as_exported = stage(imports.legs_of(waiting, books.read(REFUSED_LEGS), VOUCHER_KEY))
+    not_found = books.read(REFUSED).where("outcome = 'ledger_not_found'")
+    waiting = stage_tightly(not_found.drop("outcome"))
+    as_exported = stage_tightly(imports.legs_of(waiting, books.read(REFUSED_LEGS), VOUCHER_KEY))
     _repair_names(books, as_exported, rules)
 
     mended = lookup(as_exported, books.read(REPAIRS), LEDGER_KEY)
-    legs = stage(mended.selectExpr("* EXCEPT (ledger)", "coalesce(master, ledger) AS ledger"))
+    legs = stage_tightly(
+        mended.selectExpr("* EXCEPT (ledger)", "coalesce(master, ledger) AS ledger")
+    )
     touched = aggregate(
         legs,
         VOUCHER_KEY,
@@ -68,12 +71,13 @@ def repair_and_reimport(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame
         party_name="min(IF(role = 'party', ledger, NULL))",
     )
     renamed = waiting.drop("party_name").join(touched, list(VOUCHER_KEY))
-    validated = stage(imports.validate(renamed, legs, books.read(LEDGERS)))
-    outcomes = stage(imports.admit(validated, books.read(VOUCHERS)))
+    validated = stage_tightly(imports.validate(renamed, legs, books.read(LEDGERS)))
+    outcomes = stage_tightly(imports.admit(validated, books.read(VOUCHERS)))
 
     counts = count_by(outcomes, "outcome")
     if counts.keys() - {"ledger_not_found"}:
         accepted = outcomes.where("outcome = 'imported'")
+        new = accepted.where("is_new")
         moved = extend(accepted, imported="1L", refused="-1L")
         totals = aggregate(
             union_all([books.read(IMPORT_COUNTS), moved]),
@@ -83,7 +87,7 @@ def repair_and_reimport(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame
         )
         books.commit(
             [
-                *additions(accepted.where("is_new"), legs),
+                *additions(new, imports.legs_of(new, legs, VOUCHER_KEY)),
                 Change(REFUSED, outcomes.where("outcome <> 'imported'"), replacing=outcomes),
                 Change(REFUSED_LEGS, legs.limit(0), replacing=accepted),
                 Change(IMPORT_COUNTS, totals, rewrite=True),

@@ -21,7 +21,13 @@ from ledgerlift.concurrency import side_by_side
 from ledgerlift.operators.frames import aggregate, empty, extend, union_all
 from ledgerlift.operators.skew import lookup
 from ledgerlift.sinks.buckets import BUCKET, bucket_of, configured_buckets
-from ledgerlift.storage import Marker, Versions, names_in
+from ledgerlift.storage import COMPRESSION, Marker, Versions, exists, names_in
+
+# The column by which several tables of the same layout share the rows of one DataFrame.
+DESTINATION = "book_table"
+
+# Up to so many buckets, every task can write a file for each without a flood of small files.
+_FEW_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -36,10 +42,13 @@ class BookTable:
         """The schema of some of the columns."""
         return ", ".join(f"{name} {self.columns[name]}" for name in names)
 
-    def conform(self, rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-        """``rows`` with just the table's columns, or those ``names``, in their types."""
+    def conform(
+        self, rows: DataFrame, names: Iterable[str] | None = None, keep: Iterable[str] = ()
+    ) -> DataFrame:
+        """``rows`` with the table's columns, or those ``names``, in their types, and ``keep``."""
         return rows.selectExpr(
-            *(f"CAST({name} AS {self.columns[name]}) AS {name}" for name in names or self.columns)
+            *(f"CAST({name} AS {self.columns[name]}) AS {name}" for name in names or self.columns),
+            *keep,
         )
 
 
@@ -49,6 +58,10 @@ class Change:
 
     They are added to what it holds, less the rows that have a key in ``replacing``. With
     ``rewrite`` they are all that it holds from now on, or all that its ``buckets`` hold.
+
+    Of rows with a ``DESTINATION``, the table takes those that name it there, and all changes with
+    that same DataFrame are written in one pass. ``in_place`` is for rows that are spread evenly
+    already: while the buckets are few, they are written without being gathered by bucket.
     """
 
     table: BookTable
@@ -56,6 +69,7 @@ class Change:
     replacing: DataFrame | None = None
     rewrite: bool = False
     buckets: Collection[int] | None = None
+    in_place: bool = False
 
     def surviving(self, parts: dict[str, list[int]]) -> dict[str, list[int]]:
         """Those of a table's folders, each with its buckets, that still count after the change."""
@@ -67,6 +81,16 @@ class Change:
         return {part: held for part, held in left.items() if held}
 
 
+@dataclass(frozen=True)
+class _Write:
+    """One pass of a commit: the new ``rows`` or the ``withdrawn`` keys of some ``tables``."""
+
+    tables: list[str]
+    kind: str
+    rows: DataFrame
+    in_place: bool = False
+
+
 class Books:
     """The books in one folder, which need not exist yet."""
 
@@ -158,32 +182,49 @@ class Books:
         number = state["number"] + 1
         attempt = f"{number:08d}-{uuid.uuid4().hex}"
         tables = dict(state["tables"])
-        writes = []
-        for change in changes:
+        writes: list[_Write] = []
+        shared: dict[int, _Write] = {}
+        for change in list(changes):
             table = change.table
             before = tables.get(table.name, {})
             entry = {kind: change.surviving(before.get(kind, {})) for kind in ("rows", "withdrawn")}
             tables[table.name] = {"columns": table.columns, "key": table.key, **entry}
-            writes.append((table.name, "rows", table.conform(change.rows)))
+            if DESTINATION in change.rows.columns:
+                rows = table.conform(change.rows, keep=[DESTINATION])
+                one_pass = _Write([], "rows", rows, change.in_place)
+                shared.setdefault(id(change.rows), one_pass).tables.append(table.name)
+            else:
+                rows = table.conform(change.rows)
+                writes.append(_Write([table.name], "rows", rows, change.in_place))
             if change.replacing is not None and entry["rows"]:
                 keys = table.conform(change.replacing, table.key).distinct()
-                writes.append((table.name, "withdrawn", keys))
+                writes.append(_Write([table.name], "withdrawn", keys))
 
-        def write(what: tuple[str, str, DataFrame]) -> None:
-            name, kind, rows = what
-            part = f"{name}/{attempt}/{kind}"
+        def write(what: _Write) -> None:
+            top = f"{'-'.join(what.tables)}/{attempt}/{what.kind}"
             bucket = bucket_of("company_id", state["buckets"])
-            stamped = extend(rows, _commit=str(number), **{BUCKET: bucket})
-            ordered = stamped.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "company_id")
-            ordered.write.parquet(f"{self.folder}/{part}", partitionBy=BUCKET)
-            written = (each.split("=") for each in names_in(self.spark, f"{self.folder}/{part}"))
-            if held := sorted(int(each[1]) for each in written if each[0] == BUCKET):
-                tables[name][kind][part] = held
-
-        side_by_side(self.spark, write, writes)
+            rows = extend(what.rows, _commit=str(number), **{BUCKET: bucket})
+            folders = [name for name in (DESTINATION, BUCKET) if name in rows.columns]
+            if not what.in_place or state["buckets"] > _FEW_BUCKETS:
+                rows = rows.hint("rebalance", *folders)
+            rows.sortWithinPartitions(*folders, "company_id").write.parquet(
+                f"{self.folder}/{top}", partitionBy=folders, compression=COMPRESSION
+            )
+            for name in what.tables:
+                part = f"{top}/{DESTINATION}={name}" if DESTINATION in folders else top
+                if held := self._buckets_in(part):
+                    tables[name][what.kind][part] = held
+
+        side_by_side(self.spark, write, [*shared.values(), *writes])
         marker = {"labels": labels, "tables": tables, "buckets": state["buckets"]}
         self._versions.publish(number, marker)
 
+    def _buckets_in(self, part: str) -> list[int]:
+        folder = f"{self.folder}/{part}"
+        names = names_in(self.spark, folder) if exists(self.spark, folder) else []
+        written = (name.split("=") for name in names)
+        return sorted(int(each[1]) for each in written if each[0] == BUCKET)
+
     def compact(self, folders: int) -> None:
         """Rewrite the buckets, and only those, that are spread over so many ``folders`` or more."""
         changes = []

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The codec of the books and of the largest working tables.
+COMPRESSION = "zstd"
+
 Marker = dict[str, Any]
 
 
@@ -169,7 +172,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return own_folder(spark, working_path(spark, purpose), keep=False)
 
 
-def stage(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame,
+    folder: str | None = None,
+    partition_by: str | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage durably, computes the rows once however often they are used, and gives
@@ -177,10 +185,15 @@ def stage(rows: DataFrame, folder: str | None = None, partition_by: str | None =
     """
     spark = rows.sparkSession
     path = f"{folder or new_folder(spark, 'stage')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_tightly(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """``stage`` with ``COMPRESSION``, for a table whose size matters more than its speed."""
+    return stage(rows, folder, compression=COMPRESSION)
+
+
 class Passes:
     """The working tables of a loop in which each pass reads only the one before it."""
 

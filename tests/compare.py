@@ -1,11 +1,13 @@
 """Run the DuckDB statements, and bring the results of both engines into comparable form."""
 
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.queries import sql
 
@@ -48,3 +50,18 @@ def assert_rows(result: DataFrame, table: str) -> None:
     columns, *rows = as_lines(table)
     found = spelt(result.select(*columns))
     assert found == Counter(rows), found
+
+
+def shuffles_in(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many stages of the jobs that ``work`` starts feed another stage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
+    assert jobs
+    return sum(len(tracker.getJobInfo(job).stageIds) - 1 for job in jobs)

@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 
 from ledgerlift.entities import INVOICES
-from ledgerlift.operators import imports, masters
+from ledgerlift.operators import imports, masters, voucher_parts
 from ledgerlift.operators.masters import MasterMode
 from ledgerlift.plans import book_imports
-from ledgerlift.sinks.books import LEDGERS, LEGS, VOUCHERS, Books, BookTable, Change
+from ledgerlift.sinks.books import DESTINATION, LEDGERS, LEGS, VOUCHERS, Books, BookTable, Change
 from ledgerlift.sources.tables import read_clean, read_feed
-from tests.compare import bag, snapshot, stated
+from ledgerlift.storage import stage
+from tests.compare import bag, shuffles_in, snapshot, stated
 from tests.exports import write_export
 
 COLUMNS = {"company_id": "bigint", "name": "string", "value": "int"}
@@ -117,6 +118,29 @@ def test_an_older_export_that_comes_late_replaces_nothing_newer(spark, books, un
     assert bag(books.read(LEGS).select(expected.column_names)) == bag(expected)
 
 
+def test_tables_that_share_rows_take_their_own_without_a_shuffle(spark, books):
+    unnamed = BookTable("unnamed", COLUMNS)
+    rows = spark.range(3).selectExpr(
+        "id AS company_id",
+        "'a' AS name",
+        "7 AS value",
+        f"IF(id = 0, 'left', 'right') AS {DESTINATION}",
+    )
+    changes = [Change(table, rows, in_place=True) for table in (LEFT, RIGHT, unnamed)]
+    assert shuffles_in(spark, lambda: books.commit(changes)) == 0
+    assert bag(books.read(LEFT)) == {(0, "a", 7): 1}
+    assert bag(books.read(RIGHT)) == {(1, "a", 7): 1, (2, "a", 7): 1}
+    assert books.read(unnamed).isEmpty()
+
+
+def test_vouchers_kept_in_parts_give_every_posting(spark, unruly_dir, monkeypatch):
+    monkeypatch.setattr("ledgerlift.operators.skew.BLOCK_SPAN", 16)
+    clean = read_clean(spark, unruly_dir)
+    heads, lines = stage(voucher_parts.heads(clean)), stage(voucher_parts.lines(clean))
+    expected = stated("postings_all", unruly_dir)
+    assert bag(voucher_parts.postings(heads, lines).select(expected.column_names)) == bag(expected)
+
+
 def test_guarded_import_can_be_tried_out_and_repeated(spark, books, sample_dir, tmp_path):
     clean = read_clean(spark, sample_dir)
     expected = stated("guarded_import", sample_dir)
