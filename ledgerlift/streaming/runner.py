@@ -3,6 +3,7 @@
 No job here has a watermark. Books take back-dated entries at any time, so nothing is ever too late.
 """
 
+import math
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,8 @@ class Batch:
         return self._books.read(table, keys, self._buckets)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """``storage.stage`` for as long as the batch lasts."""
-        return storage.stage(rows, self._folder)
+        """``storage.stage_tightly`` for as long as the batch lasts."""
+        return storage.stage_tightly(rows, self._folder)
 
 
 def arriving_files(
@@ -53,9 +54,13 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int) -> DataFra
     """
     table = spark.read.schema(schema).parquet(path)
     inbox = f"{storage.new_folder(spark, 'replay')}/inbox"
-    files_per_batch = table.rdd.getNumPartitions() // batches + 1
-    table.repartition(files_per_batch * batches).write.parquet(inbox)
-    return arriving_files(spark, inbox, schema, files_per_batch)
+    # Rows are dealt in turn by their place in their file, which every scan sees alike.
+    turn = f"pmod(_metadata.row_index + hash(_metadata.file_name), {batches})"
+    for batch in range(batches):
+        dealt = table.where(f"{turn} = {batch}")
+        dealt.write.parquet(inbox, mode="append", compression=storage.COMPRESSION)
+    files = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+    return arriving_files(spark, inbox, schema, math.ceil(files / batches))
 
 
 def keep_current(
@@ -84,7 +89,7 @@ def keep_current(
         if committed > batch_id:
             return
         with storage.scratch_folder(spark, "batch") as folder:
-            rows.write.parquet(f"{folder}/arrived")
+            rows.write.parquet(f"{folder}/arrived", compression=storage.COMPRESSION)
             arrived = spark.read.schema(rows.schema).parquet(f"{folder}/arrived")
             books.commit(absorb(Batch(arrived, books, folder)), name, batch_id)
         books.compact(COMPACT_AT)

@@ -12,7 +12,7 @@ from ledgerlift.sinks.books import LEGS, VOUCHERS, Books
 from ledgerlift.sinks.buckets import BUCKET, DEFAULT_BUCKETS, bucket_of
 from ledgerlift.sources.tables import BACKUP_LISTING_SCHEMA, FEED_SCHEMA, read_feed
 from ledgerlift.streaming import backups, invoices, receipts, runner
-from tests.compare import bag, stated
+from tests.compare import bag, shuffles_in, stated
 from tests.exports import write_export, write_rows
 
 SCHEMAS = {
@@ -130,6 +130,12 @@ def test_a_table_is_replayed_in_the_batches_asked_for(spark, tmp_path, files):
     assert bag(books.read(backups.BACKUP_STATUS).select("files_seen")) == {(30,): 2}
 
 
+def test_a_table_is_replayed_without_a_shuffle(spark, tmp_path):
+    path = tmp_path / "table.parquet"
+    write_rows(path, "export_files", [{"file_id": n, "member_path": "Item.csv"} for n in range(9)])
+    assert shuffles_in(spark, lambda: runner.replay(spark, str(path), "file_id bigint", 3)) == 0
+
+
 def test_a_batch_neither_reads_nor_rewrites_other_buckets(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AT", 2)
     books = Books(spark, str(tmp_path / "books"))
