@@ -43,7 +43,7 @@ def build_clean_layer(
     def build(entity: Entity) -> tuple[str, RowCounts]:
         rows = cleaned(raw(entity), entity, rules)
         path = f"{output}/clean/{entity.name}"
-        written = write_table(rows, path, order=["row_id"], file_format=file_format)
+        written = write_table(rows, path, order=["row_id"], file_format=file_format, in_place=True)
         counts = RowCounts(raw(entity).count(), written)
         log.info("%s: %d rows read, %d written", entity.name, counts.read, counts.written)
         return entity.name, counts

@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlift.concurrency import side_by_side
 from ledgerlift.operators.frames import aggregate, empty, extend, union_all
 from ledgerlift.operators.skew import lookup
-from ledgerlift.sinks.buckets import BUCKET, bucket_of, configured_buckets
+from ledgerlift.sinks.buckets import BUCKET, FEW_BUCKETS, bucket_of, configured_buckets
 from ledgerlift.storage import COMPRESSION, Marker, Versions, exists, names_in
 
 # The column by which several tables of the same layout share the rows of one DataFrame.
 DESTINATION = "book_table"
 
-# Up to so many buckets, every task can write a file for each without a flood of small files.
-_FEW_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class BookTable:
@@ -205,7 +202,7 @@ class Books:
             bucket = bucket_of("company_id", state["buckets"])
             rows = extend(what.rows, _commit=str(number), **{BUCKET: bucket})
             folders = [name for name in (DESTINATION, BUCKET) if name in rows.columns]
-            if not what.in_place or state["buckets"] > _FEW_BUCKETS:
+            if not what.in_place or state["buckets"] > FEW_BUCKETS:
                 rows = rows.hint("rebalance", *folders)
             rows.sortWithinPartitions(*folders, "company_id").write.parquet(
                 f"{self.folder}/{top}", partitionBy=folders, compression=COMPRESSION

@@ -8,6 +8,9 @@ BUCKET = "company_bucket"
 BUCKETS_SETTING = "spark.ledgerlift.companyBuckets"
 DEFAULT_BUCKETS = 4
 
+# Up to so many buckets, every task can write a file for each without a flood of small files.
+FEW_BUCKETS = 16
+
 
 def configured_buckets(spark: SparkSession) -> int:
     """The number of buckets that the session asks for."""

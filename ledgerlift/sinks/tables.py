@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.operators.frames import extend
-from ledgerlift.sinks.buckets import BUCKET, bucket_of, configured_buckets
+from ledgerlift.sinks.buckets import BUCKET, FEW_BUCKETS, bucket_of, configured_buckets
 from ledgerlift.storage import Versions
 
 _FORMAT_OPTIONS = {
@@ -38,6 +38,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     buckets: int | None = None,
     file_format: str = "parquet",
+    in_place: bool = False,
 ) -> int:
     """Write ``rows`` in place of any earlier table at ``path``, and return their number.
 
@@ -48,6 +49,8 @@ def write_table(
         partition_by: columns with few values, such as a month, that get folders of their own.
         buckets: the number of company buckets; by default that of the session's setting.
         file_format: ``parquet``, or ``csv`` for tools that need text.
+        in_place: for rows that are spread evenly already. While the buckets are few, each task
+            writes its own rows, without their being gathered by bucket.
     """
     spark = rows.sparkSession
     buckets = buckets or configured_buckets(spark)
@@ -61,10 +64,11 @@ def write_table(
         "buckets": buckets,
         "schema": bucketed.schema.jsonValue(),
     }
+    if not in_place or buckets > FEW_BUCKETS:
+        bucketed = bucketed.hint("rebalance", *folders)
     written = Observation()
     (
-        bucketed.hint("rebalance", *folders)
-        .sortWithinPartitions(*folders, "company_id", *order)
+        bucketed.sortWithinPartitions(*folders, "company_id", *order)
         .observe(written, F.expr("count(*) AS rows"))
         .write.options(**_FORMAT_OPTIONS[file_format])
         .save(f"{path}/{layout['folder']}", file_format, partitionBy=folders)

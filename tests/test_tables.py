@@ -16,7 +16,7 @@ from ledgerlift.session import settings
 from ledgerlift.sinks.buckets import BUCKET, BUCKETS_SETTING
 from ledgerlift.sinks.tables import read_table, write_table
 from ledgerlift.sources.tables import read_clean, read_raw
-from tests.compare import assert_rows, bag, stated
+from tests.compare import assert_rows, bag, shuffles_in, stated
 from tests.exports import rows_of, write_export, write_rows
 
 
@@ -152,3 +152,10 @@ def test_a_marker_is_written_only_once(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.write_marker(spark, path, {"writer": "second"})
     assert storage.read_marker(spark, path) == {"writer": "first"}
+
+
+def test_clean_rows_are_written_by_the_tasks_that_read_them(spark, unruly_dir, tmp_path):
+    raw = read_raw(spark, unruly_dir)
+    counting = shuffles_in(spark, lambda: [raw(entity).count() for entity in CLEAN_LAYER])
+    building = shuffles_in(spark, lambda: clean_layer.build_clean_layer(spark, raw, str(tmp_path)))
+    assert building == counting
