@@ -9,8 +9,8 @@ from ledgerlift.entities import BACKUP_FILES, CSV_HEADERS, ENTITIES, Entity
 from ledgerlift.functions.cells import ascii_lower
 from ledgerlift.functions.sql import literal, literals
 from ledgerlift.operators.csv_records import split_records
-from ledgerlift.operators.frames import aggregate, extend
-from ledgerlift.operators.skew import lookup
+from ledgerlift.operators.frames import aggregate, extend, union_all
+from ledgerlift.operators.skew import lookup, sparse_lookup
 from ledgerlift.storage import stage
 
 FILE_KEY = ("company_id", "file_name")
@@ -100,6 +100,25 @@ def records(fields: DataFrame) -> DataFrame:
     )
 
 
+def _with_width(fields: DataFrame) -> DataFrame:
+    return extend(fields.where("record_no > 0"), width="size(fields)")
+
+
+def _widths(fields: DataFrame) -> DataFrame:
+    """How many ``records`` of each ``width`` a file has, and whether that ``is_too_long``."""
+    counted = aggregate(_with_width(fields), [*FILE_KEY, "width"], records="count(*)")
+    allowed = _headers(fields).selectExpr(*FILE_KEY, "size(headers) AS allowed")
+    return extend(lookup(counted, allowed, FILE_KEY), is_too_long="(width > allowed) IS TRUE")
+
+
+def malformed_records(fields: DataFrame) -> DataFrame:
+    """The ``records`` that are ``too_long``, found without bringing all others to their headers."""
+    key = [*FILE_KEY, "width"]
+    too_long = _widths(fields).where("is_too_long").select(*key)
+    found = sparse_lookup(_with_width(fields), too_long, key, how="left_semi")
+    return records(union_all([found, fields.where("record_no = 0")])).where("status = 'too_long'")
+
+
 def _expected_columns() -> str:
     """A constant map from each entity's file name to its columns and the headers that name them."""
     layouts = {
@@ -124,10 +143,10 @@ def check_files(picked: DataFrame, fields: DataFrame) -> DataFrame:
     it (-1 where absent), and the ``unbound`` headers with theirs.
     """
     counts = aggregate(
-        records(fields),
+        _widths(fields),
         FILE_KEY,
-        usable="count_if(status <> 'too_long')",
-        too_long="count_if(status = 'too_long')",
+        usable="sum(IF(is_too_long, 0, records))",
+        too_long="sum(IF(is_too_long, records, 0))",
     )
     bare = ascii_lower(f"regexp_replace(header, '{_IGNORED_IN_HEADERS}', '')")
     files = extend(

@@ -18,6 +18,9 @@ BLOCK = "_block"
 BLOCK_SPAN = 16384
 ROWS_PER_KEY = 500_000
 
+# The most 64-bit words that the filter of a sparse lookup has, however many keys it stands for.
+FILTER_WORDS = 1 << 19
+
 
 def position_block(position: str) -> str:
     """The block of a whole-number position. Distinct positions bound the size of each block."""
@@ -110,3 +113,24 @@ def lookup(
     same_keys = " AND ".join(f"{key} <=> {theirs}" for key, theirs in renamed.items())
     joined = facts.join(dimension.withColumnsRenamed(renamed), F.expr(same_keys), how)
     return joined.drop(*renamed.values())
+
+
+def sparse_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for ``facts`` that are cheap to read twice, and of which few have a match.
+
+    The dimension is staged, and a Bloom filter of its keys, of bounded size, goes to every task.
+    Only the facts that pass it are shuffled to the exact join, so the result never depends on it.
+    """
+    types = dict(facts.dtypes)
+    digest = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    word = f"pmod({digest} >> 12, {FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63)))"
+    staged = stage(dimension)
+    words = F.broadcast(aggregate(staged, [f"{word} AS _word"], _bits=f"bit_or({bits})"))
+    passes = F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0")
+    joined = lookup(facts.join(words, passes, "left_semi"), staged, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, facts.join(words, passes, "left_anti")])

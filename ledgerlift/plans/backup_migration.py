@@ -71,20 +71,19 @@ def ingest_backups(
     picked = stage(backup_files.pick_files(backups.listing))
     fields = backup_files.read_fields(picked, backups.chunks)
     checked = stage(backup_files.check_files(picked, fields))
-    records = backup_files.records(fields)
     tables = {
         **{f"raw/{each.name}": backup_files.raw_table(fields, checked, each) for each in ENTITIES},
         "reports/backup_contents": picked,
         "reports/backup_files": checked.drop("layout"),
-        "quarantine/malformed_records": records.where("status = 'too_long'").drop("cells"),
+        "quarantine/malformed_records": backup_files.malformed_records(fields).drop("cells"),
     }
 
     def write(name: str) -> None:
-        log.info("%s: %d rows", name, write_table(tables[name], f"{output}/{name}"))
+        log.info("%s: %d rows", name, write_table(tables[name], f"{output}/{name}", in_place=True))
 
     side_by_side(spark, write, tables)
     log.info("files by status: %s", count_by(checked, "status"))
-    return records.drop("fields")
+    return backup_files.records(fields).drop("fields")
 
 
 def read_file_report(spark: SparkSession, output: str) -> DataFrame:

@@ -7,8 +7,8 @@ from xml.etree import ElementTree
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlift.entities import ENTITIES
-from ledgerlift.operators import backup_files
+from ledgerlift.entities import ACCOUNTS, ENTITIES
+from ledgerlift.operators import backup_files, skew
 from ledgerlift.plans import backup_intake, backup_migration
 from ledgerlift.plans.import_folder import RunOptions
 from ledgerlift.queries import backups as queries
@@ -196,3 +196,27 @@ def test_absent_columns_have_stand_ins_but_blank_cells_do_not(spark, tmp_path):
         sets = migrate(source, str(output), RunOptions(resume=True))
         assert sets.where("status = 'written'").count() == 2
     assert snapshot(output) == finished
+
+
+def test_sound_records_are_counted_without_meeting_their_headers(spark, monkeypatch):
+    # A made-up file in which one record has a field too many.
+    text = "Account Name,Account Type\n" + "Rent,Expense\n" * 50 + "Till\n" + "a,b,c\n"
+    schema = "company_id long, file_id long, member_path string, file_text string"
+    files = spark.createDataFrame([(1, 1, f"x/{ACCOUNTS.file_name}", text)], schema)
+    source = backups.from_table(files)
+    picked = backup_files.pick_files(source.listing)
+    fields = backup_files.read_fields(picked, source.chunks)
+    joined, lookup = [], skew.lookup
+
+    def watched(facts, *arguments):
+        joined.append(facts.count())
+        return lookup(facts, *arguments)
+
+    for module in (skew, backup_files):
+        monkeypatch.setattr(module, "lookup", watched)
+    checked = backup_files.check_files(picked, fields).where("status <> 'missing'")
+    assert bag(checked.select("usable_records", "too_long_records")) == {(51, 1): 1}
+    assert max(joined) == 3
+    malformed = backup_files.malformed_records(fields).select("record_no", "fields")
+    assert bag(malformed) == {(52, ("a", "b", "c")): 1}
+    assert max(joined) == 3

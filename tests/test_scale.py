@@ -13,6 +13,7 @@ from ledgerlift.operators.skew import (
     position_block,
     running_totals,
     running_totals_of_many_keys,
+    sparse_lookup,
 )
 from ledgerlift.queries import catalog
 from ledgerlift.session import settings
@@ -67,6 +68,16 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, how):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("words", [1, 1024])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sparse_lookup_equals_lookup_however_full_its_filter(spark, monkeypatch, how, words):
+    monkeypatch.setattr("ledgerlift.operators.skew.FILTER_WORDS", words)
+    facts = spark.range(2000).selectExpr("nullif(id % 900, 0) AS key", "id")
+    dimension = spark.range(200).selectExpr("int(nullif(id * 7, 0)) AS key", "id AS value")
+    expected = bag(lookup(facts, dimension, ["key"], how))
+    assert bag(sparse_lookup(facts, dimension, ["key"], how)) == expected
+
+
 @pytest.mark.parametrize(
     "name", ["trial_balance", "trade_voucher_xml", "ledger_registry", "verify_backups"]
 )
