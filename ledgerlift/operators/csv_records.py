@@ -47,12 +47,17 @@ def _fields(record: str) -> str:
 
 def _measure(chunks: DataFrame) -> DataFrame:
     continued = """concat('"', text)"""
-    return extend(
+    # Most files are a single chunk that ends outside quotes, for which one way is enough.
+    certain = "chunk = 0 AND NOT open_if_plain"
+    if_plain = extend(
         chunks,
         records_if_plain=f"size({_records('text')})",
         open_if_plain=f"NOT text RLIKE {_CLOSED_TEXT}",
-        records_if_quoted=f"size({_records(continued)}) - 1",
-        open_if_quoted=f"NOT {continued} RLIKE {_CLOSED_TEXT}",
+    )
+    return extend(
+        if_plain,
+        records_if_quoted=f"IF({certain}, NULL, size({_records(continued)}) - 1)",
+        open_if_quoted=f"IF({certain}, false, NOT {continued} RLIKE {_CLOSED_TEXT})",
     )
 
 
@@ -102,7 +107,7 @@ def split_records(chunks: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
     Args:
         chunks: the ``text`` of the files in pieces that end at a line feed or at the end of the
-            file, ordered within a file by ``chunk``.
+            file, ordered within a file by ``chunk``, which is never negative.
         file_key: the columns that identify a file. A file that ends inside quotes gives no rows.
     """
     chunk_key = [*file_key, "chunk"]

@@ -8,6 +8,7 @@ import pytest
 
 from ledgerlift.operators.csv_records import split_records
 from ledgerlift.sources.backups import from_table
+from ledgerlift.storage import stage
 from tests.by_hand import csv_records
 from tests.compare import bag
 
@@ -55,3 +56,16 @@ def test_very_long_fields_and_records(spark):
     text = 'a,b\n1,"' + note.replace('"', '""') + '"\n' + '"x",' * 50_000
     expected = numbered([[["a", "b"], ["1", note], ["x"] * 50_000 + [""]]])
     assert split(spark, [text], 100_000) == expected
+
+
+def test_only_chunks_that_may_begin_inside_quotes_are_measured_twice(spark, monkeypatch):
+    twice = Counter()
+
+    def watched(measured):
+        twice.update(bag(measured.where("records_if_quoted IS NOT NULL").select("text")))
+        return stage(measured)
+
+    monkeypatch.setattr("ledgerlift.operators.csv_records.stage", watched)
+    texts = ["a,b\n", '"c"\nd\n']
+    assert split(spark, texts, 1) == numbered([[["a", "b"]], [["c"], ["d"]]])
+    assert twice == {("d\n",): 1}
