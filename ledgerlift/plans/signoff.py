@@ -51,7 +51,7 @@ def sign_off(spark: SparkSession, clean: Tables, output: str, cutoff: dt.date) -
     failures = _failures(clean, books, guarded_import(books, clean).offered_legs, cutoff)
 
     def kept(name: str) -> DataFrame:
-        write_table(failures[name], f"{output}/signoff/{name}")
+        write_table(failures[name], f"{output}/signoff/{name}", in_place=True)
         written = read_signoff(spark, output, name)
         return written.selectExpr("company_id", "check_name", "abs(difference) AS gap")
 

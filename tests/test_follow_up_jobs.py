@@ -20,7 +20,7 @@ from ledgerlift.sinks.books import ALLOCATIONS, LEDGERS, LEGS, VOUCHERS, Books
 from ledgerlift.sinks.tables import read_table
 from ledgerlift.sources.tables import read_clean, read_feed
 from tests import by_hand
-from tests.compare import assert_rows, bag, snapshot
+from tests.compare import assert_rows, bag, shuffles_in, snapshot
 from tests.exports import rows_of, write_export
 
 MISSPELT = {
@@ -223,3 +223,17 @@ def test_supplied_files_load_as_they_do_one_voucher_after_the_other(spark, data_
 
     result = merge_all_voucher_types(spark, str(data_root / "sf0.01"))
     assert bag(result) == Counter(map(figures, outcomes))
+
+
+def test_sign_off_lists_refused_vouchers_without_shuffling_them(spark, tmp_path, monkeypatch):
+    shuffles, write_table = {}, signoff.write_table
+
+    def watched(rows, path, **options):
+        shuffles[Path(path).name] = shuffles_in(spark, lambda: write_table(rows, path, **options))
+
+    monkeypatch.setattr(signoff, "write_table", watched)
+    export = write_export(tmp_path / "export", invoice_lines=[{"invoice_id": 1, "total": "5"}])
+    signoff.sign_off(spark, read_clean(spark, export), str(tmp_path), dt.date(2024, 12, 31))
+    refused = signoff.read_signoff(spark, str(tmp_path), "vouchers", company_id=1)
+    assert bag(refused.select("guid", "outcome")) == {("SAL-1", "invalid_date"): 1}
+    assert shuffles["vouchers"] == 0
