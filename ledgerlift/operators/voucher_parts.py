@@ -4,12 +4,12 @@ A job that needs the legs more than once keeps these parts. Single legs, each wi
 identity, are several times larger, and are laid out only after the last shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgerlift.entities import Tables
-from ledgerlift.functions.sql import literal, named
+from ledgerlift.functions.sql import literal, literals, named, stacked
 from ledgerlift.operators import vouchers
 from ledgerlift.operators.frames import aggregate, extend, union_all, union_of
 from ledgerlift.operators.skew import BLOCK, over, position_block
@@ -22,6 +22,14 @@ LINE_OF = ("document_id", "company_id", "voucher_type")
 _OF_HEADER = ("header_row", "voucher_number", "voucher_date")
 _OF_HEADER_LEGS = ("round_off", "round_off_ledger", "bank_ledger")
 
+_WITH_LINES = tuple(kind for kind in ITEMIZED if kind.line_legs)
+_SLOTS = range(max(len(kind.line_legs) for kind in _WITH_LINES))
+
+
+def _by_type(value: Callable[[VoucherType], str]) -> str:
+    cases = (f"WHEN {literal(kind.name)} THEN {value(kind)}" for kind in _WITH_LINES)
+    return f"CASE voucher_type {' '.join(cases)} END"
+
 
 def _packed(leg: Leg, place: str) -> str:
     fields = {
@@ -35,10 +43,6 @@ def _packed(leg: Leg, place: str) -> str:
     return f"IF({leg.amount} IS NULL, NULL, struct({', '.join(named(fields))}))"
 
 
-def _unpacked(rows: DataFrame, legs: str, *columns: str) -> DataFrame:
-    return rows.selectExpr(*columns, f"inline({legs})").where("amount IS NOT NULL")
-
-
 def heads(clean: Tables) -> DataFrame:
     """``all_vouchers`` with their bills, and with all that the legs of their headers need."""
     offered = vouchers.all_vouchers(clean, more=(*BILL_FIELDS, *_OF_HEADER_LEGS))
@@ -46,26 +50,49 @@ def heads(clean: Tables) -> DataFrame:
 
 
 def lines(clean: Tables) -> DataFrame:
-    """Each line of a document with its ``own_legs`` and their number, ``legs``."""
+    """Each line of a document with the number of its ``legs``.
+
+    Every leg that its type can give has a slot, with a ``ledger_<slot>`` and an ``amount_<slot>``.
+    Role and side follow from type and slot, and are not kept.
+    """
 
     def of_type(kind: VoucherType) -> DataFrame:
-        legs = vouchers.line_legs(kind)
-        packed = (_packed(leg, count_legs(legs[:place])) for place, leg in enumerate(legs, start=1))
+        legs, slots = vouchers.line_legs(kind), {}
+        for slot, leg in enumerate(legs):
+            slots[f"ledger_{slot}"] = f"IF({leg.amount} IS NULL, NULL, {leg.ledger})"
+            slots[f"amount_{slot}"] = f"CAST({leg.amount} AS decimal(18, 2))"
         return vouchers.lines_of(kind, clean(kind.entity)).selectExpr(
             "CAST(document_id AS string) AS document_id",
             "company_id",
             f"{literal(kind.name)} AS voucher_type",
             "row_id",
             f"{count_legs(legs)} AS legs",
-            f"array({', '.join(packed)}) AS own_legs",
+            *named(slots),
         )
 
-    return union_of(of_type, (kind for kind in ITEMIZED if kind.line_legs))
+    return union_of(of_type, _WITH_LINES)
+
+
+def documents(heads: DataFrame) -> DataFrame:
+    """The ``heads`` of the types that have lines."""
+    return heads.where(f"voucher_type IN ({literals(kind.name for kind in _WITH_LINES)})")
 
 
 def legs_of_lines(lines: DataFrame, columns: Sequence[str] = LINE_OF) -> DataFrame:
     """One row per leg of ``lines``, with its ``place`` in its line."""
-    return _unpacked(lines, "own_legs", *columns)
+
+    def of_slot(value: Callable[[Leg], str]) -> str:
+        return _by_type(lambda kind: f"get(array({', '.join(map(value, kind.line_legs))}), slot)")
+
+    filled = [f"int(amount_{slot} IS NOT NULL)" for slot in _SLOTS]
+    slots = [(str(n), " + ".join(filled[: n + 1]), f"ledger_{n}", f"amount_{n}") for n in _SLOTS]
+    legs = lines.selectExpr(*columns, stacked("slot, place, ledger, amount", slots))
+    return extend(
+        legs.where("amount IS NOT NULL"),
+        role=of_slot(lambda leg: literal(leg.role)),
+        is_debit=of_slot(lambda leg: leg.is_debit),
+        inverted=of_slot(lambda leg: str(leg.inverted)),
+    ).drop("slot")
 
 
 def legs_of_heads(heads: DataFrame, columns: Sequence[str] = VOUCHER_KEY) -> DataFrame:
@@ -80,7 +107,21 @@ def legs_of_heads(heads: DataFrame, columns: Sequence[str] = VOUCHER_KEY) -> Dat
         return f"WHEN voucher_type = {literal(kind.name)} AND {whole} THEN array({', '.join(legs)})"
 
     cases = " ".join(case(kind) for kind in ITEMIZED if kind.header_legs)
-    return _unpacked(heads, f"CASE {cases} END", *columns)
+    return heads.selectExpr(*columns, f"inline(CASE {cases} END)").where("amount IS NOT NULL")
+
+
+def _all_legs(heads: DataFrame, headed_lines: DataFrame, *keep: str) -> DataFrame:
+    columns = ("voucher_type", "company_id", "guid", *_OF_HEADER, *keep)
+    of_lines = legs_of_lines(extend(headed_lines, guid=_by_type(vouchers.guid_of)), columns)
+    legs = union_all([of_lines, legs_of_heads(heads, columns)])
+    return extend(legs, book_amount="IF(inverted, -amount, amount)")
+
+
+def unnumbered_postings(heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """``postings`` without ``leg_no``, for which lines need only one join to their voucher."""
+    headers = documents(heads).select(*LINE_OF, *_OF_HEADER).hint("merge")
+    legs = _all_legs(heads, lines.where("legs > 0").join(headers, list(LINE_OF)))
+    return legs.select(*(name for name in POSTING_COLUMNS if name != "leg_no"))
 
 
 def postings(heads: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,23 +133,13 @@ def postings(heads: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) -> Da
     blocks = aggregate(blocked, [*LINE_OF, BLOCK], legs="sum(legs)").selectExpr(
         *LINE_OF, BLOCK, f"sum(legs) {over(LINE_OF, [BLOCK])} - legs AS before_block"
     )
-    headed = blocks.join(heads.select(*LINE_OF, *_OF_HEADER, *keep).hint("merge"), list(LINE_OF))
-
-    def by_type(values: dict[VoucherType, str]) -> str:
-        cases = (f"WHEN {literal(kind.name)} THEN {value}" for kind, value in values.items())
-        return f"CASE voucher_type {' '.join(cases)} END"
-
-    opening = by_type({kind: str(len(kind.opening_legs)) for kind in ITEMIZED})
+    headers = documents(heads).select(*LINE_OF, *_OF_HEADER, *keep).hint("merge")
+    headed = blocks.join(headers, list(LINE_OF))
+    opening = _by_type(lambda kind: str(len(kind.opening_legs)))
     within_block = f"sum(legs) {over([*LINE_OF, BLOCK], ['row_id'])} - legs"
     placed = extend(
         blocked.join(headed.hint("merge"), [*LINE_OF, BLOCK]),
-        guid=by_type({kind: vouchers.guid_of(kind) for kind in ITEMIZED}),
         legs_before=f"{opening} + before_block + {within_block}",
     )
-    columns = ("voucher_type", "company_id", "guid", *_OF_HEADER, *keep, "legs_before")
-    of_heads = legs_of_heads(extend(heads, legs_before="0L"), columns)
-    return extend(
-        union_all([legs_of_lines(placed, columns), of_heads]),
-        leg_no="CAST(legs_before + place AS int)",
-        book_amount="IF(inverted, -amount, amount)",
-    ).select(*POSTING_COLUMNS, *keep)
+    legs = _all_legs(extend(heads, legs_before="0L"), placed, *keep, "legs_before")
+    return extend(legs, leg_no="CAST(legs_before + place AS int)").select(*POSTING_COLUMNS, *keep)

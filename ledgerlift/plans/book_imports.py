@@ -114,7 +114,7 @@ class ImportResult:
     Attributes:
         outcomes: each offered voucher with its ``outcome``.
         counts: the imported and the refused vouchers per company and type.
-        offered_legs: the legs of all offered vouchers, to reconcile the books with.
+        offered_legs: the legs of all offered vouchers, unnumbered, to reconcile the books with.
     """
 
     outcomes: DataFrame
@@ -173,7 +173,7 @@ def guarded_import(
                 Change(IMPORT_COUNTS, counts, rewrite=True),
             ]
         )
-    offered_legs = imports.as_original(voucher_parts.postings(offered, lines))
+    offered_legs = imports.as_original(voucher_parts.unnumbered_postings(offered, lines))
     return ImportResult(outcomes, counts, offered_legs)
 
 
