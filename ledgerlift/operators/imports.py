@@ -7,7 +7,6 @@ export has a null ``exported_at``, which counts as older than any version.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlift.entities import INVOICES
 from ledgerlift.functions import money
@@ -16,7 +15,7 @@ from ledgerlift.operators.checks import NUMBER_KEY
 from ledgerlift.operators.cleaning import cleaned
 from ledgerlift.operators.frames import aggregate, extend, union_all
 from ledgerlift.operators.masters import LEDGER_KEY
-from ledgerlift.operators.skew import BLOCK, lookup, position_block, running_totals
+from ledgerlift.operators.skew import BLOCK, lookup, position_block, running_totals, sparse_lookup
 from ledgerlift.operators.vouchers import VOUCHER_KEY
 from ledgerlift.rules import DEFAULT_RULES, Rules
 from ledgerlift.storage import stage
@@ -27,9 +26,6 @@ GUID_KEY = ("company_id", "guid")
 VERSION_KEY = (*GUID_KEY, *VERSION)
 INVOICE_KEY = ("company_id", "invoice_id")
 
-# ``validate`` and ``admit`` both join by these, so that one shuffle of the vouchers serves the two.
-_BY_ROW = ("header_row", "company_id", "voucher_type")
-
 
 def feed_lines(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The clean lines of later exports; a row that was delivered twice counts once."""
@@ -106,24 +102,29 @@ def ignore_duplicates(offered: DataFrame, booked: DataFrame) -> DataFrame:
     ).drop("holder")
 
 
+def _without_master(legs: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The ``legs`` whose ledger is not in ``ledgers``. Each name is looked up only once."""
+    names = legs.select(*LEDGER_KEY).distinct()
+    unknown = lookup(names, ledgers.select(*LEDGER_KEY), LEDGER_KEY, how="left_anti")
+    return sparse_lookup(legs, unknown, LEDGER_KEY, how="left_semi")
+
+
 def doubtful_legs(heads: DataFrame, lines: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Of the legs in ``voucher_parts``, all that ``validate`` needs to see.
 
-    Lines are checked against ``ledgers`` first, so that only those which fail look for a header.
+    Lines are checked against ``ledgers`` first, and one that fails stands for its document.
     """
-    known = ledgers.select(*LEDGER_KEY)
-    astray = lookup(voucher_parts.legs_of_lines(lines), known, LEDGER_KEY, how="left_anti")
-    documents = heads.select(*voucher_parts.LINE_OF, "header_row").hint("merge")
-    headed = lookup(astray, documents, voucher_parts.LINE_OF, how="inner")
+    astray = _without_master(voucher_parts.legs_of_lines(lines), ledgers)
+    failing = aggregate(astray, voucher_parts.LINE_OF, ledger="min(ledger)")
+    headed = sparse_lookup(voucher_parts.documents(heads), failing, voucher_parts.LINE_OF, "inner")
     return union_all([headed, voucher_parts.legs_of_heads(heads)]).select(*VOUCHER_KEY, "ledger")
 
 
 def validate(offered: DataFrame, legs: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Give each voucher the first ``fault`` for which the books would refuse it, if any."""
-    astray = lookup(legs, ledgers.select(*LEDGER_KEY), LEDGER_KEY, how="left_anti")
-    unbookable = aggregate(astray, VOUCHER_KEY, lacks_ledger="true").dropna()
+    unbookable = aggregate(_without_master(legs, ledgers), VOUCHER_KEY, lacks_ledger="true")
     return extend(
-        lookup(offered, unbookable.hint("merge"), _BY_ROW),
+        sparse_lookup(offered, unbookable.dropna(), VOUCHER_KEY),
         fault=f"""CASE WHEN voucher_date IS NULL THEN 'invalid_date'
                        WHEN legs = 0 THEN 'no_legs'
                        WHEN lacks_ledger THEN 'ledger_not_found'
@@ -131,29 +132,42 @@ def validate(offered: DataFrame, legs: DataFrame, ledgers: DataFrame) -> DataFra
     ).drop("lacks_ledger")
 
 
+def _duplicates(sound: DataFrame, booked: DataFrame) -> DataFrame:
+    """The ``sound`` vouchers whose type and number another voucher holds.
+
+    Digests of the numbers are counted first, and only vouchers that share theirs are compared.
+    """
+    claims = union_all([extend(sound, offered="true"), extend(booked, offered="false")])
+    claims = claims.where("voucher_number IS NOT NULL").selectExpr(
+        *NUMBER_KEY,
+        *("offered", "exported_at", "header_row", "guid", "document_id"),
+        f"xxhash64({', '.join(NUMBER_KEY)}) AS digest",
+    )
+    shared = aggregate(claims, ["digest"], claims="count(*)").where("claims > 1")
+    rivals = stage(sparse_lookup(claims, shared, ["digest"], how="left_semi").drop("digest"))
+    offers = rivals.where("offered")
+    decided = lookup(offers, _number_holders(offers, rivals.where("NOT offered")), NUMBER_KEY)
+    return decided.where("NOT holder.header_row <=> header_row OR holder.guid <> guid")
+
+
 def admit(validated: DataFrame, booked: DataFrame) -> DataFrame:
     """Give each validated voucher its ``outcome``: its fault, ``duplicate`` or ``imported``.
 
     ``is_new`` is false for a voucher that an earlier run or a repair has already put in the books.
     """
-    holders = _number_holders(validated.where("fault IS NULL"), booked).selectExpr(
-        f"struct({', '.join(NUMBER_KEY)}, holder.header_row, holder.guid) AS holder"
-    )
-    # An equality of the numbers would become a further join key, and so cost a further shuffle.
-    same_number = "array_contains(array(holder.voucher_number), voucher_number)"
-    holds = " AND ".join([*(f"{key} <=> holder.{key}" for key in _BY_ROW), same_number])
-    numbered = validated.join(holders.hint("merge"), F.expr(holds), "left")
+    claim = [*VOUCHER_KEY, "guid", "voucher_number"]
+    duplicates = _duplicates(validated.where("fault IS NULL"), booked)
+    numbered = sparse_lookup(validated, aggregate(duplicates, claim, is_duplicate="true"), claim)
     identity = [*VOUCHER_KEY, "guid"]
     present = aggregate(booked, identity, is_booked="true")
     return extend(
         numbered.join(present, identity, "left"),
         outcome="""CASE WHEN is_booked THEN 'imported'
                         WHEN fault IS NOT NULL THEN fault
-                        WHEN voucher_number IS NULL THEN 'imported'
-                        WHEN holder IS NULL OR holder.guid <> guid THEN 'duplicate'
+                        WHEN is_duplicate THEN 'duplicate'
                         ELSE 'imported' END""",
         is_new="is_booked IS NULL",
-    ).drop("fault", "holder", "is_booked")
+    ).drop("fault", "is_duplicate", "is_booked")
 
 
 def export_changes(originals: DataFrame, feed: DataFrame) -> DataFrame:

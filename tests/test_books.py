@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from ledgerlift.entities import INVOICES
-from ledgerlift.operators import imports, masters, voucher_parts
+from ledgerlift.entities import INVOICES, RECEIPTS
+from ledgerlift.operators import imports, masters, skew, voucher_parts
 from ledgerlift.operators.masters import MasterMode
 from ledgerlift.plans import book_imports
 from ledgerlift.sinks.books import DESTINATION, LEDGERS, LEGS, VOUCHERS, Books, BookTable, Change
@@ -162,3 +162,24 @@ def test_guarded_import_can_be_tried_out_and_repeated(spark, books, sample_dir,
     counts = books.read(book_imports.IMPORT_COUNTS).selectExpr("sum(imported)", "sum(refused)")
     assert counts.first() == (len(imported), books.read(book_imports.REFUSED).count())
     assert sum(counts.first()) == len(outcomes)
+
+
+def test_only_doubtful_vouchers_are_joined_to_a_verdict(spark, books, tmp_path, monkeypatch):
+    receipt = {"payment_date": "2024-01-05", "customer_name": "Ash", "deposit_to": "Till"}
+    receipts = [{**receipt, RECEIPTS.identity: n, "payment_number": str(n)} for n in range(40)]
+    receipts[1]["payment_number"], receipts[2]["customer_name"] = "0", "Elm"
+    accounts = [{"account_name": "Ash"}, {"account_name": "Till"}]
+    export = write_export(tmp_path / "export", account_chart=accounts, customer_payments=receipts)
+    joined, lookup = set(), skew.lookup
+
+    def watched(facts, *arguments, **options):
+        if "header_row" in facts.columns:
+            joined.update(bag(facts.select("header_row")))
+        return lookup(facts, *arguments, **options)
+
+    for module in (skew, imports):
+        monkeypatch.setattr(module, "lookup", watched)
+    result = book_imports.guarded_import(books, read_clean(spark, export), test_run=True)
+    outcomes = bag(result.outcomes.select("outcome"))
+    assert outcomes == {("imported",): 38, ("duplicate",): 1, ("ledger_not_found",): 1}
+    assert joined == {(1,), (2,), (3,)}
